@@ -13,12 +13,19 @@ into its default; bytes that are not a complete valid encoding give null.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The employee record: field numbers 1 to 9 and their proto3 kinds.
 EMPLOYEE_MESSAGE = [
     (1, "emp_id", "string"),
@@ -50,13 +57,13 @@ def varint_hex(value: Column) -> Column:
     """Hex digits of the base-128 varint of a 64-bit integer (negative: ten bytes)."""
     v = value.cast("bigint")
     n = F.when(v < 0, F.lit(10))
-    for k in range(1, 10):
+    for k in range(1, 9):
         n = n.when(v < F.lit(1 << (7 * k)), F.lit(k))
-    n = n.otherwise(F.lit(10))
+    n = n.otherwise(F.lit(9))
     groups = F.transform(
         F.sequence(F.lit(0), n - 1),
         lambda i: _hex_byte(
-            F.shiftrightunsigned(v, i * 7).bitwiseAND(F.lit(127))
+            F.call_function("shiftrightunsigned", v, i * 7).bitwiseAND(F.lit(127))
             .bitwiseOR(F.when(i < n - 1, F.lit(128)).otherwise(F.lit(0)))))
     return F.array_join(groups, "")
 

@@ -9,9 +9,24 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
+def _width(data_type) -> int:
+    name = data_type.typeName()
+    if name in ("string", "binary"):
+        return 32
+    if name in ("byte", "boolean"):
+        return 1
+    if name in ("short",):
+        return 2
+    if name in ("integer", "float", "date"):
+        return 4
+    if name in ("struct", "array", "map"):
+        return 64
+    return 8
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """Rows times the default width of the columns: a size check that needs only a count."""
-    width = sum(f.dataType.defaultSize() for f in df.schema.fields) or 1
+    """Rows times an estimated row width: a size check that needs only a count."""
+    width = sum(_width(f.dataType) for f in df.schema.fields) or 1
     return df.count() * width
 
 

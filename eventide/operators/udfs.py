@@ -8,10 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def scalar_udf(fn: Callable, return_type: DataType):
     """A row-at-a-time Python function as a column function; null in gives null out."""
