@@ -5,7 +5,11 @@ delay") is an exclusive running maximum over a global order. It is computed
 as a distributed prefix scan rather than a single-partition window:
 
 1. the rows are range-partitioned on the order into ``slices`` contiguous,
-   balanced slices (equal order keys share a slice);
+   balanced slices (equal order keys share a slice), and the sliced rows are
+   written once with a reliable ``checkpoint()`` into the session's
+   checkpoint folder, so every later step sees the same slice of each row
+   (a re-evaluated partition id could differ once adaptive execution
+   re-plans a branch) and a lost executor recomputes nothing before it;
 2. each slice's maximum is taken (one row per slice), and the maximum of all
    *earlier* slices is carried to every slice through a broadcast of that
    small table, whose size is the number of slices;
@@ -21,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
+
 
 def exclusive_running_max(df: DataFrame, value: str, order: list[str], out: str = "prior_max",
                           slices: int | None = None) -> DataFrame:
@@ -30,8 +36,9 @@ def exclusive_running_max(df: DataFrame, value: str, order: list[str], out: str
     are ordered arbitrarily among themselves.
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
-        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
     per_slice = ranged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_slice.select("_slice", F.max("_slice_max").over(before).alias("_carry"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import enrich
 from eventide.plans.common import drain_append, topic_rows
 from eventide.tables import USER_PROFILES, read_table
+from eventide.plans.reference import decoded_topic
 
 TOPIC = "clickstream"
 COLUMNS = ["user_id", "product_id", "timestamp", "name", "age", "city"]
@@ -32,3 +33,17 @@ def click_city_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, USER_PROFILES))
     return rows.groupBy("city", "product_id").agg(
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"))
+
+
+# Reference SQL (DuckDB) of the enriched clicks.
+CLICK_USER_ENRICHMENT_SQL = f"""
+SELECT c.user_id, c.product_id, c."timestamp", u.name, u.age, u.city
+FROM {decoded_topic("clickstream")} AS c JOIN user_profiles AS u ON c.user_id = u.user_id
+"""
+
+# Reference SQL (DuckDB) of the clicks per city and product.
+CLICK_CITY_PRODUCT_COUNTS_SQL = f"""
+SELECT city, product_id, count(*) AS clicks, count(DISTINCT user_id) AS users
+FROM ({CLICK_USER_ENRICHMENT_SQL})
+GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ from eventide.session import scratch_path
 from eventide.sinks.writers import write_topic
 from eventide.sources.topics import LOG_ORDER, read_topic, stream_topic
 from eventide.streaming import runtime
+from eventide.plans.reference import decoded_topic
 
 TOPIC = "employee_data"
 PROTO_TOPIC = "employee_proto"
@@ -160,3 +161,62 @@ def employee_department_headcount(spark: SparkSession, data_dir: str) -> DataFra
     table = latest_employees(topic_rows(spark, data_dir, TOPIC, keep=LOG_ORDER))
     return table.groupBy("department").agg(
         F.count(F.lit(1)).alias("employees"), F.avg("salary").alias("avg_salary"))
+
+
+_EMPLOYEES_LOGGED = decoded_topic(TOPIC, ("log_time", "partition_id", "offset_id"))
+
+
+def _latest_sql(where: str) -> str:
+    cols = ",\n  ".join(
+        f"last({c} ORDER BY log_time, partition_id, offset_id) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+        for c in ['employee_name', 'department', 'state', 'salary', 'age', 'bonus', 'ts', '"new"'])
+    return (f"SELECT emp_id,\n  {cols}\nFROM {_EMPLOYEES_LOGGED}\n"
+            f"WHERE emp_id IS NOT NULL {where}\nGROUP BY emp_id")
+
+
+# Reference SQL (DuckDB) of the decoded employee stream.
+EMPLOYEE_TYPED_STREAM_SQL = f"SELECT * FROM {decoded_topic(TOPIC)}"
+
+# Reference SQL (DuckDB) of the latest-value table.
+EMPLOYEE_LATEST_TABLE_SQL = _latest_sql("")
+
+# Reference SQL (DuckDB) of the table as of the default instant.
+EMPLOYEE_TABLE_SNAPSHOT_SQL = _latest_sql(
+    f"AND log_time < TIMESTAMPTZ '{SNAPSHOT_AS_OF}+00'")
+
+# Reference SQL (DuckDB) of the running salary average.
+DEPT_AVG_SALARY_RUNNING_SQL = f"""
+SELECT department, avg(salary) AS avg_salary FROM {decoded_topic(TOPIC)}
+WHERE department IS NOT NULL GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) of the export topic read back.
+DEPT_AVG_SALARY_EXPORT_SQL = f"""
+SELECT department AS "key", department, avg_salary FROM ({DEPT_AVG_SALARY_RUNNING_SQL})
+"""
+
+# Reference SQL (DuckDB) of the per-minute salary average.
+DEPT_AVG_SALARY_PER_MINUTE_SQL = f"""
+SELECT make_timestamp(CAST(floor(epoch_us(log_time) / 60000000) AS BIGINT) * 60000000) AS window_start,
+       make_timestamp(CAST(floor(epoch_us(log_time) / 60000000) AS BIGINT) * 60000000 + 60000000)
+         AS window_end,
+       department, avg(salary) AS avg_salary
+FROM {decoded_topic(TOPIC, ("log_time",))}
+WHERE department IS NOT NULL
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) of the department enrichment.
+EMPLOYEE_DEPT_ENRICHMENT_SQL = f"""
+SELECT e.emp_id, e.employee_name, e.department, m.location, e.state, e.salary, e.age, e.bonus
+FROM {decoded_topic(TOPIC)} AS e
+JOIN (SELECT try(decode(msg_key)) AS department, location
+      FROM {decoded_topic("department_metadata", ("msg_key",))}) AS m
+  ON e.department = m.department
+"""
+
+# Reference SQL (DuckDB) of the headcount per department.
+EMPLOYEE_DEPARTMENT_HEADCOUNT_SQL = f"""
+SELECT department, count(*) AS employees, avg(salary) AS avg_salary
+FROM ({EMPLOYEE_LATEST_TABLE_SQL}) GROUP BY ALL
+"""

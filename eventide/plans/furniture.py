@@ -10,6 +10,7 @@ from eventide.operators.aggregates import average_by
 from eventide.plans.common import drain_table, topic_rows
 from eventide.session import scratch_path
 from eventide.streaming import runtime
+from eventide.plans.reference import decoded_topic
 
 TOPIC = "furniture_orders"
 
@@ -50,3 +51,14 @@ def furniture_orders_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_rows(df: DataFrame) -> DataFrame:
     """Row count as a one-row table."""
     return df.agg(F.count(F.lit(1)).alias("count"))
+
+
+# Reference SQL (DuckDB) of the average price per furniture kind.
+FURNITURE_RUNNING_AVG_PRICE_SQL = f"""
+SELECT furniture, avg(price) AS avg_price FROM {decoded_topic("furniture_orders")} GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) of the decoded orders.
+FURNITURE_ORDERS_DECODE_SQL = f"""
+SELECT *, make_timestamp(ts * 1000000) AS event_time FROM {decoded_topic("furniture_orders")}
+"""

@@ -10,6 +10,7 @@ from eventide.operators.joins import interval_join
 from eventide.plans.common import topic_rows
 from eventide.session import scratch_path
 from eventide.streaming import runtime
+from eventide.plans.reference import decoded_topic
 
 ORDER_COLUMNS = ["o_order_id", "user_id", "total_amount", "order_timestamp", "order_time"]
 PAYMENT_COLUMNS = ["payment_id", "order_id", "payment_method", "payment_timestamp", "payment_time"]
@@ -148,3 +149,47 @@ def payment_match_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("matches"), F.avg("delay").alias("avg_delay_s"),
         F.max("delay").alias("max_delay_s"))
+
+
+_ORDERS_SQL = f"""(SELECT order_id AS o_order_id, user_id, total_amount, order_timestamp,
+  make_timestamp(order_timestamp * 1000000) AS order_time, 1 AS _o
+  FROM {decoded_topic("orders")})"""
+_PAYMENTS_SQL = f"""(SELECT payment_id, order_id, payment_method, payment_timestamp,
+  make_timestamp(payment_timestamp * 1000000) AS payment_time, 1 AS _p
+  FROM {decoded_topic("payments_join")})"""
+_MATCH_ON = """o.o_order_id = p.order_id AND p.payment_time >= o.order_time
+  AND p.payment_time <= o.order_time + INTERVAL 2 MINUTE"""
+_MATCH_COLUMNS = """o.o_order_id, o.user_id, o.total_amount, o.order_timestamp, o.order_time,
+  p.payment_id, p.order_id, p.payment_method, p.payment_timestamp, p.payment_time"""
+
+# Reference SQL (DuckDB) of the matched pairs.
+ORDER_PAYMENT_MATCH_SQL = f"""
+SELECT {_MATCH_COLUMNS} FROM {_ORDERS_SQL} AS o JOIN {_PAYMENTS_SQL} AS p ON {_MATCH_ON}
+"""
+
+# Reference SQL (DuckDB) of the pairs plus unpaid orders.
+UNPAID_ORDERS_SQL = f"""
+SELECT {_MATCH_COLUMNS} FROM {_ORDERS_SQL} AS o LEFT JOIN {_PAYMENTS_SQL} AS p ON {_MATCH_ON}
+"""
+
+# Reference SQL (DuckDB) of the pairs plus orphan payments.
+ORPHAN_PAYMENTS_SQL = f"""
+SELECT {_MATCH_COLUMNS} FROM {_ORDERS_SQL} AS o RIGHT JOIN {_PAYMENTS_SQL} AS p ON {_MATCH_ON}
+"""
+
+# Reference SQL (DuckDB) of the labelled reconciliation.
+ORDER_PAYMENT_RECONCILIATION_SQL = f"""
+SELECT {_MATCH_COLUMNS},
+  CASE WHEN o._o IS NOT NULL AND p._p IS NOT NULL THEN 'matched'
+       WHEN o._o IS NOT NULL THEN 'unpaid' ELSE 'orphan' END AS status
+FROM {_ORDERS_SQL} AS o FULL JOIN {_PAYMENTS_SQL} AS p ON {_MATCH_ON}
+"""
+
+# Reference SQL (DuckDB) of the delay per payment method.
+PAYMENT_MATCH_LATENCY_SQL = f"""
+SELECT payment_method, count(*) AS matches,
+       avg(payment_timestamp - order_timestamp) AS avg_delay_s,
+       max(payment_timestamp - order_timestamp) AS max_delay_s
+FROM ({ORDER_PAYMENT_MATCH_SQL})
+GROUP BY ALL
+"""

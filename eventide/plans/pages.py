@@ -10,6 +10,7 @@ from eventide.operators.ordered import exclusive_running_max
 from eventide.operators.windows import windowed
 from eventide.plans.common import topic_rows
 from eventide.sources.topics import LOG_ORDER
+from eventide.plans.reference import bucket_start, decoded_topic
 
 TOPIC = "page_events"
 
@@ -62,3 +63,30 @@ def page_unique_visitors_approx(spark: SparkSession, data_dir: str,
     views = timed_views(topic_rows(spark, data_dir, TOPIC))
     return windowed(views, "event_time", "1 hour", keys=["page_url"], aggs=[
         F.approx_count_distinct("user_id", relative_error).alias("visitors")])
+
+
+# Reference SQL (DuckDB) of the views per minute, late ones included.
+PAGE_VIEWS_PER_MINUTE_SQL = f"""
+SELECT {bucket_start('event_timestamp', 60)} AS window_start,
+       {bucket_start('event_timestamp', 60)} + INTERVAL 1 MINUTE AS window_end,
+       page_url, count(*) AS view_count
+FROM {decoded_topic("page_events")}
+WHERE event_timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) of the views per minute under the per-message watermark.
+PAGE_VIEWS_LATE_DATA_SQL = f"""
+WITH scanned AS (
+  SELECT *, max(event_timestamp) OVER (
+      ORDER BY log_time, partition_id, offset_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM {decoded_topic("page_events", ("log_time", "partition_id", "offset_id"))})
+SELECT {bucket_start('event_timestamp', 60)} AS window_start,
+       {bucket_start('event_timestamp', 60)} + INTERVAL 1 MINUTE AS window_end,
+       page_url, count(*) AS view_count
+FROM scanned
+WHERE event_timestamp IS NOT NULL
+  AND (prior_max IS NULL OR (floor(event_timestamp / 60) + 1) * 60 > prior_max - 60)
+GROUP BY ALL
+"""

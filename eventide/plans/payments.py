@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.times import from_epoch_seconds, utc_date_of_seconds
 from eventide.operators.windows import velocity_alerts
 from eventide.plans.common import drain_table, topic_rows
+from eventide.plans.reference import bucket_start, decoded_topic
 
 TOPIC = "payments"
 
@@ -35,3 +36,24 @@ def payment_user_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = topic_rows(spark, data_dir, TOPIC).where(F.col("timestamp").isNotNull())
     return (rows.groupBy("user_id", utc_date_of_seconds("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total_amount")))
+
+
+# Reference SQL (DuckDB) of the alert rows.
+PAYMENT_VELOCITY_ALERTS_SQL = f"""
+SELECT {bucket_start('"timestamp"', 30)} AS window_start,
+       {bucket_start('"timestamp"', 30)} + INTERVAL 30 SECOND AS window_end,
+       user_id, count(transaction_id) AS transaction_count
+FROM {decoded_topic("payments")}
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+HAVING count(transaction_id) > 5
+"""
+
+# Reference SQL (DuckDB) of the daily totals.
+PAYMENT_USER_DAILY_TOTALS_SQL = f"""
+SELECT user_id, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day,
+       count(*) AS payments, sum(amount) AS total_amount
+FROM {decoded_topic("payments")}
+WHERE "timestamp" IS NOT NULL
+GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import checkpoint_root
+from eventide.session import scratch_path
 from eventide.sinks.writers import load_table, read_warehouse, write_jdbc
 from eventide.sources.jdbc import read_jdbc
 from eventide.tables import RETAIL_ROWS, read_table
@@ -53,7 +53,8 @@ def retail_warehouse_load(spark: SparkSession, data_dir: str, database: str = "r
     """Create the database if missing, drop and recreate the typed table and load
     it; rejected rows go with their reason to ``<table>_rejects``."""
     parsed = parse_rows(read_table(spark, data_dir, RETAIL_ROWS))
-    location = location or f"{checkpoint_root(spark)}/eventide/warehouse/{database}.db"
+    if location is None and not spark.catalog.databaseExists(database):
+        location = scratch_path(spark, f"warehouse-{database}")
     load_table(parsed.where(F.col("reason").isNull()).select(*LOADED_COLUMNS), database, table,
                location)
     rejects = parsed.where(F.col("reason").isNotNull()).select(
@@ -84,3 +85,28 @@ def jdbc_roundtrip(spark: SparkSession, rows: DataFrame, url: str, table: str,
     back = read_jdbc(spark, url, table, properties, column="row_id", lower_bound=lower,
                      upper_bound=upper + 1, num_partitions=num_partitions)
     return back.drop("row_id")
+
+
+_RETAIL_PARSED = r"""(SELECT *,
+  CASE WHEN regexp_full_match(quantity, '[+-]?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS q,
+  CASE WHEN regexp_full_match(unit_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+       THEN TRY_CAST(unit_price AS DECIMAL(20, 6)) END AS p,
+  CAST(try_strptime(invoice_date, '%m/%d/%Y %H:%M') AS DATE) AS d
+FROM retail_rows)"""
+_RETAIL_LOADED = f"""(SELECT * FROM {_RETAIL_PARSED}
+WHERE (quantity IS NULL OR quantity = '' OR q IS NOT NULL)
+  AND (unit_price IS NULL OR unit_price = '' OR p IS NOT NULL)
+  AND (invoice_date IS NULL OR invoice_date = '' OR d IS NOT NULL))"""
+
+# Reference SQL (DuckDB) of the loaded warehouse rows.
+RETAIL_WAREHOUSE_LOAD_SQL = f"""
+SELECT invoice_no, stock_code, description, q AS quantity, d AS invoice_date,
+       CAST(p AS FLOAT) AS unit_price, customer_id, country
+FROM {_RETAIL_LOADED}
+"""
+
+# Reference SQL (DuckDB) of the spend per customer.
+RETAIL_CUSTOMER_SPEND_SQL = f"""
+SELECT customer_id, CAST(sum(q * p) AS DOUBLE) AS total_purchase_amount, count(*) AS line_count
+FROM {_RETAIL_LOADED} GROUP BY customer_id
+"""

@@ -13,6 +13,7 @@ from eventide.session import scratch_path
 from eventide.sinks.writers import write_csv, write_topic
 from eventide.sources.topics import read_topic
 from eventide.streaming import runtime
+from eventide.plans.reference import decoded_topic
 
 TOPIC = "sales_events"
 ETL_DDL = ("order_id string, product_id int, quantity int, unit_price double, timestamp bigint, "
@@ -78,3 +79,26 @@ def topic_publish_json(spark: SparkSession, data_dir: str, topic: str = "sales_e
     msgs = read_topic(spark, log, topic)
     decoded = decode_json(msgs.withColumn("key", payload_text("msg_key")), schema, keep=["key"])
     return decoded.select("key", *ENRICHED_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the exported sales rows.
+SALES_ETL_EXACTLY_ONCE_SQL = f"""
+SELECT order_id, product_id, quantity, unit_price, "timestamp",
+       make_timestamp("timestamp" * 1000000) AS event_time, quantity * unit_price AS total_price
+FROM {decoded_topic("sales_events")}
+"""
+
+# Reference SQL (DuckDB) of the republished rows as read back.
+TOPIC_PUBLISH_JSON_SQL = f"""
+SELECT order_id AS "key", order_id, product_id, quantity, unit_price, "timestamp",
+       quantity * unit_price AS total_price
+FROM {decoded_topic("sales_events")}
+"""
+
+# Reference SQL (DuckDB) of the revenue per product.
+SALES_REVENUE_BY_PRODUCT_SQL = f"""
+SELECT product_id, sum(quantity * unit_price) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+       count(*) AS messages
+FROM {decoded_topic("sales_events")}
+GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from eventide.operators.windows import windowed
 from eventide.plans.common import drain_append, topic_rows
 from eventide.sources.files import clean_entries
 from eventide.tables import BLOCKED_IPS, read_table
+from eventide.plans.reference import bucket_start, decoded_topic
 
 TOPIC = "security_logs"
 
@@ -42,3 +43,31 @@ def security_failed_login_bursts(spark: SparkSession, data_dir: str, threshold:
     counts = windowed(rows, "event_time", size, keys=["source_ip"], aggs=[
         F.count(F.lit(1)).alias("failures"), F.count_distinct("user").alias("users")])
     return counts.where(F.col("failures") > F.lit(threshold))
+
+
+# Reference SQL (DuckDB) of the cleaned blocklist.
+BLOCKLIST_ENTRIES_SQL = r"""
+SELECT entry FROM (
+  SELECT regexp_replace(line, '^[ \t\r\n\v\f]+|[ \t\r\n\v\f]+$', '', 'g') AS entry
+  FROM blocked_ips)
+WHERE entry IS NOT NULL AND entry <> ''
+"""
+
+# Reference SQL (DuckDB) of the blocklist alerts.
+BLOCKLIST_SECURITY_ALERTS_SQL = f"""
+SELECT source_ip, event_type, "user", event_timestamp,
+       make_timestamp(event_timestamp * 1000000) AS "timestamp"
+FROM {decoded_topic("security_logs")}
+WHERE source_ip IN (SELECT entry FROM ({BLOCKLIST_ENTRIES_SQL}))
+"""
+
+# Reference SQL (DuckDB) of the failed-login bursts.
+SECURITY_FAILED_LOGIN_BURSTS_SQL = f"""
+SELECT {bucket_start('event_timestamp', 60)} AS window_start,
+       {bucket_start('event_timestamp', 60)} + INTERVAL 1 MINUTE AS window_end,
+       source_ip, count(*) AS failures, count(DISTINCT "user") AS users
+FROM {decoded_topic("security_logs")}
+WHERE event_type = 'login_failed' AND event_timestamp IS NOT NULL
+GROUP BY ALL
+HAVING count(*) > 5
+"""

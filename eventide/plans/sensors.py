@@ -144,3 +144,70 @@ def sensor_counts_state_recovery(spark: SparkSession, data_dir: str, restarts: i
 def sensor_tail_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The last ``n`` readings to arrive."""
     return tail(readings(spark, data_dir), ARRIVAL_ORDER, n)
+
+
+_SENSOR_MICROS = """(SELECT *,
+  (creation_time - (((creation_time % 1000) + 1000) % 1000)) // 1000 AS _us FROM sensor_readings)"""
+
+
+def _window_counts_sql(size_us: int, slide_us: int) -> str:
+    offsets = " UNION ALL ".join(
+        f"SELECT CAST(floor(_us / {slide_us}) AS BIGINT) * {slide_us} - {k * slide_us} AS _start "
+        f"FROM {_SENSOR_MICROS}" for k in range(size_us // slide_us))
+    return (f"SELECT make_timestamp(_start) AS window_start, "
+            f"make_timestamp(_start + {size_us}) AS window_end, count(*) AS \"count\" "
+            f"FROM ({offsets}) GROUP BY _start")
+
+
+# Reference SQL (DuckDB) of the decoded readings.
+SENSOR_EVENT_TIME_DECODE_SQL = f"""
+SELECT seq_index, arrival_time, creation_time, x, y, z, user_code, model, device, gt,
+       make_timestamp(_us) AS event_time, make_timestamp(arrival_time * 1000) AS arrival
+FROM {_SENSOR_MICROS}
+"""
+
+# Reference SQL (DuckDB) of the counts per label.
+SENSOR_ACTIVITY_COUNTS_SQL = 'SELECT gt, count(*) AS "count" FROM sensor_readings GROUP BY gt'
+
+# Reference SQL (DuckDB) of the counts per label after restarts.
+SENSOR_COUNTS_STATE_RECOVERY_SQL = SENSOR_ACTIVITY_COUNTS_SQL
+
+# Reference SQL (DuckDB) of the stairs readings.
+SENSOR_STAIRS_READINGS_SQL = """
+SELECT gt, model, arrival_time, creation_time FROM sensor_readings
+WHERE gt IS NOT NULL AND gt LIKE '%stairs%'
+"""
+
+# Reference SQL (DuckDB) of the distinct readings.
+SENSOR_DISTINCT_READINGS_SQL = "SELECT DISTINCT seq_index FROM sensor_readings"
+
+# Reference SQL (DuckDB) of the ten-minute tumbling counts.
+SENSOR_TUMBLING_COUNTS_SQL = _window_counts_sql(600_000_000, 600_000_000)
+
+# Reference SQL (DuckDB) of the sliding counts.
+SENSOR_SLIDING_COUNTS_SQL = _window_counts_sql(600_000_000, 300_000_000)
+
+# Reference SQL (DuckDB) of the five latest sliding windows.
+SENSOR_LATEST_WINDOWS_SQL = f"""
+SELECT * FROM ({SENSOR_SLIDING_COUNTS_SQL}) ORDER BY window_start DESC LIMIT 5
+"""
+
+# Reference SQL (DuckDB) of the counts per user after deduplication.
+SENSOR_DEDUP_USER_COUNTS_SQL = f"""
+WITH scanned AS (
+  SELECT user_code, _us, arrival_time, seq_index,
+         max(_us) OVER (ORDER BY arrival_time, seq_index
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM {_SENSOR_MICROS}),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY user_code, _us ORDER BY arrival_time, seq_index) AS r
+  FROM scanned)
+SELECT user_code, count(*) AS "count" FROM firsts
+WHERE r = 1 AND (prior_max IS NULL OR _us > prior_max - 5000000)
+GROUP BY user_code
+"""
+
+# Reference SQL (DuckDB) of the last readings to arrive.
+SENSOR_TAIL_ROWS_SQL = """
+SELECT * FROM sensor_readings ORDER BY arrival_time DESC, seq_index DESC LIMIT 5
+"""

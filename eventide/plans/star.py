@@ -37,3 +37,13 @@ def star_join_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star join with dimensions broadcast when their checked size allows,
     so the order lines are not shuffled."""
     return order_lines(spark, data_dir, "broadcast")
+
+
+# Reference SQL (DuckDB) of the star join (both strategies return these rows).
+STAR_JOIN_SQL = """
+SELECT l_orderkey, l_linenumber, l_partkey, l_quantity, l_extendedprice, o_custkey, o_orderdate,
+       c_name, p_name, p_retailprice, l_quantity * p_retailprice AS line_total
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+JOIN customer ON o_custkey = c_custkey
+JOIN part ON l_partkey = p_partkey
+"""

@@ -23,3 +23,14 @@ def text_length_udf(spark: SparkSession, data_dir: str, vectorised: bool = True)
     fn = text_length_vectorised if vectorised else text_length_rowwise
     lines = read_table(spark, data_dir, TEXT_LINES)
     return lines.select("line", fn(F.col("line")).alias("length"))
+
+
+# Reference SQL (DuckDB) of the word counts.
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(string_split(line, ' ')) AS word FROM text_lines WHERE line IS NOT NULL)
+GROUP BY word
+"""
+
+# Reference SQL (DuckDB) of the line lengths.
+TEXT_LENGTH_UDF_SQL = "SELECT line, CAST(length(line) AS INTEGER) AS length FROM text_lines"

@@ -10,6 +10,7 @@ from eventide.operators.filters import above
 from eventide.operators.topk import top_n_per_group
 from eventide.operators.windows import windowed
 from eventide.plans.common import drain_append, topic_rows
+from eventide.plans.reference import decoded_topic
 
 TOPIC = "web_logs"
 
@@ -54,3 +55,39 @@ def web_top_ips_daily(spark: SparkSession, data_dir: str, n: int = 10,
     candidates = top_n_per_group(bucketed, ["day", "_bucket"], order, n, "_r").drop("_bucket", "_r")
     ranked = top_n_per_group(candidates, ["day"], order, n, "rank")
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "ip", "requests")
+
+
+_WEB_MICROS = f"""(SELECT *, CAST(round("timestamp" * 1000000) AS BIGINT) AS _us
+FROM {decoded_topic("web_logs")})"""
+
+# Reference SQL (DuckDB) of the slow requests.
+SLOW_RESPONSE_MONITOR_SQL = f"""
+SELECT ip, user_agent, path, method, status_code, response_time_ms, "timestamp",
+       make_timestamp(_us) AS event_timestamp
+FROM {_WEB_MICROS}
+WHERE response_time_ms > 1000
+"""
+
+# Reference SQL (DuckDB) of the per-minute status figures.
+WEB_STATUS_PER_MINUTE_SQL = f"""
+SELECT make_timestamp(CAST(floor(_us / 60000000) AS BIGINT) * 60000000) AS window_start,
+       make_timestamp(CAST(floor(_us / 60000000) AS BIGINT) * 60000000 + 60000000) AS window_end,
+       status_code, count(*) AS requests, avg(response_time_ms) AS avg_response_ms,
+       count(*) FILTER (WHERE response_time_ms > 1000) AS slow_requests
+FROM {_WEB_MICROS}
+WHERE _us IS NOT NULL
+GROUP BY ALL
+"""
+
+# Reference SQL (DuckDB) of the daily top addresses.
+WEB_TOP_IPS_DAILY_SQL = f"""
+WITH counts AS (
+  SELECT CAST(make_timestamp(CAST(floor("timestamp") AS BIGINT) * 1000000) AS DATE) AS day,
+         ip, count(*) AS requests
+  FROM {decoded_topic("web_logs")}
+  WHERE ip IS NOT NULL AND "timestamp" IS NOT NULL
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, ip ASC) AS r FROM counts)
+SELECT day, CAST(r AS INTEGER) AS rank, ip, requests FROM ranked WHERE r <= 10
+"""
