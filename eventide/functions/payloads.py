@@ -91,29 +91,46 @@ def _field_type_ok(value: Column, data_type: str) -> Column:
     return kind == "STRING"
 
 
-def classify_json(text_bytes: Column, schema: str | StructType) -> Column:
-    """Status of one JSON payload against a schema.
+def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
+                      topic: str = "topic", payload: str = "payload",
+                      status: str = "status") -> DataFrame:
+    """Add the status of each JSON payload against the schema of its topic.
 
     'null' for a null payload, 'not_utf8' for bytes that are not UTF-8,
     'malformed' unless the text is exactly one JSON object, 'mismatch' when a
     schema field is missing under its exact name, JSON null or mistyped, else
-    'ok'. Extra fields are allowed.
+    'ok'; topics without a schema get 'unknown_topic'. Extra fields are allowed.
+
+    Each payload is parsed once, into a struct holding every field name of
+    every schema as a variant, in its own projection; the type checks then
+    read that struct.
     """
-    struct_type = schema_of(schema)
-    text = text_bytes.cast("string")
-    # Wrapping the text in brackets makes trailing text after the object, or a
-    # second value, an error or a second element of the array.
-    single_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    is_object = F.json_object_keys(text).isNotNull()
-    as_variants = F.from_json(
-        text, StructType.fromDDL(", ".join(f"`{f.name}` variant" for f in struct_type.fields)))
-    fields_ok = F.lit(True)
-    for field in struct_type.fields:
-        value = as_variants.getField(field.name)
-        fields_ok = fields_ok & F.coalesce(
-            _field_type_ok(value, field.dataType.simpleString()), F.lit(False))
-    return (F.when(text_bytes.isNull(), F.lit("null"))
-            .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-            .when(~F.coalesce(single_value & is_object, F.lit(False)), F.lit("malformed"))
-            .when(~fields_ok, F.lit("mismatch"))
-            .otherwise(F.lit("ok")))
+    structs = {t: schema_of(ddl) for t, ddl in schemas.items()}
+    names = sorted({f.name for st in structs.values() for f in st.fields})
+    text = F.col(payload).cast("string")
+    parsed = df.withColumns({
+        "_valid": F.is_valid_utf8(text),
+        # Wrapping the text in brackets turns trailing text after the object,
+        # or a second value, into an error or a second element of the array.
+        "_single": F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1,
+        "_object": F.json_object_keys(text).isNotNull(),
+        "_fields": F.from_json(text, StructType.fromDDL(
+            ", ".join(f"`{n}` variant" for n in names))),
+    })
+    verdict = None
+    for name, st in structs.items():
+        ok = F.lit(True)
+        for field in st.fields:
+            value = F.col("_fields").getField(field.name)
+            ok = ok & F.coalesce(_field_type_ok(value, field.dataType.simpleString()),
+                                 F.lit(False))
+        branch = F.when(ok, F.lit("ok")).otherwise(F.lit("mismatch"))
+        verdict = (F.when(F.col(topic) == name, branch) if verdict is None
+                   else verdict.when(F.col(topic) == name, branch))
+    verdict = verdict.otherwise(F.lit("unknown_topic"))
+    result = (F.when(F.col(payload).isNull(), F.lit("null"))
+              .when(~F.col("_valid"), F.lit("not_utf8"))
+              .when(~F.coalesce(F.col("_single") & F.col("_object"), F.lit(False)),
+                    F.lit("malformed"))
+              .otherwise(verdict))
+    return parsed.withColumn(status, result).drop("_valid", "_single", "_object", "_fields")
