@@ -75,7 +75,7 @@ def stream_topic(spark: SparkSession, log_path: str, topic: str | list[str] | No
     reader = spark.readStream.schema(TOPIC_MESSAGES_DDL).format("parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    if os.path.isfile(log_path) or log_path.endswith(".parquet"):
+    if not os.path.isdir(log_path) and (os.path.isfile(log_path) or log_path.endswith(".parquet")):
         folder, name = os.path.split(log_path.rstrip("/"))
         df = reader.option("pathGlobFilter", name).load(folder)
     else:
