@@ -3,6 +3,8 @@ department enrichment, and the Protobuf form of the records."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,13 @@ def employee_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain_table(spark, stream, "employee-latest", ["emp_id"])
 
 
+def utc_instant(text: str):
+    """A 'yyyy-MM-dd HH:mm:ss' UTC wall-clock time as a timestamp literal, whatever
+    the session time zone."""
+    moment = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(moment.timestamp()) * 1_000_000 + moment.microsecond))
+
+
 def employee_table_snapshot(spark: SparkSession, data_dir: str,
                             as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """The latest-value table as of an instant: only messages logged before it count.
@@ -53,7 +62,7 @@ def employee_table_snapshot(spark: SparkSession, data_dir: str,
     The instant is a filter on ``log_time``, which reaches the Parquet scan.
     """
     rows = topic_rows(spark, data_dir, TOPIC, keep=LOG_ORDER)
-    before = rows.where(F.col("log_time") < F.to_timestamp(F.lit(as_of)))
+    before = rows.where(F.col("log_time") < utc_instant(as_of))
     return latest_employees(before)
 
 

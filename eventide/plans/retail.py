@@ -29,7 +29,7 @@ def parse_rows(rows: DataFrame) -> DataFrame:
     quantity = F.when(q.rlike(INTEGER_TEXT), q.try_cast("int"))
     price = F.when(p.rlike(DECIMAL_TEXT), p.try_cast("float"))
     price_exact = F.when(p.rlike(DECIMAL_TEXT), p.try_cast("decimal(20,6)"))
-    date = F.to_date(F.try_to_timestamp(d, F.lit(DATE_FORMAT)))
+    date = F.call_function("try_to_date", d, F.lit(DATE_FORMAT))
     parsed = rows.select(*TEXT_COLUMNS, q.alias("quantity_text"), p.alias("unit_price_text"),
                          d.alias("invoice_date_text"), quantity.alias("quantity"),
                          price.alias("unit_price"), price_exact.alias("unit_price_exact"),
