@@ -97,6 +97,7 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return left.join(right, cond, how)
 
 
-def stream_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def stream_join(left: DataFrame, right: DataFrame, on: str | list[str],
+                how: str = "inner") -> DataFrame:
     """Equi-join with no time bound: every matching pair is returned."""
     return left.join(right, on=on, how=how)

@@ -123,10 +123,20 @@ def department_locations(messages: DataFrame) -> DataFrame:
     return decode_json(keyed, TOPIC_SCHEMAS["department_metadata"], keep=["department"])
 
 
-def enrich_departments(employees: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every pair of an employee message and a metadata message of the same department."""
-    joined = stream_join(employees.where(F.col("department").isNotNull()),
-                         locations.where(F.col("department").isNotNull()), "department")
+def enrich_departments(employees: DataFrame, locations: DataFrame,
+                       salt_buckets: int = 16) -> DataFrame:
+    """Every pair of an employee message and a metadata message of the same department.
+
+    A few departments hold all employees, so the join is salted: each
+    metadata row is copied into ``salt_buckets`` buckets and each employee
+    row goes to one bucket chosen by a hash of its fields. Each pair still
+    meets exactly once, and one department's rows spread over that many tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in FIELDS]), F.lit(salt_buckets))
+    salted_employees = employees.where(F.col("department").isNotNull()).withColumn("_salt", salt)
+    salted_locations = locations.where(F.col("department").isNotNull()).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))))
+    joined = stream_join(salted_employees, salted_locations, ["department", "_salt"])
     return joined.select("emp_id", "employee_name", "department", "location", "state",
                          "salary", "age", "bonus")
 
