@@ -98,6 +98,17 @@ def start_console(df: DataFrame, mode: str = "append", truncate: bool = False,
     return writer.start()
 
 
+def start_memory(df: DataFrame, name: str, mode: str = "complete",
+                 every: str | None = None) -> StreamingQuery:
+    """Keep the result of a stream in a table named ``name`` that SQL can query
+    while the stream runs. The rows live in driver memory, so this is for
+    bounded results (a few keys); larger results use :func:`publish_view`."""
+    writer = df.writeStream.outputMode(mode).format("memory").queryName(name)
+    if every:
+        writer = writer.trigger(processingTime=every)
+    return writer.start()
+
+
 def fan_out(*writers: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function sending each non-empty batch to several writers.
 

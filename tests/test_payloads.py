@@ -52,12 +52,14 @@ def test_encode_json_writes_nulls(spark):
 
 
 def test_event_times(spark):
-    df = spark.createDataFrame([(1778162062, 1778162062.1208055, -1_500, 1778162062_123456_789)],
+    df = spark.createDataFrame([(1778162062, 1778162062.120805, -1_500, 1778162062_123456_789)],
                                "s bigint, f double, neg bigint, ns bigint")
-    r = df.select(from_epoch_seconds("s").alias("a"), from_epoch_fractional("f").alias("b"),
+    r = df.select(F.unix_seconds(from_epoch_seconds("s")).alias("a"),
+                  F.unix_micros(from_epoch_fractional("f")).alias("b"),
                   F.unix_micros(from_epoch_nanos("neg")).alias("c"),
                   F.unix_micros(from_epoch_nanos("ns")).alias("d"),
                   utc_date_of_seconds("f").alias("e")).first()
+    assert r.a == 1778162062
+    assert r.b == 1778162062_120805
     assert r.c == -2 and r.d == 1778162062_123456
     assert r.e == dt.date(2026, 5, 7)
-    assert F is not None and r.a is not None and r.b is not None

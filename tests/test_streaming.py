@@ -3,8 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
-
 from eventide.functions.payloads import TOPIC_SCHEMAS, decode_json
 from eventide.plans import sales, sensors
 from eventide.session import scratch_path
@@ -88,4 +86,3 @@ def test_snapshot_takes_latest_change_per_key(spark):
         "k string, v int, batch_id int")
     got = {r.k: r.v for r in runtime.snapshot(log, ["k"]).collect()}
     assert got == {"a": 3, "b": 5, None: 9}
-    assert F is not None
