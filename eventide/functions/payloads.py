@@ -117,7 +117,7 @@ def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
         "_fields": F.from_json(text, StructType.fromDDL(
             ", ".join(f"`{n}` variant" for n in names))),
     })
-    verdict = None
+    by_topic = None
     for name, st in structs.items():
         ok = F.lit(True)
         for field in st.fields:
@@ -125,12 +125,12 @@ def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
             ok = ok & F.coalesce(_field_type_ok(value, field.dataType.simpleString()),
                                  F.lit(False))
         branch = F.when(ok, F.lit("ok")).otherwise(F.lit("mismatch"))
-        verdict = (F.when(F.col(topic) == name, branch) if verdict is None
-                   else verdict.when(F.col(topic) == name, branch))
-    verdict = verdict.otherwise(F.lit("unknown_topic"))
+        by_topic = (F.when(F.col(topic) == name, branch) if by_topic is None
+                   else by_topic.when(F.col(topic) == name, branch))
+    by_topic = by_topic.otherwise(F.lit("unknown_topic"))
     result = (F.when(F.col(payload).isNull(), F.lit("null"))
               .when(~F.col("_valid"), F.lit("not_utf8"))
               .when(~F.coalesce(F.col("_single") & F.col("_object"), F.lit(False)),
                     F.lit("malformed"))
-              .otherwise(verdict))
+              .otherwise(by_topic))
     return parsed.withColumn(status, result).drop("_valid", "_single", "_object", "_fields")
