@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.payloads import TOPIC_SCHEMAS, decode_json
 from eventide.functions.times import from_epoch_seconds
 from eventide.operators.aggregates import average_by
 from eventide.plans.common import drain_table, topic_rows
 from eventide.session import scratch_path
+from eventide.sources.topics import stream_kafka_topic
 from eventide.streaming import runtime
 from eventide.plans.reference import decoded_topic
 
@@ -32,13 +34,25 @@ def decoded_orders(orders: DataFrame) -> DataFrame:
 
 
 def furniture_orders_decode(spark: SparkSession, data_dir: str, out: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
+                            checkpoint: str | None = None, bootstrap_servers: str | None = None,
+                            fail_on_data_loss: bool = False) -> DataFrame:
     """Decode the topic from the earliest offset into a file sink, draining what is
     available and stopping. Run again with the same ``out`` and ``checkpoint`` it
-    resumes where it stopped: no message is lost or written twice."""
+    resumes where it stopped: no message is lost or written twice.
+
+    With ``bootstrap_servers`` the topic is read from Kafka instead of the stored
+    log; ``fail_on_data_loss=False`` then tolerates offsets that the broker has
+    already deleted.
+    """
     out = out or scratch_path(spark, "furniture-out")
     checkpoint = checkpoint or scratch_path(spark, "furniture-ckpt")
-    stream = decoded_orders(topic_rows(spark, data_dir, TOPIC, stream=True))
+    if bootstrap_servers:
+        msgs = stream_kafka_topic(spark, bootstrap_servers, TOPIC, starting_offsets="earliest",
+                                  fail_on_data_loss=fail_on_data_loss)
+        rows = decode_json(msgs, TOPIC_SCHEMAS[TOPIC])
+    else:
+        rows = topic_rows(spark, data_dir, TOPIC, stream=True)
+    stream = decoded_orders(rows)
     runtime.drain_to_files(stream, out, checkpoint)
     return spark.read.parquet(out)
 

@@ -86,3 +86,11 @@ def test_snapshot_takes_latest_change_per_key(spark):
         "k string, v int, batch_id int")
     got = {r.k: r.v for r in runtime.snapshot(log, ["k"]).collect()}
     assert got == {"a": 3, "b": 5, None: 9}
+
+
+def test_decode_resumes_without_repeats(spark, sf0001):
+    from eventide.plans import furniture
+    out, ckpt = scratch_path(spark, "test-furniture-out"), scratch_path(spark, "test-furniture-ckpt")
+    first = furniture.furniture_orders_decode(spark, sf0001, out, ckpt).count()
+    again = furniture.furniture_orders_decode(spark, sf0001, out, ckpt).count()
+    assert first == again == furniture.furniture_orders_batch(spark, sf0001).count()
