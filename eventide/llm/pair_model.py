@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import stored, task_count
+from eventide.llm.common import task_count
 from eventide.llm.words import mix, slices, word_hashes
 
 #: What stands before a text's first word and after its last.
@@ -33,7 +33,7 @@ BEGIN, END = 1, 2
 #: Columns of counts that are kept for a word.
 WORD_COUNTS = ["count", "once", "twice", "more", "follows"]
 _BLOB = "part int, words binary, nexts binary, counts binary"
-_SLICE = 16 << 20
+_SLICE = 8 << 20
 
 
 def mounted(uri: str) -> str:
@@ -134,11 +134,13 @@ def _merge_words(folder: str) -> Callable[[pa.Table], pa.Table]:
         tokens, follows = stats[:, 0], stats[:, -1]
         return pa.Table.from_pylist([{
             "tokens": int(tokens.sum()), "distinct": int((tokens > 0).sum()), "texts": int(tokens[known == END].sum()),
-            "pairs": int(follows.sum()), "seen": np.bincount(np.minimum(follows, 5), minlength=6)[1:5].tolist()}], schema=_TOTALS)
+            "pairs": int(follows.sum()), "seen": np.bincount(np.minimum(follows, 5), minlength=6)[1:5].tolist(),
+            "pairs_seen": np.array(table["seen"].to_pylist()).sum(0).tolist()}], schema=_TOTALS)
     return run
 
 
-_TOTALS = pa.schema([*((k, pa.int64()) for k in ("tokens", "distinct", "texts", "pairs")), ("seen", pa.list_(pa.int64()))])
+_TOTALS = pa.schema([*((k, pa.int64()) for k in ("tokens", "distinct", "texts", "pairs")), ("seen", pa.list_(pa.int64())),
+                     ("pairs_seen", pa.list_(pa.int64()))])
 
 
 def discounts(seen: list[int]) -> list[float]:
@@ -180,32 +182,34 @@ class PairModel:
         """Each token's log10 probability after the word before it, and its count in training."""
         words, at = np.unique(np.concatenate([before, nexts]), return_inverse=True)
         stats = self._find("word", "stats", words, 48, (len(WORD_COUNTS),))
-        keys, pair = np.unique(pair_keys(before, nexts), return_inverse=True)
-        count = self._find("pair", "counts", keys, 64, ())[pair]
-        context, own = stats[at[:len(before)]], stats[at[len(before):]]
-        times = np.where(before == BEGIN, self.texts, context[:, 0])
         cut, word_cut = np.array(self.pair_discounts), np.array(self.word_discounts)
-        lower = (own[:, 4] - word_cut[np.minimum(own[:, 4], 3)]) / max(self.pairs, 1) + self.word_rest / (self.distinct + 1)
-        upper = (count - cut[np.minimum(count, 3)] + context[:, 1:4] @ cut[1:] * lower) / np.maximum(times, 1)
-        return np.log10(np.where(times > 0, upper, lower)), own[:, 0]
+        begun = np.where(words == BEGIN, self.texts, stats[:, 0])
+        rest, follows = stats[:, 1:4] @ cut[1:] / np.maximum(begun, 1), stats[:, 4]
+        lower = (follows - word_cut[np.minimum(follows, 3)]) / max(self.pairs, 1) + self.word_rest / (self.distinct + 1)
+        seen, context, own = stats[:, 0], at[:len(before)], at[len(before):]
+        keys, pair = np.unique(pair_keys(before, nexts), return_inverse=True)
+        count = self._find("pair", "counts", keys, 64, ())
+        upper = (count - cut[np.minimum(count, 3)])[pair] / np.maximum(begun, 1)[context] + rest[context] * lower[own]
+        return np.log10(np.where(begun[context] > 0, upper, lower[own])), seen[own]
 
 
 def fit(docs: DataFrame, folder: str) -> PairModel:
     """Count the pairs of all texts in ``docs`` and write the model to an existing shared ``folder``."""
     path = mounted(folder)
     docs = docs.select("text")
-    parts = task_count(docs, 16 << 20)
+    parts = task_count(docs, 8 << 20)
     counted = docs.mapInArrow(_count_pairs(parts), _BLOB)
-    words = stored(counted.groupBy("part").applyInArrow(_merge_pairs(path, parts), "part int, words binary, stats binary, seen array<long>"), "word-stats")
-    totals = stored(words.groupBy("part").applyInArrow(
-        _merge_words(path), "tokens long, distinct long, texts long, pairs long, seen array<long>"), "word-totals")
-    each = lambda df: [F.coalesce(F.sum(df["seen"][k]), F.lit(0)) for k in range(4)]
-    pair_seen = list(words.agg(*each(words)).first())
-    *sums, n1, n2, n3, n4 = totals.agg(*(F.coalesce(F.sum(k), F.lit(0)) for k in ("tokens", "distinct", "texts", "pairs")), *each(totals)).first()
-    cut = discounts([n1, n2, n3, n4])
-    more = max(sums[1] - n1 - n2, 0)  # words that follow three others or more
-    rest = (cut[1] * n1 + cut[2] * n2 + cut[3] * more) / sums[3] if sums[3] else 1.0
-    return PairModel(path, parts, *sums, discounts(pair_seen), cut, rest)
+    words = counted.groupBy("part").applyInArrow(_merge_pairs(path, parts), "part int, words binary, stats binary, seen array<long>")
+    totals = words.groupBy("part").applyInArrow(_merge_words(path), "tokens long, distinct long, texts long, pairs long, "
+                                                                    "seen array<long>, pairs_seen array<long>")
+    each = lambda name: [F.coalesce(F.sum(F.col(name)[k]), F.lit(0)) for k in range(4)]
+    row = totals.agg(*(F.coalesce(F.sum(k), F.lit(0)) for k in ("tokens", "distinct", "texts", "pairs")),
+                     *each("seen"), *each("pairs_seen")).first()
+    sums, seen, pairs_seen = row[:4], row[4:8], row[8:]
+    cut = discounts(seen)
+    more = max(sums[1] - seen[0] - seen[1], 0)  # words that follow three others or more
+    rest = (cut[1] * seen[0] + cut[2] * seen[1] + cut[3] * more) / sums[3] if sums[3] else 1.0
+    return PairModel(path, parts, *sums, discounts(pairs_seen), cut, rest)
 
 
 def _score(model: PairModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
