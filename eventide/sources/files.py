@@ -53,15 +53,20 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return reader.load(path)
 
 
+def table_pattern(path: str) -> str:
+    """A pattern that matches just ``path``. Streams refuse the path of a single
+    file, but take a pattern that matches one file or one folder, in any store."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table_file(spark: SparkSession, file_path: str, files_per_trigger: int | None = 1,
                       fmt: str = "parquet") -> DataFrame:
-    """Stream one stored table file: its schema comes from a batch read, and its
-    folder is watched for files of that name."""
-    import os
+    """Stream a stored table, a single file or a folder of them; its schema comes
+    from a batch read."""
     schema = spark.read.format(fmt).load(file_path).schema
-    folder, name = os.path.split(file_path.rstrip("/"))
-    return stream_files(spark, folder, schema, fmt=fmt, files_per_trigger=files_per_trigger,
-                        glob=name)
+    return stream_files(spark, table_pattern(file_path), schema, fmt=fmt,
+                        files_per_trigger=files_per_trigger)
 
 
 def stream_lines(spark: SparkSession, path: str | None = None, host: str | None = None,

@@ -9,12 +9,11 @@ row groups of the topics it needs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.payloads import payload_text
+from eventide.sources.files import table_pattern
 from eventide.tables import TOPIC_MESSAGES_DDL
 
 ENVELOPE_COLUMNS = ["topic", "partition_id", "offset_id", "msg_key", "payload", "log_time"]
@@ -69,17 +68,12 @@ def stream_topic(spark: SparkSession, log_path: str, topic: str | list[str] | No
                  files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a stored log as a stream of envelopes.
 
-    ``log_path`` is a folder of log files, or one file, whose folder is then
-    watched for files of that name only.
+    ``log_path`` is a folder of log files or a single one, in any store.
     """
     reader = spark.readStream.schema(TOPIC_MESSAGES_DDL).format("parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    if not os.path.isdir(log_path) and (os.path.isfile(log_path) or log_path.endswith(".parquet")):
-        folder, name = os.path.split(log_path.rstrip("/"))
-        df = reader.option("pathGlobFilter", name).load(folder)
-    else:
-        df = reader.load(log_path)
+    df = reader.load(table_pattern(log_path))
     cond = _topic_filter(topic)
     return df.where(cond) if cond is not None else df
 
