@@ -47,9 +47,20 @@ def payload_text(column: str | Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def json_struct(text: Column, schema: str | StructType) -> Column:
-    """Parse JSON text into a struct of the schema, field by field, permissively."""
-    return F.from_json(text, schema_of(schema))
+def json_object(text: Column) -> Column:
+    """The text as a one-element array (a variant) if it is exactly one JSON object, else null.
+
+    The brackets turn text after the object into an error, and a second value
+    into a second element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(single & F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"), parsed)
+
+
+def json_field(parsed: Column, name: str) -> Column:
+    """A field of a :func:`json_object`, by its exact name, as a variant."""
+    return F.try_variant_get(parsed, f"$[0]['{name}']", "variant")
 
 
 def decode_json(df: DataFrame, schema: str | StructType, column: str = "payload",
@@ -60,11 +71,10 @@ def decode_json(df: DataFrame, schema: str | StructType, column: str = "payload"
     in front of the decoded fields.
     """
     struct_type = schema_of(schema)
-    parsed = json_struct(payload_text(column), struct_type).alias("_value")
     carried = [F.col(c) for c in (keep or [])]
-    return df.select(*carried, parsed).select(
-        *[F.col(c) for c in (keep or [])],
-        *[F.col("_value").getField(f.name).alias(f.name) for f in struct_type.fields])
+    parsed = df.select(*carried, json_object(payload_text(column)).alias("_value"))
+    return parsed.select(*carried, *[_typed(json_field(F.col("_value"), f.name), f.dataType.simpleString())
+                                     .alias(f.name) for f in struct_type.fields])
 
 
 def encode_json(columns: list[str]) -> Column:
@@ -91,6 +101,11 @@ def _field_type_ok(value: Column, data_type: str) -> Column:
     return kind == "STRING"
 
 
+def _typed(value: Column, data_type: str) -> Column:
+    """A JSON value in a field's type; null if it is of another type."""
+    return F.when(_field_type_ok(value, data_type), F.try_variant_get(value, "$", data_type))
+
+
 def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
                       topic: str = "topic", payload: str = "payload",
                       status: str = "status") -> DataFrame:
@@ -101,27 +116,20 @@ def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
     schema field is missing under its exact name, JSON null or mistyped, else
     'ok'; topics without a schema get 'unknown_topic'. Extra fields are allowed.
 
-    Each payload is parsed once, into a struct holding every field name of
-    every schema as a variant, in its own projection; the type checks then
-    read that struct.
+    Each payload is parsed once, in its own projection; the type checks read the
+    parsed value.
     """
     structs = {t: schema_of(ddl) for t, ddl in schemas.items()}
-    names = sorted({f.name for st in structs.values() for f in st.fields})
     text = F.col(payload).cast("string")
     parsed = df.withColumns({
         "_valid": F.is_valid_utf8(text),
-        # Wrapping the text in brackets turns trailing text after the object,
-        # or a second value, into an error or a second element of the array.
-        "_single": F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1,
-        "_object": F.json_object_keys(text).isNotNull(),
-        "_fields": F.from_json(text, StructType.fromDDL(
-            ", ".join(f"`{n}` variant" for n in names))),
+        "_parsed": F.when(F.is_valid_utf8(text), json_object(text)),
     })
     by_topic = None
     for name, st in structs.items():
         ok = F.lit(True)
         for field in st.fields:
-            value = F.col("_fields").getField(field.name)
+            value = json_field(F.col("_parsed"), field.name)
             ok = ok & F.coalesce(_field_type_ok(value, field.dataType.simpleString()),
                                  F.lit(False))
         branch = F.when(ok, F.lit("ok")).otherwise(F.lit("mismatch"))
@@ -130,7 +138,6 @@ def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
     by_topic = by_topic.otherwise(F.lit("unknown_topic"))
     result = (F.when(F.col(payload).isNull(), F.lit("null"))
               .when(~F.col("_valid"), F.lit("not_utf8"))
-              .when(~F.coalesce(F.col("_single") & F.col("_object"), F.lit(False)),
-                    F.lit("malformed"))
+              .when(F.col("_parsed").isNull(), F.lit("malformed"))
               .otherwise(by_topic))
-    return parsed.withColumn(status, result).drop("_valid", "_single", "_object", "_fields")
+    return parsed.withColumn(status, result).drop("_valid", "_parsed")

@@ -10,14 +10,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_calendar(seconds: Column) -> Column:
+    """Epoch seconds within the years 1 to 9999, else null: a clock in other units, or no number."""
+    return F.when(seconds.between(-62135596800, 253402300799), seconds)
+
+
 def from_epoch_seconds(c: str | Column) -> Column:
-    """Whole epoch seconds to a UTC instant."""
-    return F.timestamp_seconds(_col(c))
+    """Whole epoch seconds to a UTC instant; null outside the calendar."""
+    return F.timestamp_seconds(_in_calendar(_col(c)))
 
 
 def from_epoch_fractional(c: str | Column) -> Column:
-    """Fractional epoch seconds (a double) to an instant rounded to the nearest microsecond."""
-    return F.timestamp_micros(F.round(_col(c) * 1_000_000).cast("bigint"))
+    """Fractional epoch seconds (a double) to an instant rounded to the nearest
+    microsecond; null outside the calendar and for values that are not numbers."""
+    return F.timestamp_micros(F.round(_in_calendar(_col(c)) * 1_000_000).cast("bigint"))
 
 
 def from_epoch_millis(c: str | Column) -> Column:
@@ -38,7 +44,7 @@ def from_epoch_nanos(c: str | Column) -> Column:
 
 def utc_date_of_seconds(c: str | Column) -> Column:
     """UTC calendar date of epoch seconds (whole or fractional), whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(c) / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(_in_calendar(_col(c)) / F.lit(86400)).cast("int"))
 
 
 def deadline(time: str | Column, interval: str = "2 minutes") -> Column:
