@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventide.functions.payloads import TOPIC_SCHEMAS, decode_json, payload_text
 from eventide.functions.times import from_epoch_seconds
 from eventide.plans.common import topic_rows
 from eventide.session import scratch_path
-from eventide.sinks.writers import write_csv, write_topic
+from eventide.sinks.writers import read_written_csv, write_csv, write_topic
 from eventide.sources.topics import read_topic
 from eventide.streaming import runtime
 from eventide.plans.reference import decoded_topic
@@ -49,9 +48,7 @@ def start_sales_etl(spark: SparkSession, data_dir: str, out: str, checkpoint: st
 
 def read_sales_csv(spark: SparkSession, out: str) -> DataFrame:
     """All rows landed by the export."""
-    schema = StructType.fromDDL(ETL_DDL)
-    return (spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True)
-            .csv(out))
+    return read_written_csv(spark, out, ETL_DDL)
 
 
 def sales_etl_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,28 @@ from pyspark.sql import functions as F
 from eventide.functions.payloads import encode_json
 
 
+#: What a CSV file needs to return text as it was: white space, quotes and line breaks are kept.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
+#: Stands for null while reading, so that quoted empty text stays apart from it.
+CSV_NULL = "\x00null\x00"
+
+
 def write_csv(df: DataFrame, path: str, batch_id: int | None = None) -> str:
     """Write CSV with a header. With a ``batch_id`` the batch owns ``path/batch_id=N``
     and a retried batch replaces its own files instead of adding copies."""
     target = path if batch_id is None else f"{path}/batch_id={batch_id}"
     mode = "append" if batch_id is None else "overwrite"
-    df.write.mode(mode).option("header", True).csv(target)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(target)
     return target
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that :func:`write_csv` wrote below ``path``, unchanged."""
+    return (spark.read.schema(schema).options(**CSV_OPTIONS, nullValue=CSV_NULL, multiLine="true",
+                                              recursiveFileLookup="true").csv(path))
+
+
 def load_table(df: DataFrame, database: str, table: str, location: str | None = None) -> str:
     """Create the database if missing, then drop and recreate the table with the rows."""
     spark = df.sparkSession
@@ -47,7 +60,8 @@ def topic_envelopes(df: DataFrame, topic: str, key: str | None, value_columns: l
 
     A keyed message goes to the partition of its key's hash, so one key's
     messages keep their order; unkeyed messages are spread at random.
-    Offsets rise within a partition (with gaps) and start at ``offset_base``.
+    Offsets rise within a partition in the order of the rows (with gaps) and start at
+    ``offset_base``. Every task writes its own rows, whatever the number of partitions.
     """
     key_bytes = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")
     part = F.when(key_bytes.isNull(), F.floor(F.rand(17) * partitions).cast("int")) \
@@ -55,7 +69,6 @@ def topic_envelopes(df: DataFrame, topic: str, key: str | None, value_columns: l
     msgs = df.select(key_bytes.alias("msg_key"),
                      F.encode(encode_json(value_columns), "UTF-8").alias("payload"),
                      part.alias("partition_id"))
-    msgs = msgs.repartition(partitions, "partition_id")
     return msgs.select(F.lit(topic).alias("topic"), "partition_id",
                        (F.lit(offset_base) + F.monotonically_increasing_id()).alias("offset_id"),
                        "msg_key", "payload",
