@@ -51,8 +51,7 @@ def sensor_activity_counts(spark: SparkSession, data_dir: str,
     """Running count per activity label, published as a SQL view that follows the stream."""
     stream = count_by(reading_stream(spark, data_dir), ["gt"])
     out, ckpt = scratch_path(spark, "activity-log"), scratch_path(spark, "activity-ckpt")
-    runtime.drain_to_changelog(stream, out, ckpt, mode="complete")
-    runtime.publish_view(spark, view, out, ["gt"])
+    runtime.await_done(runtime.start_published(stream, view, ["gt"], out, ckpt))
     return spark.sql(f"SELECT gt, `count` FROM `{view}`")
 
 
@@ -113,8 +112,9 @@ def first_seen_counts(df: DataFrame, delay_s: int = 5) -> DataFrame:
     """
     timed = with_event_time(df).select("user_code", "event_time", *ARRIVAL_ORDER)
     scanned = exclusive_running_max(timed, "event_time", ARRIVAL_ORDER, "prior_max")
-    keys = scanned.groupBy("user_code", "event_time").agg(F.min("prior_max").alias("first_max"))
-    on_time = F.col("first_max").isNull() | (
+    keys = scanned.groupBy("user_code", "event_time").agg(
+        F.min("prior_max").alias("first_max"), F.bool_or(F.col("prior_max").isNull()).alias("is_first"))
+    on_time = F.col("is_first") | (
         F.col("event_time") > F.col("first_max") - F.expr(f"INTERVAL {delay_s} SECONDS"))
     return keys.where(on_time).groupBy("user_code").agg(F.count(F.lit(1)).alias("count"))
 

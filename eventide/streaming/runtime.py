@@ -169,14 +169,31 @@ def drain_to_changelog(df: DataFrame, path: str, checkpoint: str, mode: str = "u
 def publish_view(spark: SparkSession, name: str, changelog_path: str, keys: list[str]) -> DataFrame:
     """Expose the current table of a changelog to SQL under ``name``.
 
-    The view is re-evaluated on every query, so it follows a running stream,
-    and it is read from the shared file system rather than held on the driver.
+    The view reads the batches written so far from the shared file system. Refresh
+    it (``spark.catalog.refreshTable``) to see later ones; :func:`start_published`
+    does so after each batch.
     """
     view = snapshot(read_changelog(spark, changelog_path), keys)
     view.createOrReplaceTempView(name)
     return spark.table(name)
 
 
+def start_published(df: DataFrame, name: str, keys: list[str], path: str, checkpoint: str,
+                    mode: str = "complete", every: str | None = None,
+                    available_now: bool = True) -> StreamingQuery:
+    """Run an aggregating stream whose current table SQL can query under ``name`` all the while."""
+    spark = df.sparkSession
+    init_changelog(spark, path, df.schema)
+    publish_view(spark, name, path, keys)
+    write = changelog_writer(path)
+
+    def write_and_refresh(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        spark.catalog.refreshTable(name)
+
+    return start_batches(df, write_and_refresh, checkpoint, mode=mode, every=every, available_now=available_now)
+
+
 def stop_all(spark: SparkSession) -> None:
     """Stop every active streaming query of the session."""
     for q in spark.streams.active:
