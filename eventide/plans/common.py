@@ -33,7 +33,7 @@ def drain_append(spark: SparkSession, stream: DataFrame, name: str) -> DataFrame
     """Run an append-mode stream over all available input; return the sink's rows."""
     out, ckpt = scratch_path(spark, f"{name}-out"), scratch_path(spark, f"{name}-ckpt")
     runtime.drain_to_files(stream, out, ckpt)
-    return spark.read.parquet(out)
+    return spark.read.schema(stream.schema).parquet(out)
 
 
 def drain_table(spark: SparkSession, stream: DataFrame, name: str, keys: list[str],

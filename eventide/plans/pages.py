@@ -57,12 +57,14 @@ def page_views_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_unique_visitors_approx(spark: SparkSession, data_dir: str,
-                                relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct visitors per page and hour (HyperLogLog++ sketches merged
-    across tasks; typical relative error ``relative_error``)."""
+                                sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct visitors per page and hour, by sketches merged across tasks.
+
+    A sketch has ``2 ** sketch_bits`` buckets; 14 keep the typical error under 1%, and
+    small groups exact."""
     views = timed_views(topic_rows(spark, data_dir, TOPIC))
     return windowed(views, "event_time", "1 hour", keys=["page_url"], aggs=[
-        F.approx_count_distinct("user_id", relative_error).alias("visitors")])
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(sketch_bits))).alias("visitors")])
 
 
 # Reference SQL (DuckDB) of the views per minute, late ones included.

@@ -14,8 +14,8 @@ TEXT_COLUMNS = ["invoice_no", "stock_code", "description", "customer_id", "count
 LOADED_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date",
                   "unit_price", "customer_id", "country"]
 DATE_FORMAT = "M/d/yyyy H:mm"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _blank(c: Column) -> Column:
@@ -28,12 +28,10 @@ def parse_rows(rows: DataFrame) -> DataFrame:
     q, p, d = F.col("quantity"), F.col("unit_price"), F.col("invoice_date")
     quantity = F.when(q.rlike(INTEGER_TEXT), q.try_cast("int"))
     price = F.when(p.rlike(DECIMAL_TEXT), p.try_cast("float"))
-    price_exact = F.when(p.rlike(DECIMAL_TEXT), p.try_cast("decimal(20,6)"))
     date = F.call_function("try_to_date", d, F.lit(DATE_FORMAT))
     parsed = rows.select(*TEXT_COLUMNS, q.alias("quantity_text"), p.alias("unit_price_text"),
                          d.alias("invoice_date_text"), quantity.alias("quantity"),
-                         price.alias("unit_price"), price_exact.alias("unit_price_exact"),
-                         date.alias("invoice_date"))
+                         price.alias("unit_price"), date.alias("invoice_date"))
     reason = (F.when(~_blank(F.col("quantity_text")) & F.col("quantity").isNull(),
                      F.lit("bad quantity"))
               .when(~_blank(F.col("unit_price_text")) & F.col("unit_price").isNull(),
@@ -44,7 +42,7 @@ def parse_rows(rows: DataFrame) -> DataFrame:
 
 
 def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose typed fields all parse, with the exact price kept for sums."""
+    """Rows whose typed fields all parse, with the price's text kept for exact sums."""
     return parse_rows(read_table(spark, data_dir, RETAIL_ROWS)).where(F.col("reason").isNull())
 
 
@@ -66,9 +64,20 @@ def retail_warehouse_load(spark: SparkSession, data_dir: str, database: str = "r
 
 
 def retail_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend per customer: quantity times the exact written price, cancellations subtracting."""
-    rows = loaded_rows(spark, data_dir)
-    amount = F.col("quantity") * F.col("unit_price_exact")
+    """Spend per customer: quantity times the exact written price, cancellations subtracting.
+
+    The decimal places are those of the longest price. A price with more digits in all
+    than an exact product can hold ends the job.
+    """
+    return customer_spend(loaded_rows(spark, data_dir))
+
+
+def customer_spend(rows: DataFrame) -> DataFrame:
+    """Spend and lines per customer over loaded rows."""
+    text = F.nullif(F.col("unit_price_text"), F.lit(""))
+    places = rows.agg(F.max(F.char_length(F.substring_index(F.concat(text, F.lit(".")), ".", 2)) -
+                            F.char_length(F.substring_index(text, ".", 1)) - 1)).first()[0] or 0
+    amount = F.col("quantity") * text.cast(f"decimal(27,{max(0, min(places, 27))})")
     return rows.groupBy("customer_id").agg(
         F.sum(amount).cast("double").alias("total_purchase_amount"),
         F.count(F.lit(1)).alias("line_count"))
