@@ -8,6 +8,7 @@ local run or a test) is a private folder created and registered.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -37,11 +38,12 @@ def build_session(master: str | None = None, app_name: str = "eventide",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, created locally only if unset."""
+    """The shared checkpoint folder of this session; a new local one if a local session has none."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^,]*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventide-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
