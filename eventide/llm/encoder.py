@@ -55,7 +55,7 @@ class Encoder:
     tokenizer's own special strings, go through the library whole.
     """
 
-    def __init__(self, definition: str, most: int = 1_000_000):
+    def __init__(self, definition: str, most: int = 500_000):
         self.tokenizer = load_tokenizer(definition)
         self.by_word = splits_at_words(definition)
         self.special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
