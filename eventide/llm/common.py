@@ -24,9 +24,13 @@ def planned_bytes(df: DataFrame) -> int:
 
 
 def task_count(df: DataFrame, task_bytes: int = 64 << 20) -> int:
-    """Shuffle tasks for ``df``: as the session says, and more where the data ask for it."""
+    """Shuffle tasks for ``df``: as the session says, and more where the data ask for it.
+
+    Tables that do not come from files have no estimate; Spark then states a size of exabytes.
+    """
+    size = planned_bytes(df)
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-               planned_bytes(df) // task_bytes)
+               size // task_bytes if size < 1 << 60 else 1)
 
 
 def components(edges: DataFrame) -> DataFrame:

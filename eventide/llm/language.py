@@ -82,11 +82,12 @@ def _likelihoods(model: dict[str, np.ndarray]) -> Callable[[Iterator[pa.RecordBa
         tables = [*model.values(), np.full(1 << BITS, UNKNOWN)]
         for batch in slices(batches, "text", 4 << 20):
             codes, bounds = runs_of_three(batch["text"])
-            ends = np.maximum(bounds[:-1], bounds[1:] - 2)
+            begins = np.minimum(bounds[:-1], len(codes))
+            ends = np.minimum(np.maximum(begins, bounds[1:] - 2), len(codes))
             fits = []
             for table in tables:
                 sums = np.concatenate([[0.0], np.cumsum(table[codes])])
-                fits.append(TEXT_WEIGHT * (sums[ends] - sums[bounds[:-1]]))
+                fits.append(TEXT_WEIGHT * (sums[ends] - sums[begins]))
             rest = [batch[name] for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*rest, pa.array(list(np.stack(fits, 1)), pa.list_(pa.float64()))],
                                              [*(n for n in batch.schema.names if n != "text"), "fits"])
