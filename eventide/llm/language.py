@@ -47,7 +47,7 @@ def declared_code(declared: Column) -> Column:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in slices(batches, "text", 4 << 20):
+    for batch in slices(batches, "text", 1 << 20):
         codes, bounds = runs_of_three(batch["text"])
         languages = np.array(batch["code"].to_pylist())
         for language in np.unique(languages):
@@ -80,7 +80,7 @@ def text_model(labelled: DataFrame) -> dict[str, np.ndarray]:
 def _likelihoods(model: dict[str, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         tables = [*model.values(), np.full(1 << BITS, UNKNOWN)]
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             codes, bounds = runs_of_three(batch["text"])
             begins = np.minimum(bounds[:-1], len(codes))
             ends = np.minimum(np.maximum(begins, bounds[1:] - 2), len(codes))
