@@ -80,7 +80,7 @@ def unpack(packed: dict[str, np.ndarray], first: int, last: int) -> np.ndarray:
 def _encode(tokenizer: str, end_id: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         part, start = TaskContext.get().partitionId(), 0
-        for segment, batch in enumerate(slices(batches, "text")):
+        for segment, batch in enumerate(slices(batches, "text", 4 << 20)):
             ids, lengths = encoder(tokenizer).encode(batch["text"])
             if end_id is not None:
                 ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
@@ -114,7 +114,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int |
 
     Each document's ids are followed by ``end_id``, if given. Null texts are empty;
     documents without an id come first, and rows that repeat an id stand side by side.
-    An empty table writes no segments. A task holds about 8 MB of text at a time, or one
+    An empty table writes no segments. A task holds about 4 MB of text at a time, or one
     longer document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
