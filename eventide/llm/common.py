@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.session import scratch_path
 
+#: Rows that Spark hands to a Python worker at a time. Both sides hold several copies of them.
+HANDED_OVER = "3m"
+
+
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` for rows with long texts, which travel in batches of few bytes instead of many rows.
+
+    The limit is a setting of the session and stays in force there.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", HANDED_OVER)
+    return df.mapInArrow(function, schema)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read from there.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import stored
+from eventide.llm.common import map_texts, stored
 from eventide.llm.words import slices, utf8
 
 BITS = 16
@@ -65,8 +65,8 @@ def text_model(labelled: DataFrame) -> dict[str, np.ndarray]:
 
     At most 676 codes by 65,536 runs come to the driver, whatever the size of the corpus.
     """
-    counts = (labelled.select("code", "text").where("code is not null and text is not null")
-              .mapInArrow(_count, "code string, run int, n long").groupBy("code", "run").agg(F.sum("n").alias("n")).toArrow())
+    labelled = labelled.select("code", "text").where("code is not null and text is not null")
+    counts = (map_texts(labelled, _count, "code string, run int, n long").groupBy("code", "run").agg(F.sum("n").alias("n")).toArrow())
     codes = np.array(counts["code"].to_pylist(), dtype=object)
     model = {}
     for code in sorted(set(codes)):
@@ -123,9 +123,9 @@ def identify(records: DataFrame, model: dict[str, np.ndarray], least: float = 0.
     n = len(codes)
     others = [c for c in records.columns if c not in ("text", "declared", "host")]
     kinds = {f.name: f.dataType.simpleString() for f in records.schema}
-    seen = stored(records.select(*others, "text", declared_code(F.col("declared")).alias("said"), F.coalesce("host", F.lit("")).alias("host"))
-                  .mapInArrow(_likelihoods(model), ", ".join(f"`{c}` {kinds[c]}" for c in others) + ", said string, host string, fits array<double>"),
-                  "language-evidence")
+    evidence = records.select(*others, "text", declared_code(F.col("declared")).alias("said"), F.coalesce("host", F.lit("")).alias("host"))
+    seen = stored(map_texts(evidence, _likelihoods(model), ", ".join(f"`{c}` {kinds[c]}" for c in others)
+                            + ", said string, host string, fits array<double>"), "language-evidence")
     names = F.array(*map(F.lit, codes))
     first = lambda scores: (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
     empty = F.forall("fits", lambda x: x == 0)

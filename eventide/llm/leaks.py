@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import stored
+from eventide.llm.common import map_texts, stored
 from eventide.llm.words import hash_spans, shingles, slices, utf8, word_hashes, word_spans
 
 WINDOW = 5
@@ -90,12 +90,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
-    items = stored(items.mapInArrow(_rows("item_id", None), _SCHEMA).dropDuplicates(["id", "place", "template"]), "item-templates")
+    items = stored(map_texts(items, _rows("item_id", None), _SCHEMA).dropDuplicates(["id", "place", "template"]), "item-templates")
     size = items.groupBy("id").agg(F.countDistinct("place").alias("windows"))
     bitmap = np.zeros(1 << FILTER_BITS, bool)  # at most 2 ** FILTER_BITS numbers come to the driver, whatever the benchmark's size
     bits = items.select(F.shiftrightunsigned("template", 64 - FILTER_BITS).alias("bit")).distinct().toArrow()["bit"]
     bitmap[bits.to_numpy()] = True
-    found = docs.mapInArrow(_rows("doc_id", np.packbits(bitmap).tobytes()), _SCHEMA)
+    found = map_texts(docs, _rows("doc_id", np.packbits(bitmap).tobytes()), _SCHEMA)
     pairs = (found.withColumnsRenamed({"id": "doc_id", "place": "at", "slots": "new"})
              .join(items.withColumnsRenamed({"id": "item_id", "slots": "old"}), "template")
              .groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("step"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import components, stored
+from eventide.llm.common import components, map_texts, stored
 from eventide.llm.words import mix, shingles, slices, word_hashes
 
 REGISTERS, BANDS = 64, 16
@@ -217,7 +217,7 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
     an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    sketches = stored(docs.mapInArrow(_sketch(shingle), "doc_id long, n long, h1 long, h2 long, sketch binary, "
+    sketches = stored(map_texts(docs, _sketch(shingle), "doc_id long, n long, h1 long, h2 long, sketch binary, "
                                                         "bands array<long>"), "sketches")
     same = ["n", "h1", "h2"]
     classes = stored(sketches.where("n > 0").groupBy(*same).agg(
@@ -236,8 +236,8 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
     clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
     members = _tiled(clusters.join(classes.select(F.col("first").alias("doc_id"), "n"), "doc_id"),
                      "cluster", "n", CLUSTER_SHINGLES)
-    links = (docs.join(members.select("doc_id", "cluster", "tile"), "doc_id")
-             .mapInArrow(_shingle_sets(shingle), "doc_id long, cluster long, tile int, items binary")
+    links = (map_texts(docs.join(members.select("doc_id", "cluster", "tile"), "doc_id"), _shingle_sets(shingle),
+                       "doc_id long, cluster long, tile int, items binary")
              .repartition("cluster", "tile").sortWithinPartitions("cluster", "tile", "doc_id")
              .mapInArrow(_match_sets(percent), "a long, b long"))
     groups = components(links.union(copies))

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import task_count
+from eventide.llm.common import map_texts, task_count
 from eventide.llm.encoder import encoder
 from eventide.llm.words import slices
 
@@ -118,8 +118,8 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     longer document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    (docs.repartitionByRange(task_count(docs), "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-     .mapInArrow(_encode(tokenizer, end_id), SEGMENT).write.parquet(path))
+    docs = docs.repartitionByRange(task_count(docs), "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    map_texts(docs, _encode(tokenizer, end_id), SEGMENT).write.parquet(path)
 
 
 def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -130,6 +130,6 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.schema(SEGMENT).parquet(path)
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("size"))
     before = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
-    return (segments.mapInArrow(_decode, "part int, doc_id long, start long, n_tokens long, ids binary")
+    return (map_texts(segments, _decode, "part int, doc_id long, start long, n_tokens long, ids binary")
             .join(F.broadcast(before), "part")  # one row for each task that wrote
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
