@@ -17,10 +17,16 @@ HANDED_OVER = "3m"
 def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow`` for rows with long texts, which travel in batches of few bytes instead of many rows.
 
-    The limit is a setting of the session and stays in force there.
+    The limit is a setting of the session and stays in force there. Workers wait for the
+    next task after this one, so they give back the memory that they no longer use.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", HANDED_OVER)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
