@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import map_texts, task_count
+from eventide.llm.common import task_count
 from eventide.llm.encoder import encoder
 from eventide.llm.words import slices
 
@@ -80,7 +80,7 @@ def unpack(packed: dict[str, np.ndarray], first: int, last: int) -> np.ndarray:
 def _encode(tokenizer: str, end_id: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         part, start = TaskContext.get().partitionId(), 0
-        for segment, batch in enumerate(slices(batches, "text", 4 << 20)):
+        for segment, batch in enumerate(slices(batches, "text", 8 << 20)):
             ids, lengths = encoder(tokenizer).encode(batch["text"])
             if end_id is not None:
                 ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
@@ -114,12 +114,12 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int |
 
     Each document's ids are followed by ``end_id``, if given. Null texts are empty;
     documents without an id come first, and rows that repeat an id stand side by side.
-    An empty table writes no segments. A task holds about 4 MB of text at a time, or one
+    An empty table writes no segments. A task holds about 8 MB of text at a time, or one
     longer document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs = docs.repartitionByRange(task_count(docs), "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    map_texts(docs, _encode(tokenizer, end_id), SEGMENT).write.parquet(path)
+    (docs.repartitionByRange(task_count(docs), "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+     .mapInArrow(_encode(tokenizer, end_id), SEGMENT).write.parquet(path))
 
 
 def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -130,6 +130,6 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.schema(SEGMENT).parquet(path)
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("size"))
     before = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
-    return (map_texts(segments, _decode, "part int, doc_id long, start long, n_tokens long, ids binary")
+    return (segments.mapInArrow(_decode, "part int, doc_id long, start long, n_tokens long, ids binary")
             .join(F.broadcast(before), "part")  # one row for each task that wrote
             .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
