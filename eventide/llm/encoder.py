@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,9 @@ from eventide.llm.words import utf8
 #: White space outside ASCII, for the byte-level split pattern.
 FAR_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
+#: New words that the library encodes in one text.
+ROW = 1 << 14
+
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
 _DIGIT = (_BYTE >= 48) & (_BYTE <= 57)
@@ -45,39 +47,83 @@ def splits_at_words(definition: str) -> bool:
                         for t in d.get("added_tokens", [])))
 
 
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of ranges that begin at ``start`` and are ``size`` long, one range after another."""
+    places = np.repeat(start - np.cumsum(size) + size, size)
+    places += np.arange(len(places))
+    return places
+
+
 class Encoder:
     """Encodes texts as the library does, each distinct word once.
 
     Byte-level tokenizers split a text by a pattern before they merge bytes. That
     pattern always splits before the first of some white space, and where a run of
     letters or digits ends; so texts are cut there, and the ids of words seen lately
-    are kept, up to ``most`` words. Other tokenizers, and texts that hold one of the
-    tokenizer's own special strings, go through the library whole.
+    are kept, up to about ``most`` words. Other tokenizers, and texts that hold one of
+    the tokenizer's own special strings, go through the library whole.
     """
 
-    def __init__(self, definition: str, most: int = 1_000_000):
+    def __init__(self, definition: str, most: int = 500_000):
         self.tokenizer = load_tokenizer(definition)
         self.by_word = splits_at_words(definition)
         self.special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
         self.most = most
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > self.most // 2:
-            self.known, self.older = {}, self.known
-        ids = list(map(self.known.get, words))
-        missing = [k for k, x in enumerate(ids) if x is None]
-        found = [self.older.get(words[k]) for k in missing]
-        new = [k for k, x in zip(missing, found) if x is None]
-        for k, x in [*zip(missing, found), *zip(new, self._library([words[k] for k in new]))]:
-            if x is not None:
-                ids[k] = self.known[words[k]] = x
-        return ids
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        #: Bytes that each id stands for, where the tokenizer works on bytes.
+        self.width = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.width[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, and how many each has."""
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _row_of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_library``, for words in one text, which costs the library much less than many short ones.
+
+        A word that does not begin with white space gets a line feed before it, which is a
+        token of its own. The bytes that each token stands for tell where words end.
+        """
+        row = pc.replace_substring_regex(words, r"^([^\t-\r ])", "\n\\1")
+        bare = pc.not_equal(pc.binary_length(row), pc.binary_length(words)).to_numpy(zero_copy_only=False)
+        text = utf8(row)[0].tobytes().decode()
+        if not any(special in text for special in self.special):
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            begins = np.concatenate([[0], np.cumsum(self.width[ids])])
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(row).to_numpy())])
+            at = np.searchsorted(begins, ends)
+            if begins[-1] == ends[-1] and (begins[at] == ends).all() and (self.width[ids[at[:-1][bare]]] == 1).all():
+                return np.delete(ids, at[:-1][bare]), np.diff(at) - bare
+        return self._library(words.to_pylist())
+
+    def _new_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_library``, for distinct words in any order: first those that white space ends or far white space begins."""
+        apart = pc.match_substring_regex(words, rf"^{FAR_SPACE}|([\t-\r ]|{FAR_SPACE})\z").to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(apart), np.flatnonzero(~apart)])
+        found = [self._library(words.filter(pa.array(apart)).to_pylist())]
+        rest = words.filter(pa.array(~apart))
+        found += [self._row_of_words(rest.slice(k, ROW)) for k in range(0, len(rest), ROW)]
+        ids, sizes = map(np.concatenate, zip(*found))
+        back = np.argsort(order)
+        return ids[_ranges((np.cumsum(sizes) - sizes)[back], sizes[back])], sizes[back]
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_library``, for distinct words; those not known yet are from now on."""
+        at = pc.index_in(words, value_set=self.known)
+        new = words.filter(at.is_null())
+        ids, sizes = self._new_words(new)
+        place = at.fill_null(0).to_numpy().astype(np.int64)
+        place[at.is_null().to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        sizes = self.sizes[place]
+        ids = self.ids[_ranges((np.cumsum(self.sizes) - self.sizes)[place], sizes)]
+        if len(self.known) > self.most:
+            self.known, self.ids, self.sizes = words, ids, sizes
+        return ids, sizes
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Places in the bytes of all texts where one part ends and the next begins."""
@@ -99,14 +145,11 @@ class Encoder:
         cuts = self._cuts(texts, data, bounds)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)),
                                                  pa.py_buffer(data)).dictionary_encode()
-        ids = self._words(parts.dictionary.to_pylist())
+        ids, size = self._words(parts.dictionary)
         codes = parts.indices.to_numpy()
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         each = size[codes]
         end = np.concatenate([[0], np.cumsum(each)])
-        take = np.repeat((np.cumsum(size) - size)[codes] - end[:-1], each)
-        take += np.arange(end[-1])
-        return np.frombuffer(b"".join(ids), np.uint32)[take], np.diff(end[np.searchsorted(cuts, bounds)])
+        return ids[_ranges((np.cumsum(size) - size)[codes], each)], np.diff(end[np.searchsorted(cuts, bounds)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids (unsigned 32-bit) and how many each text has. Null is the empty text."""
@@ -117,12 +160,12 @@ class Encoder:
         if not whole.any():
             return self._encode_words(texts)
         ids, count = self._encode_words(texts.filter(pa.array(~whole)))
-        rest = self._library(texts.filter(pa.array(whole)).to_pylist())
+        rest, rest_count = self._library(texts.filter(pa.array(whole)).to_pylist())
         counts = np.empty(len(texts), np.int64)
-        counts[~whole], counts[whole] = count, [len(x) // 4 for x in rest]
+        counts[~whole], counts[whole] = count, rest_count
         out = np.empty(counts.sum(), np.uint32)
         of_whole = np.repeat(whole, counts)
-        out[~of_whole], out[of_whole] = ids, np.frombuffer(b"".join(rest), np.uint32)
+        out[~of_whole], out[of_whole] = ids, rest
         return out, counts
 
 
