@@ -36,6 +36,15 @@ def test_words_encode_as_the_library_does(tokenizer):
     assert n.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
 
 
+def test_words_stay_right_while_the_encoder_forgets(tokenizer):
+    encoder, library = Encoder(tokenizer, most=200), load_tokenizer(tokenizer)
+    for seed in range(20):
+        rows = texts(50, seed)
+        ids, n = encoder.encode(pa.array(rows))
+        want = [library.encode(x, add_special_tokens=False).ids for x in rows]
+        assert n.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
+
+
 def test_blocks_return_every_range():
     rng = np.random.default_rng(1)
     for n in (0, 1, 128, 129, 1000):
