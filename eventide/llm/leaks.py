@@ -2,9 +2,11 @@
 
 Every word becomes itself in small letters, or a placeholder: a number (any word with a
 digit), a unit (after a number) or a name (a capital inside a sentence). Runs of five
-such words, templates, are hash-joined between benchmark and documents. What stood in
-the placeholders is then compared: an item is found where at least half of its templates
-follow each other in step and each of its values was always exchanged for the same one.
+such words, templates, are hash-joined between benchmark and documents. Added and dropped
+words shift what follows, so the templates found in one stretch of a document are put in
+order first. What stood in the placeholders is then compared: an item is found where at
+least half of its templates follow each other and each of its values was always exchanged
+for the same one.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram g
 ounce ounces ton tons ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days
 week weeks month months year years cent cents dollar dollars euro euros percent degree degrees volt volts watt watts
 metre metres meter meters kilometre kilometres kilometer kilometers""".split()
+#: What a template of the document without a counterpart takes from a sequence that goes on after it.
+GAP = 0.25
 #: Bits of the hash that the fixed-size filter of benchmark templates looks at.
 FILTER_BITS = 22
 
@@ -39,7 +43,8 @@ _ENDS = np.isin(np.arange(256), list(b".!?:;\""))
 def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each run of ``WINDOW`` words with enough plain ones: text, place of its first word, hash, values.
 
-    Values are the hashes of the words that placeholders stand for, and 0 for plain words.
+    Values are the hashes of the words that placeholders stand for, and 0 for plain words. They
+    are even, but odd at either end where the value goes on outside the run.
     """
     data, bounds = utf8(texts)
     start, end = word_spans(data, bounds)
@@ -58,9 +63,12 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     hashes = shingles(codes, WINDOW)
     filled = np.lib.stride_tricks.sliding_window_view(slot, WINDOW)
     good = np.flatnonzero((of[WINDOW - 1:] == of[:len(hashes)]) & (filled.sum(1) <= WINDOW - PLAIN))
-    values = np.lib.stride_tricks.sliding_window_view(np.where(slot, words, 0), WINDOW)
+    values = np.lib.stride_tricks.sliding_window_view(np.where(slot, words & ~np.uint64(1), 0), WINDOW)[good]
+    goes_on = np.concatenate([[False], slot[1:] & (codes[1:] == codes[:-1]) & (of[1:] == of[:-1]), [False]])
+    values[:, 0] |= goes_on[good]
+    values[:, -1] |= goes_on[good + WINDOW]
     first = np.searchsorted(start, bounds)
-    return of[good], good - first[of[good]], hashes[good], values[good]
+    return of[good], good - first[of[good]], hashes[good], values
 
 
 def _rows(id_column: str, bitmap: bytes | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -80,10 +88,72 @@ def _rows(id_column: str, bitmap: bytes | None) -> Callable[[Iterator[pa.RecordB
 _SCHEMA = "id long, place long, template long, slots array<long>"
 
 
+def sequence(place: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The longest sequence of pairs in which both numbers rise, gaps in ``at`` counted against it; as indices."""
+    order = np.lexsort((place, at))
+    rows = np.split(order, np.flatnonzero(np.diff(at[order])) + 1)
+    best, last = np.full(place.max() + 2, -np.inf), np.full(place.max() + 2, -1)
+    score, before = np.ones(len(place)), np.full(len(place), -1)
+    for row in rows:
+        here = place[row]
+        top = np.maximum.accumulate(best)
+        owner = last[np.maximum.accumulate(np.where(best == top, np.arange(len(best)), 0))]
+        gain = top[here] - GAP * (at[row[0]] - 1)
+        on = gain > 0
+        score[row[on]] += gain[on]
+        before[row[on]] = owner[here[on]]
+        reach = score[row] + GAP * at[row[0]]
+        better = reach > best[here + 1]
+        best[here[better] + 1], last[here[better] + 1] = reach[better], row[better]
+    chain = [int(score.argmax())]
+    while before[chain[-1]] >= 0:
+        chain.append(int(before[chain[-1]]))
+    return np.array(chain[::-1])
+
+
+def same_each_time(old: np.ndarray, new: np.ndarray) -> bool:
+    """Whether each value was always exchanged for the same one; both have a row for each template.
+
+    A value of several words may stand for one of a single word. A template that ends with
+    it then shows its first word, and one that begins with it shows its last word.
+    """
+    firsts, lasts = {}, {}
+    for row, column in zip(*np.nonzero(old)):
+        value, now = old[row, column] & ~1, new[row, column]
+        if column > 0 or now % 2 == 0:
+            firsts.setdefault(value, set()).add(now & ~1)
+        if column < WINDOW - 1 or now % 2 == 0:
+            lasts.setdefault(value, set()).add(now & ~1)
+    return all(len(firsts.get(value, ())) <= 1 or len(lasts.get(value, ())) <= 1 for value in firsts.keys() | lasts.keys())
+
+
+def _compare(coverage: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches):
+        for batch in batches:
+            out = []
+            for i in range(batch.num_rows):
+                hits, windows = batch["hits"][i].values, batch["windows"][i].as_py()
+                place, at = (hits.field(name).to_numpy() for name in ("place", "at"))
+                old, new = (hits.field(name).flatten().to_numpy().reshape(-1, WINDOW) for name in ("old", "new"))
+                step = at - place
+                steps, n = np.unique(step, return_counts=True)
+                ways = [np.flatnonzero(step == s) for s in steps[n >= coverage * windows]]
+                if len(steps) > 1:
+                    ways.append(sequence(place, at))
+                for way in ways:
+                    share = len(np.unique(place[way])) / windows
+                    if share >= coverage and same_each_time(old[way], new[way]):
+                        out.append((batch["doc_id"][i].as_py(), batch["item_id"][i].as_py(), share, bool((old[way] == new[way])[old[way] != 0].all())))
+            columns = list(zip(*out)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()))],
+                                             ["doc_id", "item_id", "coverage", "exact"])
+    return run
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
     """One row for each document and benchmark item found in it: ``doc_id``, ``item_id``, ``coverage``, ``exact``.
 
-    ``coverage`` is the share of the item's templates found in step, at the best place;
+    ``coverage`` is the share of the item's templates found in order, at the best place;
     ``exact`` says that no value was exchanged there. Null and empty texts, items under
     five words and rows without an id match nothing. Rows that repeat an id count as
     one document or item. Empty tables give an empty result.
@@ -91,24 +161,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
     items = stored(map_texts(items, _rows("item_id", None), _SCHEMA).dropDuplicates(["id", "place", "template"]), "item-templates")
-    size = items.groupBy("id").agg(F.countDistinct("place").alias("windows"))
+    size = items.groupBy("id").agg(F.countDistinct("place").alias("windows"), (F.max("place") + WINDOW).alias("length"))
     bitmap = np.zeros(1 << FILTER_BITS, bool)  # at most 2 ** FILTER_BITS numbers come to the driver, whatever the benchmark's size
     bits = items.select(F.shiftrightunsigned("template", 64 - FILTER_BITS).alias("bit")).distinct().toArrow()["bit"]
     bitmap[bits.to_numpy()] = True
     found = map_texts(docs, _rows("doc_id", np.packbits(bitmap).tobytes()), _SCHEMA)
+    # Stretches are four items long and begin every two, so that one of them holds the whole of what is up to two items long.
+    stretch = F.floor(F.col("at") / (2 * F.col("length"))).cast("long")
     pairs = (found.withColumnsRenamed({"id": "doc_id", "place": "at", "slots": "new"})
              .join(items.withColumnsRenamed({"id": "item_id", "slots": "old"}), "template")
-             .groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("step"))
-             .agg(F.countDistinct("place").alias("n"),
-                  F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("old", "new")))).alias("values")))
-    values = F.filter("values", lambda v: v["old"] != 0)
-    same_each_time = F.size(F.array_distinct(F.transform(values, lambda v: v["old"]))) == F.size(values)
-    share = F.col("n") / F.col("windows")
-    return (pairs.where(same_each_time).join(size.withColumnRenamed("id", "item_id"), "item_id")
-            .where(share >= coverage)
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(share).alias("coverage"),
-                 F.max_by(F.forall(values, lambda v: v["old"] == v["new"]), share).alias("exact")))
+             .join(size.withColumnRenamed("id", "item_id"), "item_id")
+             .withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+             .groupBy("doc_id", "item_id", "stretch", "windows")
+             .agg(F.collect_set(F.struct("place", "at", "old", "new")).alias("hits"))
+             .where(F.size(F.array_distinct("hits.place")) >= coverage * F.col("windows")))
+    return (map_texts(pairs.select("doc_id", "item_id", "windows", "hits"), _compare(coverage), "doc_id long, item_id long, coverage double, exact boolean")
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "exact")).alias("best"))
+            .select("doc_id", "item_id", "best.coverage", "best.exact"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:

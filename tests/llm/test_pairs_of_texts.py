@@ -93,6 +93,21 @@ def test_questions_with_exchanged_values_are_found(spark, text, found, exact):
     assert drop_leaks(docs, bench).count() == 2 - found
 
 
+PLAIN = " ".join(f"{a}{b}" for a in "bcdfgh" for b in ("all", "ell", "ill", "oll", "ull"))
+
+
+@pytest.mark.parametrize("item,text,exact", [
+    (PLAIN, PLAIN.replace("dall", "added dall"), True),
+    (PLAIN, PLAIN.replace("dull ", ""), True),
+    (PLAIN, PLAIN.replace("dall", "one two three four five six dall"), True),
+    ("Then , " + QUESTION, "Then , " + QUESTION.replace("Anna", "Mary Ann").replace("Boris", "Carl"), False),
+    ("Then , " + QUESTION, "Then , " + QUESTION.replace("12", "1 200"), False)])
+def test_items_with_added_and_dropped_words_are_found(spark, item, text, exact):
+    docs = spark.createDataFrame([(1, "before " * 70 + text + " after" * 70, 2, "extra")], DOCS)
+    rows = benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.exact) for r in rows] == [(1, 7, exact)] and 0.5 <= rows[0].coverage < 1
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(1, 300)), rng.choice(["b", "a", "é", None, "big", "big", "big"])) for i in range(600)]
