@@ -6,7 +6,8 @@ such words, templates, are hash-joined between benchmark and documents. Added an
 words shift what follows, so the templates found in one stretch of a document are put in
 order first. What stood in the placeholders is then compared: an item is found where at
 least half of its templates follow each other and each of its values was always exchanged
-for the same one.
+for the same one. Items without any template, such as short questions, series of numbers
+and lists of names, are found by all their words as they stand.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import map_texts, stored
-from eventide.llm.words import hash_spans, shingles, slices, utf8, word_hashes, word_spans
+from eventide.llm.words import hash_spans, mix, shingles, slices, utf8, word_hashes, word_spans
 
 WINDOW = 5
 #: A template of fewer plain words says too little.
@@ -71,21 +72,65 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return of[good], good - first[of[good]], hashes[good], values
 
 
-def _rows(id_column: str, bitmap: bytes | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def exact_runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words, put together from runs of 1, 2, 4 and more words."""
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    runs, width, out, done = words, 1, np.zeros(len(words), np.uint64), 0
+    while True:
+        if size & width:
+            n = len(words) - done - width + 1
+            out = mix(out[:n]) + runs[done:done + n]
+            done += width
+        if done == size:
+            return mix(out)
+        runs, width = mix(runs[:-width]) + runs[width:], 2 * width
+
+
+def exact_texts(texts: pa.Array, sizes: list[int] | None, templated: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, place, hash and size of runs of words: the first of each kind in the given ``sizes``.
+
+    Without ``sizes``, all words of each text that is not in ``templated``.
+    """
+    words, bounds = word_hashes(texts)
+    lengths = np.diff(bounds)
+    alone = np.setdiff1d(np.flatnonzero(lengths), templated)
+    found = [np.zeros((4, 0), np.uint64)]
+    for size in np.unique(lengths[alone]).tolist() if sizes is None else sizes:
+        hashes = exact_runs(words, size)
+        at = bounds[alone[lengths[alone] == size]] if sizes is None else np.arange(len(hashes))
+        of = np.searchsorted(bounds, at, "right") - 1
+        at, of = at[at + size <= bounds[of + 1]], of[at + size <= bounds[of + 1]]
+        found.append(np.stack([of, at - bounds[of], hashes[at].view(np.int64), np.full(len(at), size)]).astype(np.int64).view(np.uint64))
+    of, place, hashes, size = np.concatenate(found, 1)
+    return of.view(np.int64), place.view(np.int64), hashes, size.view(np.int64)
+
+
+def _rows(id_column: str, bitmap: bytes | None, sizes: list[int] | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         wanted = None if bitmap is None else np.unpackbits(np.frombuffer(bitmap, np.uint8)).astype(bool)
         for batch in slices(batches, "text"):
             of, place, hashes, values = templates(batch["text"])
-            if wanted is not None:
-                hit = wanted[hashes >> np.uint64(64 - FILTER_BITS)]
-                of, place, hashes, values = of[hit], place[hit], hashes[hit], values[hit]
-            yield pa.RecordBatch.from_arrays(
-                [batch[id_column].take(pa.array(of)), pa.array(place, pa.int64()), pa.array(hashes.view(np.int64)),
-                 pa.array(list(values.view(np.int64)), pa.list_(pa.int64()))], ["id", "place", "template", "slots"])
+            parts = [(of, place, hashes, np.zeros(len(of), np.int64), values)]
+            if sizes != []:
+                exact = exact_texts(batch["text"], sizes, of)
+                parts.append((*exact, np.zeros((len(exact[0]), WINDOW), np.uint64)))
+            for part in parts:
+                if wanted is not None:
+                    hit = wanted[part[2] >> np.uint64(64 - FILTER_BITS)]
+                    part = [x[hit] for x in part]
+                of, place, hashes, size, values = part
+                if size.any():  # one place in a text is enough
+                    once = np.unique(np.stack([of, hashes.view(np.int64), size]), axis=1, return_index=True)[1]
+                    of, place, hashes, size, values = (x[once] for x in part)
+                yield pa.RecordBatch.from_arrays(
+                    [batch[id_column].take(pa.array(of)), pa.array(place, pa.int64()), pa.array(hashes.view(np.int64)), pa.array(size, pa.int64()),
+                     pa.array(list(values.view(np.int64)), pa.list_(pa.int64()))], ["id", "place", "template", "size", "slots"])
     return run
 
 
-_SCHEMA = "id long, place long, template long, slots array<long>"
+#: ``size`` is the number of words that stand as they are, and 0 for templates.
+_SCHEMA = "id long, place long, template long, size long, slots array<long>"
 
 
 def sequence(place: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -143,7 +188,7 @@ def _compare(coverage: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 for way in ways:
                     share = len(np.unique(place[way])) / windows
                     if share >= coverage and same_each_time(old[way], new[way]):
-                        out.append((batch["doc_id"][i].as_py(), batch["item_id"][i].as_py(), share, bool((old[way] == new[way])[old[way] != 0].all())))
+                        out.append((batch["doc_id"][i].as_py(), batch["item_id"][i].as_py(), share, bool((old[way] | 1 == new[way] | 1).all())))
             columns = list(zip(*out)) or [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.bool_()))],
                                              ["doc_id", "item_id", "coverage", "exact"])
@@ -154,23 +199,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5
     """One row for each document and benchmark item found in it: ``doc_id``, ``item_id``, ``coverage``, ``exact``.
 
     ``coverage`` is the share of the item's templates found in order, at the best place;
-    ``exact`` says that no value was exchanged there. Null and empty texts, items under
-    five words and rows without an id match nothing. Rows that repeat an id count as
-    one document or item. Empty tables give an empty result.
+    ``exact`` says that no value was exchanged there. Items without a template need all
+    their words in a row. Null and empty texts and rows without an id match nothing. Rows
+    that repeat an id count as one document or item. Empty tables give an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
     items = stored(map_texts(items, _rows("item_id", None), _SCHEMA).dropDuplicates(["id", "place", "template"]), "item-templates")
-    size = items.groupBy("id").agg(F.countDistinct("place").alias("windows"), (F.max("place") + WINDOW).alias("length"))
+    sizes = [row["size"] for row in items.where("size > 0").select("size").distinct().collect()]
+    windows = items.groupBy("id").agg(F.countDistinct("place").alias("windows"), (F.max("place") + WINDOW).alias("length"))
     bitmap = np.zeros(1 << FILTER_BITS, bool)  # at most 2 ** FILTER_BITS numbers come to the driver, whatever the benchmark's size
     bits = items.select(F.shiftrightunsigned("template", 64 - FILTER_BITS).alias("bit")).distinct().toArrow()["bit"]
     bitmap[bits.to_numpy()] = True
-    found = map_texts(docs, _rows("doc_id", np.packbits(bitmap).tobytes()), _SCHEMA)
+    found = map_texts(docs, _rows("doc_id", np.packbits(bitmap).tobytes(), sizes), _SCHEMA)
     # Stretches are four items long and begin every two, so that one of them holds the whole of what is up to two items long.
     stretch = F.floor(F.col("at") / (2 * F.col("length"))).cast("long")
     pairs = (found.withColumnsRenamed({"id": "doc_id", "place": "at", "slots": "new"})
-             .join(items.withColumnsRenamed({"id": "item_id", "slots": "old"}), "template")
-             .join(size.withColumnRenamed("id", "item_id"), "item_id")
+             .join(items.withColumnsRenamed({"id": "item_id", "slots": "old"}), ["template", "size"])
+             .join(windows.withColumnRenamed("id", "item_id"), "item_id")
              .withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
              .groupBy("doc_id", "item_id", "stretch", "windows")
              .agg(F.collect_set(F.struct("place", "at", "old", "new")).alias("hits"))

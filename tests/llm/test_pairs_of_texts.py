@@ -108,6 +108,14 @@ def test_items_with_added_and_dropped_words_are_found(spark, item, text, exact):
     assert [(r.doc_id, r.item_id, r.exact) for r in rows] == [(1, 7, exact)] and 0.5 <= rows[0].coverage < 1
 
 
+def test_items_without_templates_are_found_by_their_words(spark):
+    items = ["2 3 5 7 11 13 17", "Who rules ?", "so Anna Boris Clara Dora", "Why", "2 3 5 7 11 13 19"]
+    texts = ["Why not ? Series 2 3 5 7 11 13 17 19", "they ask who rules ? and who rules ?", "so Anna Boris Clara Dora", "2 3 5 7 11 13", "who", "rules ?"]
+    docs = spark.createDataFrame([(i, t, 2, "extra") for i, t in enumerate(texts)], DOCS).coalesce(1)
+    rows = benchmark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.exact) for r in rows) == [(0, 0, 1, True), (0, 3, 1, True), (1, 1, 1, True), (2, 2, 1, True)]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(1, 300)), rng.choice(["b", "a", "é", None, "big", "big", "big"])) for i in range(600)]
