@@ -22,8 +22,10 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Other words that hold a digit; they may be identifiers in a form not listed.
-OTHER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_GROUP = r"[^\s0-9]*+[0-9]\S*+"
+#: Other words that hold a digit; they may be identifiers in a form not listed. Those with single spaces
+#: between them are one, up to a punctuation mark.
+OTHER = rf"(?<!\S){_GROUP}(?:(?<![,;:.!?])\x20{_GROUP})*+"
 #: A character without which a form cannot match.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 ROUNDS = 3
@@ -86,17 +88,24 @@ def personal_data(docs: DataFrame) -> DataFrame:
         "array<struct<kind:string,turn:int,value:string,gap:int,pattern:string>>")) for f in forms)))
     before = Window.partitionBy("row", "kind").orderBy("turn")
     size = F.char_length("value")
+    other = F.col("kind") == "other"
+    # Whole words only: what a fixed form matches may begin inside a word.
+    before_known = F.regexp_extract(F.left("value", F.col("known_from") - F.col("start")), r"(?s)^(.*\S)\x20", 1)
     found = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), hits.alias("hits"))
-                   .select("row", "doc_id", F.explode_outer("hits").alias("hit")).select("row", "doc_id", "hit.*")
+                   .select("row", "doc_id", F.explode_outer("hits").alias("hit")).select("row", "doc_id", "hit.*").repartition("row")
                    .withColumn("end", F.sum(F.col("gap") + size).over(before))
                    .withColumn("start", F.col("end") - size)
-                   .where(F.col("kind").isNull() | (F.col("kind") == "other") | _passes(F.col("kind"), F.col("value")) | (F.col("turn") == 0)),
+                   .withColumn("sure", F.coalesce(_passes(F.col("kind"), F.col("value")), F.lit(False)))
+                   .where(F.col("kind").isNull() | (F.col("kind") == "other") | F.col("sure") | (F.col("turn") == 0))
+                   .withColumn("known_from", F.min(F.when(F.col("sure"), F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start"))))
+                   .withColumn("value", F.when(other & (F.col("known_from") < F.col("end")), before_known).otherwise(F.col("value")))
+                   .withColumn("end", F.col("start") + size),
                    "personal-data")
-    sure = _passes(F.col("kind"), F.col("value"))
-    patterns = trusted_patterns(found.where((F.col("kind") == "other") | sure))
+    sure = F.col("sure")
+    patterns = trusted_patterns(found.where((other & (F.col("value") != "")) | sure))
     place = lambda kind: F.array_position(F.array(*map(F.lit, FORMS)), kind).cast("int")
     span = lambda kind: F.struct(place(kind).alias("place"), kind.alias("kind"), "start", "end")
-    rows = (found.join(patterns.withColumnRenamed("pattern", "p"), (F.col("pattern") == F.col("p")) & (F.col("kind") == "other"), "left")
+    rows = (found.join(patterns.withColumnRenamed("pattern", "p"), (F.col("pattern") == F.col("p")) & other & (F.col("value") != ""), "left")
             .groupBy("row").agg(
                 F.first("doc_id").alias("doc_id"),
                 F.array_sort(F.collect_list(F.when(sure, span(F.col("kind"))))).alias("base"),

@@ -146,6 +146,14 @@ def test_personal_data(spark):
     assert got[3000] == ("", "phone:10:21")
 
 
+def test_identifiers_of_several_groups_are_whole(spark):
+    rows = [(i, f"call tel: +1 (456) 555-21{i}") for i in range(10, 30)]  # all numbers are made up
+    rows += [(100, "tel: 0456 555 219 now"), (101, "tel: DE89 3704 0044 0532 0130 00, 12 times"), (102, "tel: 0456 555 10.0.0.1 7"), (103, "tel: 0456  555")]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100")
+    assert {r[0]: r[1] for r in found.select("doc_id", personal_data.span_text(F.col("spans"))).collect()} == {
+        100: "phone:5:17", 101: "phone:5:33", 102: "ip:14:22,phone:5:13", 103: "phone:5:9"}
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<html><head><title>T</title><script>no()</script></head><body><p>One &amp; two</p><p>é</p></body></html>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Encoding: gzip\r\nX-Kept: yes\r\n\r\n" + zlib.compress(page, wbits=31)
