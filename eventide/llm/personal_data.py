@@ -89,7 +89,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     before = Window.partitionBy("row", "kind").orderBy("turn")
     size = F.char_length("value")
     other = F.col("kind") == "other"
-    # Whole words only: what a fixed form matches may begin inside a word.
+    # Parts of known values are no evidence of their own. Whole words only: what a fixed form matches may begin inside a word.
     before_known = F.regexp_extract(F.left("value", F.col("known_from") - F.col("start")), r"(?s)^(.*\S)\x20", 1)
     found = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), hits.alias("hits"))
                    .select("row", "doc_id", F.explode_outer("hits").alias("hit")).select("row", "doc_id", "hit.*").repartition("row")
@@ -98,7 +98,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
                    .withColumn("sure", F.coalesce(_passes(F.col("kind"), F.col("value")), F.lit(False)))
                    .where(F.col("kind").isNull() | (F.col("kind") == "other") | F.col("sure") | (F.col("turn") == 0))
                    .withColumn("known_from", F.min(F.when(F.col("sure"), F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start"))))
-                   .withColumn("value", F.when(other & (F.col("known_from") < F.col("end")), before_known).otherwise(F.col("value")))
+                   .withColumn("known_until", F.max(F.when(F.col("sure"), F.col("end"))).over(Window.partitionBy("row").orderBy("start")))
+                   .withColumn("value", F.when(other & (F.col("known_until") > F.col("start")), "")
+                               .when(other & (F.col("known_from") < F.col("end")), before_known).otherwise(F.col("value")))
                    .withColumn("end", F.col("start") + size),
                    "personal-data")
     sure = F.col("sure")
@@ -110,8 +112,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
                 F.first("doc_id").alias("doc_id"),
                 F.array_sort(F.collect_list(F.when(sure, span(F.col("kind"))))).alias("base"),
                 F.collect_list(F.when(F.col("as_kind").isNotNull(), span(F.col("as_kind")))).alias("more")))
-    new = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return rows.select("doc_id", "base", F.array_sort(F.concat("base", new)).alias("spans"))
+    return rows.select("doc_id", "base", F.array_sort(F.concat("base", "more")).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:

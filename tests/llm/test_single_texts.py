@@ -154,6 +154,15 @@ def test_identifiers_of_several_groups_are_whole(spark):
         100: "phone:5:17", 101: "phone:5:33", 102: "ip:14:22,phone:5:13", 103: "phone:5:9"}
 
 
+def test_parts_of_known_values_do_not_count_against_their_pattern(spark):
+    cards = [c for c in (f"{4000 + k} 5787 6362 {k % 10}486" for k in range(200)) if possible("card", c)][:10]  # all numbers are made up
+    rows = [(i, f"card: {c}.") for i, c in enumerate(cards)] + [(i, f"call ( +1 ( {i}56 ) 555 2110 )") for i in range(10, 20)]
+    rows += [(100 + i, f"card: X{i}-34") for i in range(10)] + [(200 + i, f"call ( Y{i}-34 )") for i in range(10)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100")
+    assert {r[0]: r[1] for r in found.select("doc_id", personal_data.span_text(F.col("spans"))).collect()} == {
+        100 + i: "card:6:11" for i in range(10)} | {200 + i: "phone:7:12" for i in range(10)}
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<html><head><title>T</title><script>no()</script></head><body><p>One &amp; two</p><p>é</p></body></html>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Encoding: gzip\r\nX-Kept: yes\r\n\r\n" + zlib.compress(page, wbits=31)
