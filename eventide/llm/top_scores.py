@@ -20,6 +20,8 @@ from eventide.llm.common import stored
 QUERY_TILE, TILE = 1 << 15, 1 << 18
 #: Groups that candidate tiles are dealt to for each query tile.
 SPREAD = 32
+#: Below every score; marks a candidate that takes no part.
+NONE = np.iinfo(np.int64).min
 _TILE_SCHEMA = "dim int, ids binary, vectors binary"
 
 
@@ -59,6 +61,19 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return row[first], column[first]
 
 
+def count_once(scores: np.ndarray, ids: np.ndarray) -> None:
+    """Leaves one of the equal scores that a row has for the same id; the others become ``NONE``."""
+    _, group, n = np.unique(ids, return_inverse=True, return_counts=True)
+    repeated = np.flatnonzero(n[group] > 1)
+    if len(repeated):
+        mine = scores[:, repeated]
+        groups = np.broadcast_to(group[repeated], mine.shape)
+        order = np.lexsort((mine, groups), axis=-1)
+        mine, groups = np.take_along_axis(mine, order, 1), np.take_along_axis(groups, order, 1)
+        row, k = np.nonzero((mine[:, 1:] == mine[:, :-1]) & (groups[:, 1:] == groups[:, :-1]))
+        scores[row, repeated[order[row, k + 1]]] = NONE
+
+
 def _match(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in batches:
@@ -67,10 +82,10 @@ def _match(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
                 q, c = np.frombuffer(x["query_ids"], np.int64), np.frombuffer(x["ids"], np.int64)
                 scores = products(np.frombuffer(x["query_vectors"]).reshape(-1, x["dim"]),
                                   np.frombuffer(x["vectors"]).reshape(-1, x["dim"]))
-                own = q[:, None] == c
-                scores[own] = np.iinfo(np.int64).min
+                scores[q[:, None] == c] = NONE
+                count_once(scores, c)
                 row, column = best(scores, c, k)
-                keep = ~own[row, column]
+                keep = scores[row, column] != NONE
                 row, column = row[keep], column[keep]
                 yield pa.RecordBatch.from_arrays([pa.array(q[row]), pa.array(c[column]), pa.array(scores[row, column]),
                                                   pa.array([x["spread"]] * len(row), pa.int32())],

@@ -189,3 +189,10 @@ def test_top_scores_match_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         want += [(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(best)]
     assert [tuple(r) for r in got] == want
+
+
+def test_repeated_vectors_leave_room_for_others(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [9.0, 0.0])] * 8 + [(k, [10.0 - k, 0.0]) for k in range(2, 9)] + [(2, [8.0, 5.0])] * 8
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = top_scores(vectors, F.col("vec_id") == 0, scale=1.0).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 5)]
