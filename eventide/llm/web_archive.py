@@ -49,6 +49,18 @@ def write_record(fields: dict[str, str], block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def unpacked(data: bytes) -> bytes:
+    """All members of a gzip or zlib body. What follows them and is no member has no text."""
+    parts = []
+    while data and (not parts or b"\x1f\x8b".startswith(data[:2])):
+        member = zlib.decompressobj(47)
+        parts.append(member.decompress(data))
+        if not member.eof:
+            raise ValueError("the compressed body is cut short")
+        data = member.unused_data
+    return b"".join(parts)
+
+
 def body(headers: dict[str, str], payload: bytes) -> bytes:
     """The payload without its transfer and content encodings."""
     if "chunked" in headers.get("transfer-encoding", "").lower():
@@ -58,7 +70,7 @@ def body(headers: dict[str, str], payload: bytes) -> bytes:
             at = line + 4 + size
         payload = b"".join(parts)
     if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        payload = zlib.decompressobj(47).decompress(payload)
+        payload = unpacked(payload)
     return payload
 
 

@@ -196,3 +196,12 @@ def test_repeated_vectors_leave_room_for_others(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
     got = top_scores(vectors, F.col("vec_id") == 0, scale=1.0).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in got] == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 5)]
+
+
+def test_gzip_bodies_are_unpacked_whole():
+    one, two = (zlib.compress(x, wbits=31) for x in (b"first ", b"second"))
+    gzip = {"content-encoding": "gzip"}
+    assert web_archive.body(gzip, one + two) == b"first second" and web_archive.body(gzip, one + b"\0\0") == b"first "
+    for short in (one[:-9], one + two[:-9], one + two[:1]):  # cut short for the test
+        with pytest.raises(ValueError):
+            web_archive.body(gzip, short)
