@@ -26,6 +26,22 @@ TEXT_WEIGHT = 0.2
 STRENGTH = 10.0
 #: Mean of a language's own natural logarithm over all runs, were they all equally likely.
 UNKNOWN = -BITS * np.log(2)
+#: Two-letter codes of the languages that also have three-letter ones.
+SHORT = dict(pair.split(":") for pair in """aar:aa abk:ab afr:af aka:ak alb:sq amh:am ara:ar arg:an arm:hy asm:as ava:av ave:ae aym:ay aze:az bak:ba bam:bm
+baq:eu bel:be ben:bn bih:bh bis:bi bod:bo bos:bs bre:br bul:bg bur:my cat:ca ces:cs cha:ch che:ce chi:zh chu:cu
+chv:cv cor:kw cos:co cre:cr cym:cy cze:cs dan:da deu:de div:dv dut:nl dzo:dz ell:el eng:en epo:eo est:et eus:eu
+ewe:ee fao:fo fas:fa fij:fj fin:fi fra:fr fre:fr fry:fy ful:ff geo:ka ger:de gla:gd gle:ga glg:gl glv:gv gre:el
+grn:gn guj:gu hat:ht hau:ha heb:he her:hz hin:hi hmo:ho hrv:hr hun:hu hye:hy ibo:ig ice:is ido:io iii:ii iku:iu
+ile:ie ina:ia ind:id ipk:ik isl:is ita:it jav:jv jpn:ja kal:kl kan:kn kas:ks kat:ka kau:kr kaz:kk khm:km kik:ki
+kin:rw kir:ky kom:kv kon:kg kor:ko kua:kj kur:ku lao:lo lat:la lav:lv lim:li lin:ln lit:lt ltz:lb lub:lu lug:lg
+mac:mk mah:mh mal:ml mao:mi mar:mr may:ms mkd:mk mlg:mg mlt:mt mol:mo mon:mn mri:mi msa:ms mya:my nau:na nav:nv
+nbl:nr nde:nd ndo:ng nep:ne nld:nl nno:nn nob:nb nor:no nya:ny oci:oc oji:oj ori:or orm:om oss:os pan:pa per:fa
+pli:pi pol:pl por:pt pus:ps que:qu roh:rm ron:ro rum:ro run:rn rus:ru sag:sg san:sa sin:si slk:sk slo:sk slv:sl
+sme:se smo:sm sna:sn snd:sd som:so sot:st spa:es sqi:sq srd:sc srp:sr ssw:ss sun:su swa:sw swe:sv tah:ty tam:ta
+tat:tt tel:te tgk:tg tgl:tl tha:th tib:bo tir:ti ton:to tsn:tn tso:ts tuk:tk tur:tr twi:tw uig:ug ukr:uk urd:ur
+uzb:uz ven:ve vie:vi vol:vo wel:cy wln:wa wol:wo xho:xh yid:yi yor:yo zha:za zho:zh zul:zu""".split())
+#: Codes that name no language: uncoded, several, undetermined and none.
+NO_LANGUAGE = ("mis", "mul", "und", "zxx")
 
 _LETTER = np.full(256, 32, np.uint32)
 _LETTER[97:123] = _LETTER[65:91] = np.arange(97, 123)
@@ -41,8 +57,10 @@ def runs_of_three(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def declared_code(declared: Column) -> Column:
-    """The two-letter code that a declaration such as ``en-GB`` begins with, or null."""
-    return F.nullif(F.regexp_extract(F.lower(declared), r"^\s*([a-z]{2})(?![a-z])", 1), F.lit(""))
+    """The language code that a declaration such as ``en-GB`` or ``ceb`` begins with, or null; of two letters where there is one."""
+    code = F.regexp_extract(F.lower(declared), r"^\s*([a-z]{2,3})(?![a-z])", 1)
+    short = F.create_map(*(F.lit(x) for pair in SHORT.items() for x in pair))
+    return F.when(~code.isin("", *NO_LANGUAGE), F.coalesce(F.try_element_at(short, code), code))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +79,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_model(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """For each two-letter ``code``, the log probability of each run of three bytes in its texts.
+    """For each language ``code``, the log probability of each run of three bytes in its texts.
 
-    At most 676 codes by 65,536 runs come to the driver, whatever the size of the corpus.
+    At most 65,536 runs for each declared language come to the driver, whatever the size of the corpus.
     """
     labelled = labelled.select("code", "text").where("code is not null and text is not null")
     counts = (map_texts(labelled, _count, "code string, run int, n long").groupBy("code", "run").agg(F.sum("n").alias("n")).toArrow())

@@ -205,3 +205,9 @@ def test_gzip_bodies_are_unpacked_whole():
     for short in (one[:-9], one + two[:-9], one + two[:1]):  # cut short for the test
         with pytest.raises(ValueError):
             web_archive.body(gzip, short)
+
+
+def test_declared_codes_of_three_letters(spark):
+    said = {"en-GB": "en", "eng": "en", "GER-de": "de", "deu": "de", "ceb": "ceb", "und": None, "english": None, "": None, None: None}
+    rows = spark.createDataFrame(list(said.items()), "declared string, code string")
+    assert all(r[0] == r[1] for r in rows.select("code", language.declared_code(F.col("declared"))).collect())
