@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import language, leaks, mixing, near_copies, pair_model, personal_data, token_blocks, token_counts, top_scores
+from eventide.llm import (language, leaks, mixing, near_copies, pair_model, personal_data, repeats, token_blocks,
+                          token_counts, top_scores)
 from eventide.llm.encoder import tokenizer_json
 from eventide.session import scratch_path
 from eventide.tables import read_table
@@ -93,3 +94,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, with or without exchanged numbers, names and units."""
     return leaks.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_stretch_report(docs: DataFrame) -> DataFrame:
+    """Number of runs in each document, the run with most periods, and checksums of all runs and of the text without repeats."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return repeats.repeated_stretches(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

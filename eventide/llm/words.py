@@ -55,10 +55,10 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte of each word and the byte after it, in order."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = _IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after it, in order; ``in_word`` tells for each byte whether words hold it."""
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _IN_WORD[data]
+    inside[:-1] = in_word[data]
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
     last = inside[:-1] & ~inside[1:]
@@ -68,6 +68,21 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
+def numbered_words(texts: pa.Array, in_word: np.ndarray = _IN_WORD,
+                   folded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words as numbers that are equal only for equal words, bounds as in :func:`word_hashes`, and the word of each number.
+
+    ``folded`` gives the byte that stands for each byte; without it, capitals count as themselves.
+    """
+    data, bounds = utf8(texts)
+    start, end = word_spans(data, bounds, in_word)
+    held = data[in_word[data]]
+    ends = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64)
+    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [
+        None, pa.py_buffer(ends), pa.py_buffer(held if folded is None else folded[held])]).dictionary_encode()
+    return words.indices.to_numpy().astype(np.int64), np.searchsorted(start, bounds), words.dictionary
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and bounds: text ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``."""
     data, bounds = utf8(texts)
