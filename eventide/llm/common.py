@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,48 @@ def task_count(df: DataFrame, task_bytes: int = 64 << 20) -> int:
                size // task_bytes if size < 1 << 60 else 1)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Whole groups of sorted rows, many small groups at a time."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        key = np.stack([batch[k].to_numpy(zero_copy_only=False) for k in keys], 1)
+        cuts = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
+        if last is not None and (key[0] != last).any():
+            yield pa.Table.from_batches(held)
+            held = []
+        if len(cuts):
+            yield pa.Table.from_batches([*held, batch.slice(0, cuts[-1])])
+            held = []
+            batch = batch.slice(cuts[-1])
+        held.append(batch)
+        last = key[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def group_bounds(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """Where each group of sorted rows begins, and the number of rows."""
+    key = np.stack([table[k].to_numpy() for k in keys], 1)
+    return np.concatenate([[0], np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1, [len(key)]])
+
+
+def forest(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Edges that connect what ``linked(i, others)`` connects: each member to the first of its component."""
+    edges, left = [], np.arange(len(ids))
+    while len(left) > 1:
+        root, left = left[0], left[1:]
+        queue = [root]
+        while queue and len(left):
+            hit = linked(queue.pop(), left)
+            queue.extend(left[hit])
+            edges.extend((int(ids[x]), int(ids[root])) for x in left[hit])
+            left = left[~hit]
+    return edges
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of a graph: each linked ``id`` with the smallest id it reaches.
 

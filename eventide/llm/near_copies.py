@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import components, map_texts, stored
+from eventide.llm.common import components, forest, group_bounds, map_texts, stored, whole_groups
 from eventide.llm.words import mix, shingles, slices, word_hashes
 
 REGISTERS, BANDS = 64, 16
@@ -63,20 +63,6 @@ def plausible(a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, si
     return near & (np.minimum(n_a, n_b) >= similarity * np.maximum(n_a, n_b) - 1e-6)
 
 
-def forest(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Edges that connect what ``linked(i, others)`` connects: each member to the first of its component."""
-    edges, left = [], np.arange(len(ids))
-    while len(left) > 1:
-        root, left = left[0], left[1:]
-        queue = [root]
-        while queue and len(left):
-            hit = linked(queue.pop(), left)
-            queue.extend(left[hit])
-            edges.extend((int(ids[x]), int(ids[root])) for x in left[hit])
-            left = left[~hit]
-    return edges
-
-
 def _sketch(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
         for batch in slices(batches, "text"):
@@ -96,33 +82,6 @@ def _sketch(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return run
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Whole groups of sorted rows, many small groups at a time."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        key = np.stack([batch[k].to_numpy(zero_copy_only=False) for k in keys], 1)
-        cuts = np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1
-        if last is not None and (key[0] != last).any():
-            yield pa.Table.from_batches(held)
-            held = []
-        if len(cuts):
-            yield pa.Table.from_batches([*held, batch.slice(0, cuts[-1])])
-            held = []
-            batch = batch.slice(cuts[-1])
-        held.append(batch)
-        last = key[-1]
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _runs(table: pa.Table, keys: list[str]) -> np.ndarray:
-    key = np.stack([table[k].to_numpy() for k in keys], 1)
-    return np.concatenate([[0], np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1, [len(key)]])
-
-
 def _edges(pairs: list) -> pa.RecordBatch:
     pairs = np.array(pairs, np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
@@ -132,8 +91,8 @@ def _match_buckets(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], It
     keys = ["bucket", "tile"]
 
     def run(batches):
-        for table in _groups(batches, keys):
-            at = _runs(table, keys)
+        for table in whole_groups(batches, keys):
+            at = group_bounds(table, keys)
             ids, n = table["doc_id"].to_numpy(), table["n"].to_numpy()
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
             size = np.diff(at)
@@ -167,8 +126,8 @@ def _match_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     keys = ["cluster", "tile"]
 
     def run(batches):
-        for table in _groups(batches, keys):
-            at = _runs(table, keys)
+        for table in whole_groups(batches, keys):
+            at = group_bounds(table, keys)
             for lo, hi in zip(at[:-1], at[1:]):
                 ids = table["doc_id"].to_numpy()[lo:hi]
                 sets = [np.frombuffer(x, np.uint64) for x in table["items"].slice(lo, hi - lo).to_pylist()]

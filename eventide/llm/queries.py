@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (language, leaks, mixing, near_copies, pair_model, personal_data, repeats, token_blocks,
-                          token_counts, top_scores)
+from eventide.llm import (fingerprints, language, leaks, mixing, near_copies, pair_model, personal_data, repeats,
+                          token_blocks, token_counts, top_scores)
 from eventide.llm.encoder import tokenizer_json
 from eventide.session import scratch_path
 from eventide.tables import read_table
@@ -104,3 +104,8 @@ def repeated_stretch_report(docs: DataFrame) -> DataFrame:
         F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def near_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in two bits at most."""
+    return fingerprints.near_fingerprints(read_table(spark, data_dir, "documents"))
