@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (fingerprints, language, leaks, mixing, near_copies, pair_model, personal_data, repeats,
-                          token_blocks, token_counts, top_scores)
+                          source_terms, token_blocks, token_counts, top_scores)
 from eventide.llm.encoder import tokenizer_json
 from eventide.session import scratch_path
 from eventide.tables import read_table
@@ -109,3 +109,8 @@ def repeated_stretch_report(docs: DataFrame) -> DataFrame:
 def near_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 64-bit fingerprints differ in two bits at most."""
     return fingerprints.near_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language depart in their use of words, and the words that set each apart."""
+    return source_terms.source_divergence(read_table(spark, data_dir, "documents"))
