@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import map_texts, stored
-from eventide.llm.words import numbered_words, slices
+from eventide.llm.words import gathered, numbered_words
 
 LEAST_DOCUMENTS, MOST_TERMS = 3, 200
 #: Rates, in ``SCALE`` parts of all terms.
@@ -45,7 +45,7 @@ def _digests(terms: pa.Array, bits: int) -> np.ndarray:
 def _count(bits: int, with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Occurrences and documents of each term in each language and source."""
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in gathered(batches, "text"):
             terms, at, known = numbered_words(batch["text"], _LETTERS, _FOLDED)
             if len(terms) == 0:
                 continue
@@ -76,7 +76,7 @@ COUNTED = "lang string, source string, digest long, n long, docs long"
 def _texts(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each term and its digest."""
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in gathered(batches, "text"):
             known = numbered_words(batch["text"], _LETTERS, _FOLDED)[2]
             yield pa.RecordBatch.from_arrays([pa.array(_digests(known, bits)), known.cast(pa.binary()).cast(pa.string())],
                                              ["digest", "term"])

@@ -122,6 +122,19 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out + np.uint64(run))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], column: str, least_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``least_bytes`` of text, but for the last one."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += pc.sum(pc.binary_length(batch[column])).as_py() or 0
+        if size >= least_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes`` of text; a longer text comes alone."""
     for batch in batches:
