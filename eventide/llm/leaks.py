@@ -13,10 +13,11 @@ and lists of names, are found by all their words as they stand.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.common import map_texts, stored
@@ -25,6 +26,8 @@ from eventide.llm.words import hash_spans, mix, shingles, slices, utf8, word_has
 WINDOW = 5
 #: A template of fewer plain words says too little.
 PLAIN = 3
+#: Items of fewer words also stand in texts that have nothing to do with them.
+SHORT = 8
 #: Units of measure and money, as they follow a number.
 UNITS = """mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms pound pounds
 ounce ounces ton tons ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days
@@ -226,7 +229,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5
             .select("doc_id", "item_id", "best.coverage", "best.exact"))
 
 
+def _as_words(text: Column) -> Column:
+    """The words of a text, ASCII capitals as small letters, with single spaces between them."""
+    return F.trim(F.regexp_replace(F.translate(text, ascii_uppercase, ascii_lowercase), r"[\x20\x09-\x0D]+", " "))
+
+
+def copied_lines(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id`` of each document of which the whole text or a whole line is one of the ``items``."""
+    line = F.explode(F.array_distinct(F.concat(F.array("text"), F.split("text", "\n"))))
+    lines = docs.select(F.col("doc_id").cast("long"), line.alias("line")).select("doc_id", _as_words(F.col("line")).alias("words"))
+    return lines.join(items.select(_as_words(F.col("text")).alias("words")).where("words != ''").distinct(), "words", "left_semi").select("doc_id")
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    leaks = stored(benchmark_leaks(docs, benchmark, coverage).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark item; rows without an id stay.
+
+    An item of fewer than ``SHORT`` words counts only where it is a whole line or the whole
+    document, since other texts may well contain it.
+    """
+    short = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) < SHORT
+    leaks = benchmark_leaks(docs, benchmark.where(~short), coverage).select("doc_id")
+    if not benchmark.where(short).isEmpty():
+        leaks = leaks.union(copied_lines(docs, benchmark.where(short)))
+    return docs.join(stored(leaks.distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)

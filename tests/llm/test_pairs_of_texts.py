@@ -116,6 +116,14 @@ def test_items_without_templates_are_found_by_their_words(spark):
     assert sorted((r.doc_id, r.item_id, r.coverage, r.exact) for r in rows) == [(0, 0, 1, True), (0, 3, 1, True), (1, 1, 1, True), (2, 2, 1, True)]
 
 
+def test_short_items_remove_only_copies_of_themselves(spark):
+    items = ["the", "Who rules ?", "2019", None, "", "at the end of the"]
+    texts = ["the end of 2019", "The", "so\nwho  RULES ?\r\nthey", "who rules ? they do", "at the end of the day", None, "", "x\n2019"]
+    docs = spark.createDataFrame([(i, t, 2, "extra") for i, t in enumerate(texts)] + [(None, "the", 2, "extra")], DOCS)
+    kept = drop_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [0, 3, 4, 5, 6] and kept.count() == 6
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(1, 300)), rng.choice(["b", "a", "é", None, "big", "big", "big"])) for i in range(600)]
