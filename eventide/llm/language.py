@@ -135,15 +135,16 @@ def identify(records: DataFrame, model: dict[str, np.ndarray], least: float = 0.
     ``records`` has ``text``, ``declared`` (a language tag or null) and ``host`` (or null).
     ``kept`` is false for ``und`` and for probabilities under ``least``. Texts under three
     bytes, null ones included, say nothing themselves: the other evidence decides, or
-    ``und`` if nothing is declared.
+    ``und`` if nothing is declared. With an empty ``model`` no text can be judged: all are
+    ``und``, and all are kept. Other columns come back unchanged, but for those named like an added one.
     """
     codes = [*model, "und"]
     n = len(codes)
-    others = [c for c in records.columns if c not in ("text", "declared", "host")]
-    kinds = {f.name: f.dataType.simpleString() for f in records.schema}
-    evidence = records.select(*others, "text", declared_code(F.col("declared")).alias("said"), F.coalesce("host", F.lit("")).alias("host"))
-    seen = stored(map_texts(evidence, _likelihoods(model), ", ".join(f"`{c}` {kinds[c]}" for c in others)
-                            + ", said string, host string, fits array<double>"), "language-evidence")
+    others = [c for c in records.columns if c not in ("text", "declared", "host", "language", "probability", "kept")]
+    rows = records.select(F.struct(*others).alias("row"), "text", "declared", "host")
+    evidence = rows.select("row", "text", declared_code(F.col("declared")).alias("said"), F.coalesce("host", F.lit("")).alias("host"))
+    seen = stored(map_texts(evidence, _likelihoods(model), f"row {rows.schema['row'].dataType.simpleString()}, "
+                            "said string, host string, fits array<double>"), "language-evidence")
     names = F.array(*map(F.lit, codes))
     first = lambda scores: (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
     empty = F.forall("fits", lambda x: x == 0)
@@ -156,5 +157,6 @@ def identify(records: DataFrame, model: dict[str, np.ndarray], least: float = 0.
     total = F.zip_with(F.zip_with("fits", witness, lambda a, b: a + b), "prior", lambda a, b: a + F.log(b))
     joined = joined.withColumn("total", total).withColumn("place", F.when(empty & F.col("said").isNull(), n - 1).otherwise(first(F.col("total"))))
     chance = 1 / F.aggregate(F.transform("total", lambda x: F.exp(F.least(x - F.col("total")[F.col("place")], F.lit(700.0)))), F.lit(0.0), lambda a, b: a + b)
-    return (joined.select(*others, names[F.col("place")].alias("language"), chance.alias("probability"))
-            .withColumn("kept", (F.col("language") != "und") & (F.col("probability") >= least)))
+    return (joined.select("row", names[F.col("place")].alias("language"), chance.alias("probability"))
+            .select("row.*", "language", "probability")
+            .withColumn("kept", F.lit(not model) | ((F.col("language") != "und") & (F.col("probability") >= least))))

@@ -36,7 +36,7 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.text_model(docs.select("text", language.declared_code(F.col("lang")).alias("code")))
     none = F.lit(None).cast("long")
     pages = read_table(spark, data_dir, "pages").select(
-        none.alias("doc_id"), "page_id", F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ").alias("text"),
+        none.alias("doc_id"), "page_id", F.regexp_replace("html", r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^>]*(?:>|\z)", " ").alias("text"),
         F.regexp_extract("html", r"(?i)<html[^>]*?\blang=[\"']?([a-z-]+)", 1).alias("declared"),
         F.regexp_extract(F.lower("url"), r"^[a-z]+://(?:[^/@]*@)?([^/:?#]+)", 1).alias("host"))
     records = docs.select("doc_id", none.alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))

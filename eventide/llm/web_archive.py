@@ -19,9 +19,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_DROPPED = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|nav|header|footer|title|body|head)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+# What is never closed reaches to the end of the page, as in browsers. Every pattern reads the page once.
+_DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|nav|header|footer|title|body|head)\b[^>]*(?:>|\Z)", re.I)
+_TAG = re.compile(r"<[a-zA-Z/!?][^>]*(?:>|\Z)")
 _CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.I)
 SCHEMA = ("refers_to string, record_type string, record_id string, target_uri string, date string, content_type string, "
           "source_digest string, block_digest string, content string, record binary, problem string")

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -121,6 +122,21 @@ def test_languages(spark):
     assert not got[1003].kept and got[1000].kept
 
 
+def test_texts_without_any_declared_language_are_kept(spark):
+    rows = [(1, "some text", None, "h", 5, 6.0), (2, None, None, None, 7, 8.0)]
+    records = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string, total int, fits double")
+    model = language.text_model(records.select("text", language.declared_code(F.col("declared")).alias("code")))
+    got = language.identify(records, model).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.total, r.fits, r.language, r.kept) for r in got] == [(1, 5, 6.0, "und", True), (2, 7, 8.0, "und", True)]
+
+
+@pytest.mark.parametrize("opened", ["<script>", "<!--", "<p", "<a", "<", "</script"])
+def test_unclosed_markup_takes_linear_time(opened):
+    began = time.monotonic()
+    assert web_archive.plain_text("<p>kept</p>" + opened * 1_000_000).startswith("kept")
+    assert time.monotonic() - began < 20
+
+
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
