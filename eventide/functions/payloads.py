@@ -47,19 +47,24 @@ def payload_text(column: str | Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def json_object(text: Column) -> Column:
-    """The text as a one-element array (a variant) if it is exactly one JSON object, else null.
+def with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: the text as a one-element array (a variant) if it is exactly one JSON object, else null.
 
     The brackets turn text after the object into an error, and a second value
-    into a second element.
+    into a second element. The value passes through ``explode``, which filters cannot
+    pass: Spark would otherwise move a filter on a field below the parse and
+    copy the parse into it, once for every use of the field.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.col(name)
     single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(single & F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT"), parsed)
+    is_object = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT")
+    df = df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    others = [F.col(c) for c in df.columns if c != name]
+    return df.select(*others, F.explode(F.array(F.when(single & is_object, parsed))).alias(name))
 
 
 def json_field(parsed: Column, name: str) -> Column:
-    """A field of a :func:`json_object`, by its exact name, as a variant."""
+    """A field of a :func:`with_json_object` value, by its exact name, as a variant."""
     return F.try_variant_get(parsed, f"$[0]['{name}']", "variant")
 
 
@@ -72,7 +77,7 @@ def decode_json(df: DataFrame, schema: str | StructType, column: str = "payload"
     """
     struct_type = schema_of(schema)
     carried = [F.col(c) for c in (keep or [])]
-    parsed = df.select(*carried, json_object(payload_text(column)).alias("_value"))
+    parsed = with_json_object(df.select(*carried, payload_text(column).alias("_text")), F.col("_text"), "_value")
     return parsed.select(*carried, *[_typed(json_field(F.col("_value"), f.name), f.dataType.simpleString())
                                      .alias(f.name) for f in struct_type.fields])
 
@@ -116,15 +121,11 @@ def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
     schema field is missing under its exact name, JSON null or mistyped, else
     'ok'; topics without a schema get 'unknown_topic'. Extra fields are allowed.
 
-    Each payload is parsed once, in its own projection; the type checks read the
-    parsed value.
+    Each payload is parsed once; the type checks read the parsed value.
     """
     structs = {t: schema_of(ddl) for t, ddl in schemas.items()}
     text = F.col(payload).cast("string")
-    parsed = df.withColumns({
-        "_valid": F.is_valid_utf8(text),
-        "_parsed": F.when(F.is_valid_utf8(text), json_object(text)),
-    })
+    parsed = with_json_object(df.withColumn("_valid", F.is_valid_utf8(text)), F.when(F.col("_valid"), text), "_parsed")
     by_topic = None
     for name, st in structs.items():
         ok = F.lit(True)

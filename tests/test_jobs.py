@@ -85,6 +85,13 @@ def test_native_jobs_stay_in_the_jvm(spark, sf001):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_payloads_are_parsed_once(spark, sf001):
+    for df in (web.web_status_per_minute(spark, sf001), pages.page_views_per_minute(spark, sf001),
+               topics.payload_status_summary(spark, sf001)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parse_json") + plan.count("parseJson") == 1, plan
+
+
 def test_topic_filter_reaches_scan(spark, sf001):
     df = web.web_status_per_minute(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
