@@ -10,17 +10,15 @@ from eventide.operators.joins import interval_join
 from eventide.plans.common import topic_rows
 from eventide.session import scratch_path
 from eventide.streaming import runtime
+from eventide.streaming.replay import BATCH_BYTES, nullable, replay
 from eventide.plans.reference import decoded_topic
 
 ORDER_COLUMNS = ["o_order_id", "user_id", "total_amount", "order_timestamp", "order_time"]
 PAYMENT_COLUMNS = ["payment_id", "order_id", "payment_method", "payment_timestamp", "payment_time"]
-ORDER_DDL = ("o_order_id string, user_id bigint, total_amount double, order_timestamp bigint, "
-             "order_time timestamp")
-PAYMENT_DDL = ("payment_id string, order_id string, payment_method string, "
-               "payment_timestamp bigint, payment_time timestamp")
-FLUSH = "_flush"
-# Event time of the row that closes a finite input: far beyond any real event.
-FLUSH_TIME = "2200-01-01 00:00:00"
+# Time of the row that closes one side of a finite input: after every time a message can state.
+LAST_TIME_S = 253_402_300_800 + 86_400
+# Watermarks begin in 1970. Added to all times of the join, this keeps those since the year 1 above it.
+SHIFT_S = 62_135_596_800
 BOUND = "2 minutes"
 
 
@@ -40,75 +38,45 @@ def prepare_payments(payments: DataFrame) -> DataFrame:
 def match(orders: DataFrame, payments: DataFrame, how: str = "inner") -> DataFrame:
     """Pair orders and payments of equal order id with the payment 0 to 2 minutes
     after the order, both ends inclusive; ``how`` adds unmatched rows."""
-    joined = interval_join(orders, payments, "o_order_id", "order_id", "order_time",
-                           "payment_time", within=BOUND, how=how, watermark=BOUND)
-    return joined
+    shifted = lambda rows, time, name: rows.withColumn(name, F.col(time) + F.make_dt_interval(secs=F.lit(SHIFT_S)))
+    joined = interval_join(shifted(orders, "order_time", "_ordered"), shifted(payments, "payment_time", "_paid"),
+                           "o_order_id", "order_id", "_ordered", "_paid", within=BOUND, how=how, watermark=BOUND)
+    return joined.drop("_ordered", "_paid")
 
 
-def _stream_side(spark: SparkSession, data_dir: str, topic: str, flush_dir: str,
-                 prepare, ddl: str) -> DataFrame:
-    real = prepare(topic_rows(spark, data_dir, topic, stream=True)).withColumn(FLUSH, F.lit(False))
-    flush = spark.readStream.schema(f"{ddl}, {FLUSH} boolean").parquet(flush_dir)
-    # Not-null in every run, so the join state keeps one schema across restarts.
-    return real.unionByName(flush).withColumn(FLUSH, F.coalesce(F.col(FLUSH), F.lit(False)))
+def _closed(rows: DataFrame, id_column: str, time: str, mark: str) -> DataFrame:
+    """The rows and one more of the latest possible time; once it is read, all real rows are past their bound."""
+    last = rows.sparkSession.range(1).select(F.lit("").alias(id_column), F.timestamp_seconds(F.lit(LAST_TIME_S)).alias(time), F.lit(True).alias(mark))
+    return rows.withColumn(mark, F.lit(False)).unionByName(last, allowMissingColumns=True)
 
 
-def _write_flush(spark: SparkSession, flush_dir: str, ddl: str, id_column: str,
-                 time_column: str) -> None:
-    """Append the far-future row that closes one side of a finite input."""
-    names = [c.strip().split(" ")[0] for c in ddl.split(",")]
-    row = spark.range(1).select(*[F.lit(None).alias(c) for c in names], F.lit(True).alias(FLUSH))
-    row = row.withColumn(id_column, F.lit("")) \
-        .withColumn(time_column, F.to_timestamp(F.lit(FLUSH_TIME)))
-    spark.createDataFrame([], f"{ddl}, {FLUSH} boolean").unionByName(row) \
-        .write.mode("append").parquet(flush_dir)
-
-
-def run_match(spark: SparkSession, data_dir: str, how: str, sides: bool = False) -> DataFrame:
+def run_match(spark: SparkSession, data_dir: str, how: str, sides: bool = False,
+              batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream both topics through the time-bounded join and return every output row.
 
-    Unmatched outer rows are only emitted once the watermark passes their
-    bound, so after the input is drained one far-future row is appended to
-    each side and the stream resumed from its checkpoint: the watermark then
-    passes every real row. The flush rows are removed from the output. With
-    ``sides``, the output also tells which sides are present
-    (``has_order``, ``has_payment``).
+    Each topic is read once and replayed in the order of its event times, so neither the
+    order of the stored files nor the number of micro-batches changes the result. Unmatched
+    outer rows are emitted once the watermark passes their bound; a last row on either side
+    makes it pass all of them. With ``sides``, the output also tells which sides
+    are present (``has_order``, ``has_payment``).
     """
-    order_flush = scratch_path(spark, "order-flush")
-    payment_flush = scratch_path(spark, "payment-flush")
-    orders = _stream_side(spark, data_dir, "orders", order_flush, prepare_orders, ORDER_DDL)
-    payments = _stream_side(spark, data_dir, "payments_join", payment_flush, prepare_payments,
-                            PAYMENT_DDL)
-    orders = orders.withColumnRenamed(FLUSH, "_o_flush")
-    payments = payments.withColumnRenamed(FLUSH, "_p_flush")
-    # A row with a null id or time can never match: it skips the join (and its
-    # state, which would keep it for ever) and is emitted as unmatched at once.
+    orders = _closed(prepare_orders(topic_rows(spark, data_dir, "orders")), "o_order_id", "order_time", "last_order")
+    payments = _closed(prepare_payments(topic_rows(spark, data_dir, "payments_join")), "order_id", "payment_time", "last_payment")
+    out, ckpt = scratch_path(spark, f"match-{how}-out"), scratch_path(spark, f"match-{how}-ckpt")
+    # A row with a null id or time can never match and would stay in the join's state for ever.
     o_ok = F.col("o_order_id").isNotNull() & F.col("order_time").isNotNull()
     p_ok = F.col("order_id").isNotNull() & F.col("payment_time").isNotNull()
-    # After the filter these coalesces change no value; they pin the columns
-    # to not-null so the join state has the same schema in every run.
-    pinned_o = orders.where(o_ok).withColumns({
-        "o_order_id": F.coalesce("o_order_id", F.lit("")),
-        "order_time": F.coalesce("order_time", F.to_timestamp(F.lit(FLUSH_TIME)))})
-    pinned_p = payments.where(p_ok).withColumns({
-        "order_id": F.coalesce("order_id", F.lit("")),
-        "payment_time": F.coalesce("payment_time", F.to_timestamp(F.lit(FLUSH_TIME)))})
-    joined = match(pinned_o, pinned_p, how)
+    taken = replay({"orders": (orders, "order_time"), "payments": (payments, "payment_time")}, lambda streams: runtime.start_files(
+        match(streams["orders"].where(o_ok), streams["payments"].where(p_ok), how), out, ckpt, available_now=False), batch_bytes)
+    rows = spark.read.schema(nullable(orders.join(payments))).parquet(out)
     if how in ("left", "full"):
-        joined = joined.unionByName(orders.where(~o_ok), allowMissingColumns=True)
+        rows = rows.unionByName(taken["orders"].where(~o_ok), allowMissingColumns=True)
     if how in ("right", "full"):
-        joined = joined.unionByName(payments.where(~p_ok), allowMissingColumns=True)
-    out, ckpt = scratch_path(spark, f"match-{how}-out"), scratch_path(spark, f"match-{how}-ckpt")
-    runtime.drain_to_files(joined, out, ckpt)
-    if how != "inner":
-        _write_flush(spark, order_flush, ORDER_DDL, "o_order_id", "order_time")
-        _write_flush(spark, payment_flush, PAYMENT_DDL, "order_id", "payment_time")
-        runtime.drain_to_files(joined, out, ckpt)
-    rows = spark.read.parquet(out)
-    keep = ~F.coalesce(F.col("_o_flush"), F.lit(False)) & ~F.coalesce(F.col("_p_flush"), F.lit(False))
-    present = [F.col("_o_flush").isNotNull().alias("has_order"),
-               F.col("_p_flush").isNotNull().alias("has_payment")] if sides else []
-    return rows.where(keep).select(*ORDER_COLUMNS, *PAYMENT_COLUMNS, *present)
+        rows = rows.unionByName(taken["payments"].where(~p_ok), allowMissingColumns=True)
+    present = [F.col("last_order").isNotNull().alias("has_order"),
+               F.col("last_payment").isNotNull().alias("has_payment")] if sides else []
+    return rows.where(~F.coalesce("last_order", F.lit(False)) & ~F.coalesce("last_payment", F.lit(False))) \
+        .select(*ORDER_COLUMNS, *PAYMENT_COLUMNS, *present)
 
 
 def order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
