@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.times import from_epoch_seconds
 from eventide.operators.ordered import exclusive_running_max
 from eventide.operators.windows import windowed
 from eventide.plans.common import topic_rows
-from eventide.sources.topics import LOG_ORDER
 from eventide.plans.reference import bucket_start, decoded_topic
+from eventide.session import scratch_path
+from eventide.sources.topics import LOG_ORDER
+from eventide.streaming import runtime
+from eventide.streaming.replay import BATCH_BYTES, replay
 
 TOPIC = "page_events"
 
@@ -34,26 +38,46 @@ def page_views_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return views_per_window(timed_views(topic_rows(spark, data_dir, TOPIC)))
 
 
-def on_time_views(views: DataFrame, size_s: int = 60, delay_s: int = 60) -> DataFrame:
-    """Drop each view whose window closed before it arrived.
+def count_on_time(views: DataFrame, before: DataFrame | None, delay_s: int = 60) -> DataFrame:
+    """View counts per minute and page after one more micro-batch, without views that came too late.
 
-    In log order, the watermark at a message is the greatest event time of
-    all earlier messages minus ``delay_s``; a message is late when the end of
-    its window is at or before that watermark. The running maximum is a
-    distributed prefix scan over the log order.
+    In log order, the watermark at a message is the greatest event time of all earlier
+    messages minus ``delay_s``; a message is late when the end of its minute is at or
+    before that watermark. ``before`` is the result of the batch before, from which the
+    greatest event time (``latest``) and the counts of minutes still open go on. A row without
+    a minute keeps ``latest`` when no minute is open. ``changed`` tells new counts from those carried on.
     """
-    scanned = exclusive_running_max(views, "event_time", LOG_ORDER, "prior_max")
-    window_end = F.timestamp_seconds(
-        (F.floor(F.unix_seconds("event_time") / size_s) + 1) * size_s)
-    watermark = F.col("prior_max") - F.expr(f"INTERVAL {delay_s} SECONDS")
-    return scanned.where(F.col("prior_max").isNull() | (window_end > watermark)).drop("prior_max")
-
-
-def page_views_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = before.agg(F.max("latest")).first()[0] if before is not None else None
+    delay = F.expr(f"INTERVAL {delay_s} SECONDS")
+    scanned = exclusive_running_max(views, "event_time", LOG_ORDER, "prior_max") \
+        .withColumn("prior_max", F.greatest("prior_max", F.lit(latest).cast("timestamp")))
+    window_end = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / 60) + 1) * 60)
+    on_time = scanned.where(F.col("prior_max").isNull() | (window_end > F.col("prior_max") - delay))
+    counts = views_per_window(on_time).withColumn("changed", F.lit(True))
+    if before is not None:
+        still_open = before.where(F.col("window_end") > F.col("latest") - delay).withColumn("changed", F.lit(False))
+        keys = ["window_start", "window_end", "page_url"]
+        counts = counts.unionByName(still_open.drop("latest")).groupBy(*keys).agg(
+            F.sum("view_count").alias("view_count"), F.max("changed").alias("changed"))
+    now = scanned.agg(F.greatest(F.max("event_time"), F.lit(latest).cast("timestamp")).alias("latest"))
+    return counts.unionByName(now, allowMissingColumns=True).withColumn("latest", F.lit(now.first()[0]).cast("timestamp"))
+
+
+def start_on_time_views(page_events: DataFrame, path: str, checkpoint: str, every: str | None = "10 seconds") -> StreamingQuery:
+    """Count a live stream of decoded page events (with their log position) into a changelog, minute by minute."""
+    return runtime.start_carrying(timed_views(page_events), count_on_time, path, checkpoint, every=every, available_now=False)
+
+
+def page_views_late_data(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Views per page and minute, ignoring views that arrive after their window closed
-    under a one-minute watermark, message by message in log order."""
-    views = timed_views(topic_rows(spark, data_dir, TOPIC, keep=LOG_ORDER))
-    return views_per_window(on_time_views(views).drop(*LOG_ORDER))
+    under a one-minute watermark, message by message in log order.
+
+    The topic is replayed in log order; each micro-batch adds its changed counts to a changelog."""
+    out, ckpt = scratch_path(spark, "on-time-views"), scratch_path(spark, "on-time-views-ckpt")
+    events = topic_rows(spark, data_dir, TOPIC, keep=LOG_ORDER)
+    replay({"views": (events, "log_time")}, lambda streams: start_on_time_views(streams["views"], out, ckpt, every=None), batch_bytes)
+    counts = runtime.snapshot(runtime.read_changelog(spark, out), ["window_start", "window_end", "page_url"])
+    return counts.where("window_start is not null").select("window_start", "window_end", "page_url", "view_count")
 
 
 def page_unique_visitors_approx(spark: SparkSession, data_dir: str,

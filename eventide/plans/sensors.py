@@ -16,6 +16,7 @@ from eventide.plans.common import drain_append, drain_table
 from eventide.session import scratch_path
 from eventide.sources.files import stream_table_file
 from eventide.streaming import runtime
+from eventide.streaming.replay import BATCH_BYTES, replay
 from eventide.tables import SENSOR_READINGS, read_table, table_path
 
 # Arrival order of the readings: the time a file line was written, then the reading's identity.
@@ -102,26 +103,50 @@ def sensor_latest_windows(spark: SparkSession, data_dir: str, n: int = 5) -> Dat
     return latest_windows(sensor_sliding_counts(spark, data_dir), n)
 
 
-def first_seen_counts(df: DataFrame, delay_s: int = 5) -> DataFrame:
-    """Rows per user after dropping late rows and repeats of (user, event time).
+def count_first_seen(df: DataFrame, before: DataFrame | None = None, delay_s: int = 5) -> DataFrame:
+    """Readings per user after one more micro-batch, without late ones and repeats of (user, event time).
 
-    In arrival order, a row is late when its event time is at or before the
-    greatest earlier event time minus ``delay_s``. A (user, event time) key is
-    kept once when its first row is not late; since the watermark only rises,
-    that is when the event time beats the smallest watermark over the key's rows.
+    In arrival order, a row is late when its event time is at or before the greatest
+    earlier event time minus ``delay_s``. A (user, event time) key is kept once, when its first
+    row is not late; since the watermark only rises, that is when the event time beats the
+    smallest watermark over the key's rows.
+
+    The result has a row with ``count`` for each user and, for the next batch, a row for each key
+    kept whose time the watermark has not passed; older keys can only come back late and
+    are forgotten. ``before`` is the result of the batch before.
     """
+    latest = before.agg(F.max("latest")).first()[0] if before is not None else None
+    delay = F.expr(f"INTERVAL {delay_s} SECONDS")
     timed = with_event_time(df).select("user_code", "event_time", *ARRIVAL_ORDER)
-    scanned = exclusive_running_max(timed, "event_time", ARRIVAL_ORDER, "prior_max")
+    scanned = exclusive_running_max(timed, "event_time", ARRIVAL_ORDER, "prior_max") \
+        .withColumn("prior_max", F.greatest("prior_max", F.lit(latest).cast("timestamp")))
     keys = scanned.groupBy("user_code", "event_time").agg(
         F.min("prior_max").alias("first_max"), F.bool_or(F.col("prior_max").isNull()).alias("is_first"))
-    on_time = F.col("is_first") | (
-        F.col("event_time") > F.col("first_max") - F.expr(f"INTERVAL {delay_s} SECONDS"))
-    return keys.where(on_time).groupBy("user_code").agg(F.count(F.lit(1)).alias("count"))
-
-
-def sensor_dedup_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings per user after deduplication under a five-second watermark."""
-    return first_seen_counts(readings(spark, data_dir))
+    kept = keys.where(F.col("is_first") | (F.col("event_time") > F.col("first_max") - delay)).select("user_code", "event_time")
+    now = scanned.agg(F.greatest(F.max("event_time"), F.lit(latest).cast("timestamp"))).first()[0]
+    if before is not None:
+        seen = before.where("event_time is not null").select(F.struct("user_code", "event_time").alias("key"))
+        kept = kept.join(seen, F.struct("user_code", "event_time").eqNullSafe(F.col("key")), "left_anti")
+    counts = kept.groupBy("user_code").agg(F.count(F.lit(1)).alias("count"))
+    if before is not None:
+        counts = counts.union(before.where("event_time is null").select("user_code", "count")) \
+            .groupBy("user_code").agg(F.sum("count").alias("count"))
+        kept = kept.union(before.where("event_time is not null").select("user_code", "event_time"))
+    remembered = kept.where(F.col("event_time") > F.lit(now).cast("timestamp") - delay)
+    return counts.unionByName(remembered, allowMissingColumns=True).withColumn("latest", F.lit(now).cast("timestamp")) \
+        .select("user_code", "count", "event_time", "latest")
+
+
+def sensor_dedup_user_counts(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Readings per user after deduplication under a five-second watermark.
+
+    The readings are replayed in arrival order; each micro-batch writes the counts so far."""
+    out, ckpt = scratch_path(spark, "first-seen"), scratch_path(spark, "first-seen-ckpt")
+    rows = readings(spark, data_dir).withColumn("arrived", from_epoch_millis("arrival_time"))
+    replay({"readings": (rows, "arrived")}, lambda streams: runtime.start_carrying(
+        streams["readings"], count_first_seen, out, ckpt, available_now=False), batch_bytes)
+    counts = runtime.read_changelog(spark, out).where("event_time is null")
+    return runtime.snapshot(counts, ["user_code"]).select("user_code", "count")
 
 
 def start_recoverable_counts(spark: SparkSession, source: DataFrame, out: str, checkpoint: str):

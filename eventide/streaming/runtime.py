@@ -4,6 +4,7 @@ Operators never start queries; this module does. Each sink is restartable:
 
 * append results go to a Parquet file sink, whose commit log makes every row
   land exactly once across restarts;
+* results that depend on the batch before them carry its rows on (:func:`start_carrying`);
 * update and complete results go to a *changelog*: each micro-batch is written
   to its own ``batch_id=N`` folder, overwritten when a batch is retried, so a
   retry replaces its own output instead of duplicating it. The current table is
@@ -80,6 +81,21 @@ def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
     return writer.foreachBatch(handler).start()
 
 
+def start_carrying(df: DataFrame, step: Callable[[DataFrame, DataFrame | None], DataFrame], path: str, checkpoint: str,
+                   query_name: str | None = None, every: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Derive the rows of each micro-batch from its input and from the rows of the batch before it.
+
+    ``step`` gets the batch and the rows that it returned last time (None at first). They are
+    written to ``path/batch_id=N`` like a changelog, so a batch that is retried starts from
+    the same rows again, and whatever ``step`` leaves out is forgotten.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = batch.sparkSession.read.parquet(f"{path}/{BATCH_COLUMN}={batch_id - 1}") if batch_id else None
+        step(batch, before).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+
+    return start_batches(df, write, checkpoint, query_name=query_name, every=every, available_now=available_now)
+
+
 def start_console(df: DataFrame, mode: str = "append", truncate: bool = False,
                   num_rows: int = 20, every: str | None = None,
                   continuous: str | None = None, checkpoint: str | None = None,

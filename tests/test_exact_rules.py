@@ -8,7 +8,7 @@ from eventide.functions.payloads import classify_payloads, decode_json
 from eventide.functions.times import from_epoch_fractional, from_epoch_seconds
 from eventide.operators.aggregates import count_by
 from eventide.plans.retail import customer_spend, parse_rows
-from eventide.plans.sensors import first_seen_counts
+from eventide.plans.sensors import count_first_seen
 from eventide.plans.topics import accepted, topic_partition_replay
 from eventide.sinks.writers import read_written_csv, write_csv
 from eventide.sources.files import stream_table_file
@@ -39,7 +39,7 @@ def test_csv_returns_text_unchanged(spark, tmp_path):
 def test_repeat_of_the_first_reading_keeps_its_user(spark):
     second = 1_000_000_000
     rows = [(0, 0, 100 * second, "a"), (1, 1000, 200 * second, "b"), (2, 2000, 100 * second, "a")]
-    counts = first_seen_counts(spark.createDataFrame(rows, "seq_index long, arrival_time long, creation_time long, user_code string"))
+    counts = count_first_seen(spark.createDataFrame(rows, "seq_index long, arrival_time long, creation_time long, user_code string")).where("event_time is null")
     assert {r.user_code: r["count"] for r in counts.collect()} == {"a": 1, "b": 1}
 
 
