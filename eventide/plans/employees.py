@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import protobuf
@@ -42,10 +42,29 @@ def latest_employees(rows: DataFrame) -> DataFrame:
     return latest_by_key(keyed, ["emp_id"], FIELDS[1:], LOG_ORDER)
 
 
+def latest_fields(rows: DataFrame) -> DataFrame:
+    """Per employee, each field's latest non-null ``value`` and ``at``, the log position it came from."""
+    position = F.struct(*LOG_ORDER)
+    latest = [F.max_by(F.struct(F.col(c).alias("value"), position.alias("at")), F.when(F.col(c).isNotNull(), position)).alias(c)
+              for c in FIELDS[1:]]
+    return rows.where(F.col("emp_id").isNotNull()).groupBy("emp_id").agg(*latest)
+
+
+def field_values(fields: DataFrame) -> DataFrame:
+    """The plain table of :func:`latest_fields`."""
+    return fields.select("emp_id", *(F.col(c)["value"].alias(c) for c in FIELDS[1:]))
+
+
+def maintain_table(messages: DataFrame, changelog: str, checkpoint: str) -> None:
+    """Bring the changelog of the employee table up to date with a stream of decoded messages."""
+    runtime.drain_to_changelog(latest_fields(messages), changelog, checkpoint)
+
+
 def employee_latest_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a changelog of the latest-value table; return its current table."""
-    stream = latest_employees(topic_rows(spark, data_dir, TOPIC, stream=True, keep=LOG_ORDER))
-    return drain_table(spark, stream, "employee-latest", ["emp_id"])
+    changelog = scratch_path(spark, "employee-latest-log")
+    maintain_table(topic_rows(spark, data_dir, TOPIC, stream=True, keep=LOG_ORDER), changelog, scratch_path(spark, "employee-latest-ckpt"))
+    return field_values(runtime.snapshot(runtime.read_changelog(spark, changelog), ["emp_id"]))
 
 
 def utc_instant(text: str):
@@ -55,15 +74,62 @@ def utc_instant(text: str):
     return F.timestamp_micros(F.lit(int(moment.timestamp()) * 1_000_000 + moment.microsecond))
 
 
-def employee_table_snapshot(spark: SparkSession, data_dir: str,
-                            as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+def covered_until(changelog: DataFrame, instant: Column) -> tuple[DataFrame, dict[int, int]]:
+    """The batches of a changelog that hold nothing logged at or after an instant, and the
+    greatest offset they have from each partition (as many numbers as the topic has partitions)."""
+    places = changelog.select(runtime.BATCH_COLUMN, F.explode(F.array(*(F.col(c)["at"] for c in FIELDS[1:]))).alias("at"))
+    later = places.where(F.col("at.log_time") >= instant).agg(F.min(runtime.BATCH_COLUMN)).first()[0]
+    if later is not None:
+        changelog, places = (df.where(F.col(runtime.BATCH_COLUMN) < later) for df in (changelog, places))
+    offsets = places.where("at is not null").groupBy("at.partition_id").agg(F.max("at.offset_id").alias("offset_id"))
+    return changelog, {r.partition_id: r.offset_id for r in offsets.collect()}
+
+
+def employee_table_snapshot(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF,
+                            changelog: str | None = None) -> DataFrame:
     """The latest-value table as of an instant: only messages logged before it count.
 
-    The instant is a filter on ``log_time``, which reaches the Parquet scan.
+    With the path of a ``changelog`` that :func:`maintain_table` keeps, the table starts from its
+    batches before the instant, and only messages beyond their offsets are read from the topic.
+    A message that was read before changes nothing, since each value keeps its log position.
+    """
+    instant, rest, known = utc_instant(as_of), F.lit(True), None
+    if changelog is not None:
+        known, offsets = covered_until(runtime.read_changelog(spark, changelog), instant)
+        for partition, offset in offsets.items():
+            rest = rest & ((F.col("partition_id") != partition) | (F.col("offset_id") > offset))
+    messages = read_topic(spark, log_path(data_dir), TOPIC).where((F.col("log_time") < instant) & rest)
+    fields = latest_fields(decode_json(messages, TOPIC_SCHEMAS[TOPIC], keep=LOG_ORDER))
+    if known is not None:
+        fields = fields.unionByName(runtime.snapshot(known, ["emp_id"])).groupBy("emp_id").agg(
+            *(F.max_by(c, F.col(c)["at"]).alias(c) for c in FIELDS[1:]))
+    return field_values(fields)
+
+
+def employee_versions(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Each version of each employee's ``fields``, with the log times at which it began and ended.
+
+    A version holds the latest non-null value of each field so far. Of versions that begin at the
+    same log time only the last counts, and neighbouring equal ones are one. Employees
+    are handled one by one, so that one of them may have as many messages as a task can sort on disk.
     """
-    rows = topic_rows(spark, data_dir, TOPIC, keep=LOG_ORDER)
-    before = rows.where(F.col("log_time") < utc_instant(as_of))
-    return latest_employees(before)
+    so_far = Window.partitionBy("emp_id").orderBy(*LOG_ORDER)
+    instants = Window.partitionBy("emp_id").orderBy("log_time")
+    version = F.struct(*fields)
+    seen = rows.where(F.col("emp_id").isNotNull()).select(
+        "emp_id", "log_time", *(F.last(c, ignorenulls=True).over(so_far).alias(c) for c in fields),
+        F.lead("log_time").over(so_far).alias("next"))
+    final = seen.where(F.col("next").isNull() | (F.col("next") > F.col("log_time")))
+    begun = final.withColumn("before", F.lag(version).over(instants)).where(
+        F.col("before").isNull() | ~version.eqNullSafe(F.col("before")))
+    return begun.select("emp_id", *fields, F.col("log_time").alias("valid_from"), F.lead("log_time").over(instants).alias("valid_to"))
+
+
+def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each employee's name, department, state and salary, and when it was valid.
+
+    At any instant, the rows begun before it and not ended before it are the table of :func:`employee_table_snapshot`."""
+    return employee_versions(topic_rows(spark, data_dir, TOPIC, keep=LOG_ORDER), FIELDS[1:5])
 
 
 def average_salary(rows: DataFrame) -> DataFrame:
@@ -203,6 +269,22 @@ EMPLOYEE_LATEST_TABLE_SQL = _latest_sql("")
 EMPLOYEE_TABLE_SNAPSHOT_SQL = _latest_sql(
     f"AND log_time < TIMESTAMPTZ '{SNAPSHOT_AS_OF}+00'")
 
+# Reference SQL (DuckDB) of the employees' versions.
+EMPLOYEE_HISTORY_SQL = f"""
+WITH seen AS (
+  SELECT emp_id, log_time, {", ".join(
+    f"last_value({c} IGNORE NULLS) OVER so_far AS {c}" for c in FIELDS[1:5])},
+    row_number() OVER (PARTITION BY emp_id, log_time ORDER BY partition_id DESC, offset_id DESC) AS r
+  FROM {_EMPLOYEES_LOGGED} WHERE emp_id IS NOT NULL
+  WINDOW so_far AS (PARTITION BY emp_id ORDER BY log_time, partition_id, offset_id)),
+versions AS (
+  SELECT *, row({", ".join(FIELDS[1:5])})::VARCHAR AS v, lag(v) OVER (PARTITION BY emp_id ORDER BY log_time) AS before
+  FROM seen WHERE r = 1)
+SELECT emp_id, {", ".join(FIELDS[1:5])}, log_time AS valid_from,
+  lead(log_time) OVER (PARTITION BY emp_id ORDER BY log_time) AS valid_to
+FROM versions WHERE before IS NULL OR v <> before
+"""
+
 # Reference SQL (DuckDB) of the running salary average.
 DEPT_AVG_SALARY_RUNNING_SQL = f"""
 SELECT department, avg(salary) AS avg_salary FROM {decoded_topic(TOPIC)}
