@@ -92,6 +92,18 @@ def json_value_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def json_value_kind(value: Column) -> Column:
+    """What a parsed JSON value is: string, integer, decimal, boolean, null, object or array.
+
+    An integer is written without fraction and exponent. One of 19 to 38 digits is held as a decimal
+    without places; longer ones count as decimal.
+    """
+    kind = json_value_type(value)
+    return (F.when((kind == "BIGINT") | kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)"), "integer")
+            .when((kind == "DOUBLE") | kind.startswith("DECIMAL"), "decimal").when(kind == "VOID", "null")
+            .otherwise(F.lower(F.regexp_extract(kind, "^[A-Z]+", 0))))
+
+
 def _field_type_ok(value: Column, data_type: str) -> Column:
     """Whether a JSON value (as a variant) has the type a schema field needs."""
     kind = json_value_type(value)

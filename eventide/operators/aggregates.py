@@ -55,3 +55,13 @@ def word_count(df: DataFrame, column: str, sep: str = " ") -> DataFrame:
     words = df.where(F.col(column).isNotNull()).select(
         F.explode(split_tokens(column, sep)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def pair_counts(members: DataFrame, group: str, item: str) -> DataFrame:
+    """How many groups hold both items of a pair: ``a`` < ``b`` and ``together``; for distinct rows of group and item.
+
+    Pairs are counted in the task that joins them, before any of them is shuffled. A group with very
+    many items is split by adaptive execution.
+    """
+    one, other = (members.select(group, F.col(item).alias(name)) for name in ("a", "b"))
+    return one.join(other, group).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Upper bound on the estimated size of a side sent to every task.
@@ -101,3 +101,43 @@ def stream_join(left: DataFrame, right: DataFrame, on: str | list[str],
                 how: str = "inner") -> DataFrame:
     """Equi-join with no time bound: every matching pair is returned."""
     return left.join(right, on=on, how=how)
+
+
+def latest_before(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
+                  order: list[str], slice_width: int = 3600) -> DataFrame:
+    """Add ``match`` to each left row: the last right row of equal key whose time is not after the left row's.
+
+    Times are numbers; of right rows with equal times, the last in ``order`` counts. ``match`` is
+    a struct of the right row's columns, null when there is none. Every left row comes back once.
+
+    A key's rows are cut into slices of ``slice_width``, so that a busy key spreads over many tasks. A
+    slice looks into its own right rows first and else takes the last one of the slices before it;
+    for that, each slice passes on one row.
+    """
+    row = F.struct(*right.columns)
+    here = F.col(key).isNotNull() & F.col(left_time).isNotNull()
+    rows = left.where(here).select(F.col(key).alias("_key"), F.col(left_time).alias("_time"), F.lit(1).alias("_kind"), F.struct(*left.columns).alias("_left"))
+    rows = rows.unionByName(right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(right_time).alias("_time"), F.lit(0).alias("_kind"), row.alias("_right"), F.struct(*order).alias("_order")),
+        allowMissingColumns=True).withColumn("_slice", F.floor(F.col("_time") / slice_width))
+    in_slice = Window.partitionBy("_key", "_slice").orderBy("_time", "_kind", "_order")
+    slices = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.max_by("_right", F.when(F.col("_kind") == 0, F.struct("_time", "_order")))
+    passed_on = rows.groupBy("_key", "_slice").agg(last.alias("_last")).select(
+        "_key", "_slice", F.last("_last", ignorenulls=True).over(slices).alias("_earlier"))
+    found = rows.withColumn("_own", F.last("_right", ignorenulls=True).over(in_slice)).where("_kind = 1") \
+        .join(passed_on, ["_key", "_slice"]).select("_left.*", F.coalesce("_own", "_earlier").alias("match"))
+    return found.unionByName(left.where(~here), allowMissingColumns=True)
+
+
+def join_ranges(points: DataFrame, ranges: DataFrame, keys: list[str], point: str, first: str, last: str) -> DataFrame:
+    """Each point with every range of equal keys that holds it, both ends included.
+
+    The number line is cut into pieces as wide as a range is on average. A range is copied to the
+    pieces that it touches, so points and ranges meet by equality of piece and keys.
+    """
+    width = ranges.agg(F.ceil(F.avg(F.col(last) - F.col(first) + 1))).first()[0]
+    piece = lambda c: F.floor(F.col(c) / F.lit(max(1, int(width or 1))))
+    ranges = ranges.where(F.col(first) <= F.col(last)).withColumn("_piece", F.explode(F.sequence(piece(first), piece(last))))
+    return points.withColumn("_piece", piece(point)).join(ranges, [*keys, "_piece"]) \
+        .where(F.col(point).between(F.col(first), F.col(last))).drop("_piece")

@@ -6,7 +6,7 @@ give no row. Results carry ``window_start`` and ``window_end`` as columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.columns import flatten_window
@@ -50,3 +50,20 @@ def deduplicate(df: DataFrame, keys: list[str], time: str, watermark: str = "5 s
 def latest_windows(df: DataFrame, n: int = 5, order: str = "window_start") -> DataFrame:
     """The ``n`` rows with the latest windows, newest first."""
     return df.orderBy(F.col(order).desc()).limit(n)
+
+
+def sessions(df: DataFrame, key: str, time: str, value: str, gap: int) -> DataFrame:
+    """Runs of a key's rows with at most ``gap`` between neighbours, times being whole numbers.
+
+    Returns the key, ``first``, ``last``, ``rows`` and ``values``, the number of distinct non-null values.
+    Rows are first counted per key and time, so that a busy key is one row for each unit of time at most.
+    """
+    moments = df.where(F.col(key).isNotNull() & F.col(time).isNotNull()).groupBy(key, time).agg(
+        F.count(F.lit(1)).alias("_rows"), F.collect_set(value).alias("_values"))
+    in_turn = Window.partitionBy(key).orderBy(time)
+    since = F.col(time) - F.lag(time).over(in_turn)
+    begun = moments.withColumn("_begins", F.when(since.isNull() | (since > gap), F.col(time))) \
+        .withColumn("first", F.last("_begins", ignorenulls=True).over(in_turn))
+    each = begun.select(key, time, "first", "_rows", F.posexplode_outer("_values").alias("_place", "_value"))
+    once = F.when(F.coalesce("_place", F.lit(0)) == 0, F.col("_rows"))
+    return each.groupBy(key, "first").agg(F.max(time).alias("last"), F.sum(once).alias("rows"), F.count_distinct("_value").alias("values"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.times import from_epoch_seconds
+from eventide.operators.aggregates import pair_counts
 from eventide.operators.joins import enrich
+from eventide.operators.windows import sessions
 from eventide.plans.common import drain_append, topic_rows
 from eventide.tables import USER_PROFILES, read_table
 from eventide.plans.reference import decoded_topic
@@ -35,6 +38,56 @@ def click_city_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"))
 
 
+def click_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30 * 60) -> DataFrame:
+    """Each user's clicks in sessions: a pause of more than ``gap_s`` ends one."""
+    found = sessions(topic_rows(spark, data_dir, TOPIC), "user_id", "timestamp", "product_id", gap_s)
+    return found.select("user_id", from_epoch_seconds("first").alias("session_start"), from_epoch_seconds("last").alias("session_end"),
+                        F.col("rows").alias("clicks"), F.col("values").alias("products"))
+
+
+def recommendations(clicks: DataFrame, n: int = 5) -> DataFrame:
+    """For each user, up to ``n`` products they did not click, by how many users clicked them along with the user's own.
+
+    Two products are linked by every user who clicked both. A product's score for a user is the
+    sum of its links to all that the user clicked; equal scores go by product id.
+    """
+    clicked = clicks.where("user_id is not null and product_id is not null").select("user_id", "product_id").distinct()
+    pairs = pair_counts(clicked, "user_id", "product_id")
+    links = pairs.select(F.col("a").alias("product_id"), F.col("b").alias("other"), "together").union(pairs.select("b", "a", "together"))
+    scores = clicked.join(links, "product_id").groupBy("user_id", F.col("other").alias("product_id")).agg(F.sum("together").alias("score"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+    return scores.join(clicked, ["user_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(best)) \
+        .where(F.col("rank") <= n).select("user_id", "rank", "product_id", "score")
+
+
+def click_product_recommendations(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Products that users with the same clicks clicked most."""
+    return recommendations(topic_rows(spark, data_dir, TOPIC), n)
+
+
+# Reference SQL (DuckDB) of the click sessions.
+CLICK_SESSIONS_SQL = f"""
+WITH turns AS (
+  SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER in_turn <= 1800 THEN 0 ELSE 1 END AS begins
+  FROM {decoded_topic("clickstream")} WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL
+  WINDOW in_turn AS (PARTITION BY user_id ORDER BY "timestamp")),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS session FROM turns)
+SELECT user_id, make_timestamp(min("timestamp") * 1000000) AS session_start, make_timestamp(max("timestamp") * 1000000) AS session_end,
+  count(*) AS clicks, count(DISTINCT product_id) AS products
+FROM numbered GROUP BY user_id, session
+"""
+
+# Reference SQL (DuckDB) of the recommendations.
+CLICK_PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT user_id AS u, product_id AS p FROM {decoded_topic("clickstream")}
+           WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+links AS (SELECT x.p AS p, y.p AS other, count(*) AS n FROM c AS x JOIN c AS y ON x.u = y.u AND x.p <> y.p GROUP BY ALL),
+scores AS (SELECT u, other AS p, sum(n) AS score FROM c JOIN links USING (p) GROUP BY ALL)
+SELECT u AS user_id, row_number() OVER (PARTITION BY u ORDER BY score DESC, p) AS rank, p AS product_id, score
+FROM scores ANTI JOIN c USING (u, p) QUALIFY rank <= 5
+"""
+
 # Reference SQL (DuckDB) of the enriched clicks.
 CLICK_USER_ENRICHMENT_SQL = f"""
 SELECT c.user_id, c.product_id, c."timestamp", u.name, u.age, u.city

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,33 @@ def fraud_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str | No
     stream = ml.flag(topic_rows(spark, data_dir, TOPIC, stream=True), model)
     stream = stream.select("transaction_id", *ml.FRAUD_FEATURES, "prediction")
     return drain_append(spark, stream, "fraud-scoring")
+
+
+def held_out_scores(rows: DataFrame, folds: int = 5) -> DataFrame:
+    """Each labelled row with its ``probability`` of fraud under a model that did not learn from it.
+
+    Rows are dealt to ``folds`` parts by a hash of their values, so equal rows are held out together.
+    Needs rows of at least two parts.
+    """
+    dealt = rows.withColumn("fold", F.pmod(F.xxhash64(*ml.FRAUD_FEATURES, LABEL), F.lit(folds)))
+    parts = []
+    for (fold,) in dealt.select("fold").distinct().orderBy("fold").collect():
+        model = ml.train(dealt.where(F.col("fold") != fold), ml.FRAUD_FEATURES, LABEL)
+        parts.append(ml.score(dealt.where(F.col("fold") == fold), model).select(LABEL, "probability"))
+    return reduce(DataFrame.union, parts)
+
+
+def threshold_report(scores: DataFrame, percents: list[int]) -> DataFrame:
+    """Right and wrong decisions, precision and recall for each threshold, counted in one pass."""
+    fraud = F.col(LABEL) == 1
+    counts = scores.agg(*(F.array(*(F.count_if(hit & fact) for hit in (flagged, ~flagged) for fact in (fraud, ~fraud))).alias(str(t))
+                          for t in percents for flagged in [F.col("probability") > t / 100]))
+    each = counts.select(F.explode(F.array(*(F.struct(F.lit(t).alias("threshold_percent"), F.col(str(t)).alias("n")) for t in percents))).alias("r"))
+    n = lambda i: F.col("r.n")[i]
+    return each.select("r.threshold_percent", n(0).alias("true_positives"), n(1).alias("false_positives"), n(3).alias("true_negatives"),
+                       n(2).alias("false_negatives"), F.try_divide(n(0), n(0) + n(1)).alias("precision"), F.try_divide(n(0), n(0) + n(2)).alias("recall"))
+
+
+def fraud_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the fraud model does on transactions it was not trained on, at thresholds from 10 to 90 percent."""
+    return threshold_report(held_out_scores(training_rows(spark, data_dir)), list(range(10, 100, 10)))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.times import from_epoch_seconds
-from eventide.operators.joins import interval_join
+from eventide.operators.joins import interval_join, latest_before
 from eventide.plans.common import topic_rows
 from eventide.session import scratch_path
+from eventide.sources.topics import LOG_ORDER
 from eventide.streaming import runtime
 from eventide.streaming.replay import BATCH_BYTES, nullable, replay
 from eventide.plans.reference import decoded_topic
@@ -119,6 +120,28 @@ def payment_match_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("delay").alias("max_delay_s"))
 
 
+def credited_orders(orders: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each order with the product that its user clicked last before it, or in the same second."""
+    whole = clicks.where("user_id is not null and product_id is not null and timestamp is not null")
+    return latest_before(orders, whole, "user_id", "order_timestamp", "timestamp", LOG_ORDER).select(
+        "order_id", "user_id", "total_amount", "order_timestamp", "match.product_id", F.col("match.timestamp").alias("click_timestamp"))
+
+
+def order_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit every order to the last product that its user clicked before ordering."""
+    return credited_orders(topic_rows(spark, data_dir, "orders"), topic_rows(spark, data_dir, "clickstream", keep=LOG_ORDER))
+
+
+# Reference SQL (DuckDB) of the orders and the clicks before them.
+ORDER_CLICK_ATTRIBUTION_SQL = f"""
+SELECT o.order_id, o.user_id, o.total_amount, o.order_timestamp, c.product_id, c."timestamp" AS click_timestamp
+FROM {decoded_topic("orders")} AS o ASOF LEFT JOIN (
+  SELECT * FROM {decoded_topic("clickstream", ("log_time", "partition_id", "offset_id"))}
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND "timestamp" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_id, "timestamp" ORDER BY log_time DESC, partition_id DESC, offset_id DESC) = 1) AS c
+ON o.user_id = c.user_id AND o.order_timestamp >= c."timestamp"
+"""
+
 _ORDERS_SQL = f"""(SELECT order_id AS o_order_id, user_id, total_amount, order_timestamp,
   make_timestamp(order_timestamp * 1000000) AS order_time, 1 AS _o
   FROM {decoded_topic("orders")})"""

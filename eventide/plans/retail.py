@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.aggregates import pair_counts
 from eventide.session import scratch_path
 from eventide.sinks.writers import load_table, read_warehouse, write_jdbc
 from eventide.sources.jdbc import read_jdbc
@@ -83,6 +86,31 @@ def customer_spend(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"))
 
 
+def basket_rules(rows: DataFrame, min_support: float = 0.01) -> DataFrame:
+    """Rules between two products that at least ``min_support`` of all baskets hold together.
+
+    A basket has the distinct products of an invoice; cancellations are none. A pair cannot be more
+    frequent than its products, so rare products are left out before pairing.
+    """
+    held = rows.where("invoice_no is not null and stock_code is not null and not startswith(invoice_no, 'C')") \
+        .select("invoice_no", "stock_code").distinct()
+    total = held.agg(F.count_distinct("invoice_no")).first()[0]
+    enough = lambda count: F.col(count) >= F.lit(Decimal(str(min_support)) * total)
+    products = held.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n")).where(enough("n"))
+    pairs = pair_counts(held.join(products, "stock_code", "left_semi"), "invoice_no", "stock_code").where(enough("together"))
+    both = pairs.select(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "together").union(pairs.select("b", "a", "together"))
+    ante, cons = (products.select(F.col("stock_code").alias(c), F.col("n").alias(f"n_{c}")) for c in ("antecedent", "consequent"))
+    n, a, c = F.col("together"), F.col("n_antecedent"), F.col("n_consequent")
+    return both.join(ante, "antecedent").join(cons, "consequent").select(
+        "antecedent", "consequent", n.alias("baskets"), (n / F.lit(total)).alias("support"), (n / a).alias("confidence"),
+        (n.cast("double") * total / (a * c)).alias("lift"))
+
+
+def retail_basket_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Which products are bought together, and how much more often than by chance."""
+    return basket_rules(read_table(spark, data_dir, RETAIL_ROWS), min_support)
+
+
 def jdbc_roundtrip(spark: SparkSession, rows: DataFrame, url: str, table: str,
                    properties: dict | None = None, num_partitions: int = 4) -> DataFrame:
     """Append rows to a database table and read it back in parallel ranges of a
@@ -119,3 +147,13 @@ RETAIL_CUSTOMER_SPEND_SQL = f"""
 SELECT customer_id, CAST(sum(q * p) AS DOUBLE) AS total_purchase_amount, count(*) AS line_count
 FROM {_RETAIL_LOADED} GROUP BY customer_id
 """
+
+# Reference SQL (DuckDB) of the basket rules.
+RETAIL_BASKET_RULES_SQL = """
+WITH b AS (SELECT DISTINCT invoice_no AS i, stock_code AS s FROM retail_rows WHERE invoice_no NOT LIKE 'C%' AND stock_code IS NOT NULL),
+n AS (SELECT count(DISTINCT i) AS total FROM b), one AS (SELECT s, count(*) AS k FROM b GROUP BY s),
+two AS (SELECT x.s AS a, y.s AS c, count(*) AS k FROM b AS x JOIN b AS y ON x.i = y.i AND x.s <> y.s GROUP BY ALL)
+SELECT two.a AS antecedent, two.c AS consequent, two.k AS baskets, two.k / total AS support, two.k / a.k AS confidence,
+  (two.k / a.k) / (c.k / total) AS lift
+FROM two, n JOIN one AS a ON a.s = two.a JOIN one AS c ON c.s = two.c WHERE 100 * two.k >= total
+"""

@@ -13,6 +13,8 @@ USER_PROFILES = "user_profiles"
 BLOCKED_IPS = "blocked_ips"
 FRAUD_TRAINING = "fraud_training"
 TEXT_LINES = "text_lines"
+STREAM_OFFSETS = "stream_offsets"
+SALES_LANDING = "sales_landing"
 
 # The stored message log: one row per message of any topic.
 TOPIC_MESSAGES_DDL = ("topic string, partition_id int, offset_id bigint, msg_key binary, "
