@@ -47,20 +47,22 @@ def payload_text(column: str | Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:
+def with_json_object(df: DataFrame, text: Column, name: str, barrier: bool = True) -> DataFrame:
     """Add ``name``: the text as a one-element array (a variant) if it is exactly one JSON object, else null.
 
     The brackets turn text after the object into an error, and a second value
     into a second element. The value passes through ``explode``, which filters cannot
     pass: Spark would otherwise move a filter on a field below the parse and
-    copy the parse into it, once for every use of the field.
+    copy the parse into it, once for every use of the field. Continuous streams do not
+    know ``explode``; they do without the ``barrier``.
     """
     parsed = F.col(name)
     single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
     is_object = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant")).startswith("OBJECT")
     df = df.withColumn(name, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     others = [F.col(c) for c in df.columns if c != name]
-    return df.select(*others, F.explode(F.array(F.when(single & is_object, parsed))).alias(name))
+    whole = F.when(single & is_object, parsed)
+    return df.select(*others, (F.explode(F.array(whole)) if barrier else whole).alias(name))
 
 
 def json_field(parsed: Column, name: str) -> Column:
@@ -69,7 +71,7 @@ def json_field(parsed: Column, name: str) -> Column:
 
 
 def decode_json(df: DataFrame, schema: str | StructType, column: str = "payload",
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, barrier: bool = True) -> DataFrame:
     """Replace a payload column by the typed fields of its JSON value.
 
     ``keep`` names columns of ``df`` (such as envelope fields) to carry along
@@ -77,11 +79,18 @@ def decode_json(df: DataFrame, schema: str | StructType, column: str = "payload"
     """
     struct_type = schema_of(schema)
     carried = [F.col(c) for c in (keep or [])]
-    parsed = with_json_object(df.select(*carried, payload_text(column).alias("_text")), F.col("_text"), "_value")
+    parsed = with_json_object(df.select(*carried, payload_text(column).alias("_text")), F.col("_text"), "_value", barrier)
     return parsed.select(*carried, *[_typed(json_field(F.col("_value"), f.name), f.dataType.simpleString())
                                      .alias(f.name) for f in struct_type.fields])
 
 
+def typed_fields(value: str | Column, schema: str | StructType) -> list[Column]:
+    """The typed fields of a parsed JSON object (a variant)."""
+    held = F.col(value) if isinstance(value, str) else value
+    return [_typed(F.try_variant_get(held, f"$['{f.name}']", "variant"), f.dataType.simpleString()).alias(f.name)
+            for f in schema_of(schema).fields]
+
+
 def encode_json(columns: list[str]) -> Column:
     """One compact JSON object of the columns per row, nulls written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
@@ -125,8 +134,8 @@ def _typed(value: Column, data_type: str) -> Column:
 
 def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
                       topic: str = "topic", payload: str = "payload",
-                      status: str = "status") -> DataFrame:
-    """Add the status of each JSON payload against the schema of its topic.
+                      status: str = "status", passed_on: str | None = None) -> DataFrame:
+    """Add the status of each JSON payload against the schema of its topic, and as ``passed_on`` its parsed object.
 
     'null' for a null payload, 'not_utf8' for bytes that are not UTF-8,
     'malformed' unless the text is exactly one JSON object, 'mismatch' when a
@@ -153,4 +162,7 @@ def classify_payloads(df: DataFrame, schemas: dict[str, str | StructType],
               .when(~F.col("_valid"), F.lit("not_utf8"))
               .when(F.col("_parsed").isNull(), F.lit("malformed"))
               .otherwise(by_topic))
-    return parsed.withColumn(status, result).drop("_valid", "_parsed")
+    parsed = parsed.withColumn(status, result)
+    if passed_on is not None:
+        parsed = parsed.withColumn(passed_on, F.try_variant_get("_parsed", "$[0]", "variant"))
+    return parsed.drop("_valid", "_parsed")

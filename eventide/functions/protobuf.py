@@ -3,8 +3,7 @@
 A message is described by ``(field_number, name, kind)`` triples, kinds being
 ``string``, ``int32``, ``int64`` and ``bool``. Encoding is one built-in Spark
 expression (hex digits of each field, joined and unhexed), so it runs inside
-the JVM. Decoding walks the wire format and runs as a vectorised UDF over
-Arrow batches.
+the JVM. Decoding reads the fields of all messages of an Arrow batch side by side.
 
 Proto3 writes a field only when it is set and not its default (empty string,
 0, false); a message of defaults is zero bytes. Decoding turns an absent field
@@ -15,7 +14,8 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,86 +90,86 @@ def encode(message, columns: dict[str, Column] | None = None) -> Column:
     return F.unhex(F.concat(*parts))
 
 
-def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    result = shift = 0
-    while True:
-        if pos >= len(buf) or shift > 63:
-            raise ValueError("truncated varint")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            return result & 0xFFFFFFFFFFFFFFFF, pos
-        shift += 7
-
-
-def _signed(value: int, bits: int) -> int:
-    value &= (1 << bits) - 1
-    return value - (1 << bits) if value >> (bits - 1) else value
-
-
-def decode_one(buf: bytes | None, message) -> dict | None:
-    """Decode one message; None for null or invalid bytes."""
-    if buf is None:
-        return None
-    by_number = {num: (name, kind) for num, name, kind in message}
-    out = {name: ("" if kind == "string" else False if kind == "bool" else 0)
-           for _, name, kind in message}
-    pos = 0
+def _read_varints(data: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The varint at each place, the place after it, and whether it was whole."""
+    value, shift = np.zeros(len(at), np.uint64), np.uint64(0)
+    going, whole = np.ones(len(at), bool), np.zeros(len(at), bool)
+    for _ in range(10):
+        going &= at < end
+        if not going.any():
+            break
+        byte = np.where(going, data[np.minimum(at, len(data) - 1)], 0)
+        value |= (byte & 0x7F).astype(np.uint64) << shift
+        at = at + going
+        whole |= going & (byte < 0x80)
+        going &= byte >= 0x80
+        shift += np.uint64(7)
+    return value, at, whole
+
+
+def _slices(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+    held = data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(held)])
+
+
+def _as_text(values: pa.Array, ok: np.ndarray) -> pa.Array:
+    """The values as text; those that are not UTF-8 become null and clear their row in ``ok``."""
     try:
-        while pos < len(buf):
-            key, pos = _read_varint(buf, pos)
-            number, wire = key >> 3, key & 7
-            if number == 0:
-                return None
-            if wire == 0:
-                raw, pos = _read_varint(buf, pos)
-            elif wire == 1:
-                if pos + 8 > len(buf):
-                    return None
-                raw, pos = buf[pos:pos + 8], pos + 8
-            elif wire == 2:
-                size, pos = _read_varint(buf, pos)
-                if pos + size > len(buf):
-                    return None
-                raw, pos = buf[pos:pos + size], pos + size
-            elif wire == 5:
-                if pos + 4 > len(buf):
-                    return None
-                raw, pos = buf[pos:pos + 4], pos + 4
-            else:
-                return None
-            field = by_number.get(number)
-            if field is None or wire != _WIRE_TYPES[field[1]]:
-                continue
-            name, kind = field
+        return values.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = []
+        for i, value in enumerate(values.to_pylist()):
+            try:
+                texts.append(value.decode())
+            except UnicodeDecodeError:
+                texts.append(None)
+                ok[i] = False
+        return pa.array(texts, pa.string())
+
+
+def decode_all(payloads: pa.Array, message) -> pa.StructArray:
+    """Decode a column of messages together, one field of every message at a time; null for null or invalid bytes.
+
+    Of a field that a message repeats, the last value counts.
+    """
+    ok = payloads.is_valid().to_numpy(zero_copy_only=False).copy()
+    payloads = pa.concat_arrays([payloads.cast(pa.large_binary()).fill_null(b"")])
+    bounds = np.frombuffer(payloads.buffers()[1], np.int64)[payloads.offset:payloads.offset + len(payloads) + 1]
+    data = np.frombuffer(payloads.buffers()[2] or b"\0", np.uint8)
+    data = data if len(data) else np.zeros(1, np.uint8)
+    at, end = bounds[:-1].copy(), bounds[1:]
+    raw = {number: np.zeros(len(at), np.uint64) for number, _, _ in message}
+    start = {number: np.zeros(len(at), np.int64) for number, _, kind in message if kind == "string"}
+    while len(rows := np.flatnonzero(ok & (at < end))):
+        key, place, whole = _read_varints(data, at[rows], end[rows])
+        number, wire = key >> np.uint64(3), key & np.uint64(7)
+        value, after, complete = _read_varints(data, place, end[rows])
+        fixed = np.select([wire == 1, wire == 5], [8, 4], 0)
+        sized = wire == 2
+        fits = value <= (end[rows] - np.minimum(after, end[rows])).astype(np.uint64)
+        length = np.where(sized & fits, value, 0).astype(np.int64)
+        at[rows] = np.where(fixed > 0, place + fixed, after + length)
+        ok[rows] = whole & (number > 0) & np.isin(wire, [0, 1, 2, 5]) & np.where(fixed > 0, True, complete) & (fits | ~sized) & (at[rows] <= end[rows])
+        for known, _, kind in message:
+            mine = (number == known) & (wire == _WIRE_TYPES[kind]) & ok[rows]
+            raw[known][rows[mine]] = value[mine]
             if kind == "string":
-                out[name] = bytes(raw).decode("utf-8")
-            elif kind == "int32":
-                out[name] = _signed(raw, 32)
-            elif kind == "int64":
-                out[name] = _signed(raw, 64)
-            else:
-                out[name] = raw != 0
-    except (ValueError, UnicodeDecodeError):
-        return None
-    return out
+                start[known][rows[mine]] = after[mine]
+    columns = []
+    for known, _, kind in message:
+        if kind == "string":
+            columns.append(_as_text(_slices(data, start[known], np.where(ok, raw[known], 0).astype(np.int64)), ok))
+        elif kind == "bool":
+            columns.append(pa.array(raw[known] != 0))
+        else:
+            columns.append(pa.array(raw[known].astype(np.uint32).view(np.int32) if kind == "int32" else raw[known].view(np.int64)))
+    return pa.StructArray.from_arrays(columns, [name for _, name, _ in message], mask=pa.array(~ok))
 
 
 def decoder(message):
-    """A vectorised column function: proto3 bytes to a struct of the message's fields."""
-    schema = message_schema(message)
-    names = [name for _, name, _ in message]
-
-    def decode_batch(payloads: pd.Series) -> pd.DataFrame:
-        rows = [decode_one(None if p is None else bytes(p), message) for p in payloads]
-        frame = pd.DataFrame([r if r is not None else {n: None for n in names} for r in rows],
-                             columns=names)
-        for _, name, kind in message:
-            if kind in ("int32", "int64"):
-                frame[name] = frame[name].astype("Int32" if kind == "int32" else "Int64")
-            elif kind == "bool":
-                frame[name] = frame[name].astype("boolean")
-        return frame
-
-    return F.pandas_udf(decode_batch, schema)
+    """A column function over Arrow batches: proto3 bytes to a struct of the message's fields."""
+    def decode_batch(payloads: pa.Array) -> pa.Array:
+        return decode_all(payloads, message)
+
+    return F.arrow_udf(decode_batch, message_schema(message))

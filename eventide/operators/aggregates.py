@@ -14,20 +14,12 @@ def count_by(df: DataFrame, keys: list[str] | None = None, name: str = "count")
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def total_by(df: DataFrame, keys: list[str], value: Column, name: str = "total") -> DataFrame:
-    """Sum of an expression per key."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(name))
-
 
 def average_by(df: DataFrame, keys: list[str], value: str, name: str = "avg") -> DataFrame:
     """Mean of the non-null values per key; null when a key has none."""
     return df.groupBy(*keys).agg(F.avg(F.col(value)).alias(name))
 
 
-def distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Each combination of values once."""
-    return df.select(*columns).distinct()
-
 
 def latest_by_key(df: DataFrame, keys: list[str], columns: list[str], order: list[str],
                   ignore_nulls: bool = True) -> DataFrame:

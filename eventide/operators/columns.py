@@ -6,22 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, keep: list[str] | None = None, rename: dict[str, str] | None = None,
-            drop: list[str] | None = None) -> DataFrame:
-    """Choose, rename and drop columns."""
-    out = df.select(*keep) if keep else df
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    if drop:
-        out = out.drop(*drop)
-    return out
-
-
-def flatten(df: DataFrame, column: str, prefix: str = "") -> DataFrame:
-    """Lift the fields of a struct column to top-level columns."""
-    fields = df.schema[column].dataType.fieldNames()
-    others = [F.col(c) for c in df.columns if c != column]
-    return df.select(*others, *[F.col(column).getField(f).alias(prefix + f) for f in fields])
 
 
 def flatten_window(df: DataFrame, column: str = "window") -> DataFrame:

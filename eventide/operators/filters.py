@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.joins import MAX_BROADCAST_BYTES, join_table
+
 
 def above(df: DataFrame, column: str, threshold: float = 1000) -> DataFrame:
     """Rows whose value is strictly greater than the threshold; nulls drop out."""
@@ -12,22 +14,12 @@ def above(df: DataFrame, column: str, threshold: float = 1000) -> DataFrame:
 
 
 def matching(df: DataFrame, column: str, values: list | DataFrame,
-             value_column: str = "entry", max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Rows whose value exactly equals an entry of a list (or of a one-column table).
-
-    A Python list becomes an ``IN`` set. A table is deduplicated and, when it
-    holds at most ``max_broadcast_rows`` entries, sent to every task for a
-    broadcast semi-join, so the filtered side is not shuffled; a larger list is
-    joined with a shuffle. Null never matches.
-    """
+             value_column: str = "entry", max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Rows whose value exactly equals an entry of a list (or of a one-column table). Null never matches."""
     if not isinstance(values, DataFrame):
         return df.where(F.col(column).isin(list(values)))
-    entries = values.select(F.col(value_column).alias("_entry")).where(
-        F.col("_entry").isNotNull()).distinct()
-    n = entries.count()
-    if n <= max_broadcast_rows:
-        entries = F.broadcast(entries)
-    return df.join(entries, F.col(column) == F.col("_entry"), "left_semi")
+    entries = values.select(F.col(value_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+    return join_table(df, entries, column, "left_semi", max_broadcast_bytes).select(df.columns)
 
 
 def flag_like(df: DataFrame, column: str, pattern: str = "%stairs%",

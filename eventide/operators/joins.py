@@ -5,55 +5,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the estimated size of a side sent to every task.
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+from eventide.functions.times import deadline
+from eventide.operators.sizes import planned_bytes
 
+#: Largest table sent to every task, by the size of its files; in memory it may take several times as much.
+MAX_BROADCAST_BYTES = 64 << 20
+#: Copies of a larger table, over which the rows of each key are dealt out.
+SPREAD = 8
 
-def _width(data_type) -> int:
-    name = data_type.typeName()
-    if name in ("string", "binary"):
-        return 32
-    if name in ("byte", "boolean"):
-        return 1
-    if name in ("short",):
-        return 2
-    if name in ("integer", "float", "date"):
-        return 4
-    if name in ("struct", "array", "map"):
-        return 64
-    return 8
 
+def join_table(rows: DataFrame, table: DataFrame, on: str, how: str = "inner",
+               max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Join rows (of a table or a stream) to a bounded table by a column of equal name.
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Rows times an estimated row width: a size check that needs only a count."""
-    width = sum(_width(f.dataType) for f in df.schema.fields) or 1
-    return df.count() * width
-
-
-def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> bool:
-    """Whether a bounded table is small enough to broadcast."""
-    return estimated_bytes(df) <= max_bytes
-
-
-def sized_broadcast(df: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a side for broadcast if its checked size allows; else leave it to a shuffle join."""
-    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
+    A table of known and small size goes to every task. A larger one is shuffled in ``SPREAD``
+    copies, each of which meets its part of a key's rows, so that a busy key is no single task's work.
+    """
+    if planned_bytes(table) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(table), on, how)
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int")
+    copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("_part", part).join(copies, [on, "_part"], how).drop("_part")
 
 
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], strategy: str = "merge",
-              max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+              max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Inner-join a fact table to dimensions in order.
 
     ``dims`` holds ``(dimension, fact_key, dim_key)``; ``fact_key`` may be a
     column brought in by an earlier dimension. ``strategy`` is ``"merge"``
     (shuffle both sides and sort-merge) or ``"broadcast"`` (send each
-    dimension whose checked size fits to every task, leaving the fact
+    dimension whose known size fits to every task, leaving the fact
     unshuffled; a dimension beyond the bound falls back to a shuffle join).
     """
     out = fact
     for dim, fact_key, dim_key in dims:
         if strategy == "broadcast":
-            side = sized_broadcast(dim, max_broadcast_bytes)
+            side = F.broadcast(dim) if planned_bytes(dim) <= max_broadcast_bytes else dim
         elif strategy == "merge":
             side = dim.hint("merge")
         else:
@@ -63,20 +51,19 @@ def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], strategy:
 
 
 def enrich(events: DataFrame, table: DataFrame, on: str, how: str = "inner",
-           max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+           max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Add attributes of a bounded table to events (a stream or a table).
 
-    The table is read once; it is broadcast when its checked size allows.
     Events without a partner drop out of an inner join.
     """
-    return events.join(sized_broadcast(table, max_broadcast_bytes), on=on, how=how)
+    return join_table(events, table, on, how, max_broadcast_bytes)
 
 
 def interval_condition(left_key: Column, right_key: Column, left_time: Column,
                        right_time: Column, within: str) -> Column:
     """Equal keys and ``left_time <= right_time <= left_time + within``."""
     return ((left_key == right_key) & (right_time >= left_time)
-            & (right_time <= left_time + F.expr(f"INTERVAL {within}")))
+            & (right_time <= deadline(left_time, within)))
 
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

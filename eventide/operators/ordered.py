@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.sizes import task_count
 from eventide.session import checkpoint_root
 
 
@@ -35,7 +36,7 @@ def exclusive_running_max(df: DataFrame, value: str, order: list[str], out: str
     Null when no earlier row has a value. Rows equal in every order column
     are ordered arbitrarily among themselves.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or task_count(df)
     checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order]) \
         .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)

@@ -38,14 +38,6 @@ def velocity_alerts(df: DataFrame, key: str, time: str, id_column: str,
     return counts.where(F.col(name) > F.lit(threshold))
 
 
-def deduplicate(df: DataFrame, keys: list[str], time: str, watermark: str = "5 seconds") -> DataFrame:
-    """Drop repeats of the same keys and event time; on a stream, rows behind
-    the watermark are dropped and the seen-set of old times is expired."""
-    if df.isStreaming:
-        df = df.withWatermark(time, watermark)
-        return df.dropDuplicates(keys + [time])
-    return df.dropDuplicates(keys + [time])
-
 
 def latest_windows(df: DataFrame, n: int = 5, order: str = "window_start") -> DataFrame:
     """The ``n`` rows with the latest windows, newest first."""

@@ -150,7 +150,7 @@ def export_writer(log: str, topic: str = EXPORT_TOPIC, partitions: int = 3):
         if batch.isEmpty():
             return
         write_topic(batch, log, topic, "department", ["department", "avg_salary"],
-                    partitions=partitions, offset_base=batch_id << 44)
+                    partitions=partitions, batch_id=batch_id)
     return publish
 
 

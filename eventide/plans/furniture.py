@@ -62,10 +62,6 @@ def furniture_orders_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_orders(topic_rows(spark, data_dir, TOPIC))
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """Row count as a one-row table."""
-    return df.agg(F.count(F.lit(1)).alias("count"))
-
 
 # Reference SQL (DuckDB) of the average price per furniture kind.
 FURNITURE_RUNNING_AVG_PRICE_SQL = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,9 +51,11 @@ def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_warehouse_load(spark: SparkSession, data_dir: str, database: str = "retail",
-                          table: str = "online_retail", location: str | None = None) -> DataFrame:
+                          table: str | None = None, location: str | None = None) -> DataFrame:
     """Create the database if missing, drop and recreate the typed table and load
-    it; rejected rows go with their reason to ``<table>_rejects``."""
+    it; rejected rows go with their reason to ``<table>_rejects``. Without a name, each
+    load has a table of its own, so that it leaves the results of earlier ones alone."""
+    table = table or f"online_retail_{uuid.uuid4().hex[:12]}"
     parsed = parse_rows(read_table(spark, data_dir, RETAIL_ROWS))
     if location is None and not spark.catalog.databaseExists(database):
         location = scratch_path(spark, f"warehouse-{database}")

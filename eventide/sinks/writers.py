@@ -55,13 +55,14 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
 
 
 def topic_envelopes(df: DataFrame, topic: str, key: str | None, value_columns: list[str],
-                    partitions: int, log_time=None, offset_base: int = 0) -> DataFrame:
+                    partitions: int, log_time=None, batch_id: int = 0) -> DataFrame:
     """Rows as keyed UTF-8 JSON messages of a stored log.
 
     A keyed message goes to the partition of its key's hash, so one key's
     messages keep their order; unkeyed messages are spread at random.
-    Offsets rise within a partition in the order of the rows (with gaps) and start at
-    ``offset_base``. Every task writes its own rows, whatever the number of partitions.
+    Offsets rise within a partition in the order of the rows (with gaps) and those of a later
+    ``batch_id`` are higher. Every task writes its own rows, whatever the number of partitions; it
+    may have up to 16 million, and there may be a million tasks and half a million batches.
     """
     key_bytes = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")
     part = F.when(key_bytes.isNull(), F.floor(F.rand(17) * partitions).cast("int")) \
@@ -69,17 +70,26 @@ def topic_envelopes(df: DataFrame, topic: str, key: str | None, value_columns: l
     msgs = df.select(key_bytes.alias("msg_key"),
                      F.encode(encode_json(value_columns), "UTF-8").alias("payload"),
                      part.alias("partition_id"))
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    offset = F.when(row < 1 << 24, F.lit(batch_id << 44) + F.spark_partition_id().cast("long") * (1 << 24) + row) \
+        .otherwise(F.raise_error(F.lit("a task has more messages than it has offsets")).cast("long"))
     return msgs.select(F.lit(topic).alias("topic"), "partition_id",
-                       (F.lit(offset_base) + F.monotonically_increasing_id()).alias("offset_id"),
+                       offset.alias("offset_id"),
                        "msg_key", "payload",
                        (log_time if log_time is not None else F.current_timestamp()).alias("log_time"))
 
 
 def write_topic(df: DataFrame, log_path: str, topic: str, key: str | None,
-                value_columns: list[str], partitions: int = 3, offset_base: int = 0) -> None:
-    """Publish rows to a topic of a stored log (a Parquet folder of envelopes)."""
-    topic_envelopes(df, topic, key, value_columns, partitions, offset_base=offset_base) \
-        .write.mode("append").parquet(log_path)
+                value_columns: list[str], partitions: int = 3, batch_id: int | None = None) -> None:
+    """Publish rows to a topic of a stored log (a Parquet folder of envelopes).
+
+    With a ``batch_id`` the batch has its own folder in the log, which a retry replaces.
+    """
+    msgs = topic_envelopes(df, topic, key, value_columns, partitions, batch_id=batch_id or 0)
+    if batch_id is None:
+        msgs.write.mode("append").parquet(log_path)
+    else:
+        msgs.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
 
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str, key: str | None,

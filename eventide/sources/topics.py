@@ -41,7 +41,7 @@ def read_topic(spark: SparkSession, log_path: str, topic: str | list[str] | None
         df = df.where(F.col("partition_id").isin([int(p) for p in partitions]))
     if start_offset is not None:
         df = df.where(F.col("offset_id") >= F.lit(int(start_offset)))
-    return df
+    return df.select(*ENVELOPE_COLUMNS)
 
 
 def _kafka_envelope(df: DataFrame) -> DataFrame:

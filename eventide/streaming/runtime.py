@@ -208,9 +208,3 @@ def start_published(df: DataFrame, name: str, keys: list[str], path: str, checkp
         spark.catalog.refreshTable(name)
 
     return start_batches(df, write_and_refresh, checkpoint, mode=mode, every=every, available_now=available_now)
-
-
-def stop_all(spark: SparkSession) -> None:
-    """Stop every active streaming query of the session."""
-    for q in spark.streams.active:
-        q.stop()

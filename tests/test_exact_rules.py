@@ -4,12 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from eventide.functions.payloads import classify_payloads, decode_json
+from eventide.functions.payloads import TOPIC_SCHEMAS, classify_payloads, decode_json
 from eventide.functions.times import from_epoch_fractional, from_epoch_seconds
 from eventide.operators.aggregates import count_by
 from eventide.plans.retail import customer_spend, parse_rows
 from eventide.plans.sensors import count_first_seen
-from eventide.plans.topics import accepted, topic_partition_replay
+from eventide.plans.topics import accepted, quarantine, quarantined, topic_partition_replay
 from eventide.sinks.writers import read_written_csv, write_csv
 from eventide.sources.files import stream_table_file
 from eventide.streaming import runtime
@@ -64,10 +64,15 @@ def test_replay_is_in_offset_order_over_many_files(spark, sf0001, tmp_path):
     assert topic_partition_replay(spark, str(tmp_path), partitions=[]).count() == 0
 
 
-def test_ok_messages_are_passed_on_decoded(spark, sf0001):
-    msgs = spark.read.parquet(f"{sf0001}/topic_messages.parquet")
-    rows = accepted(msgs, "payments").collect()
-    assert rows and all(r.transaction_id is not None and r.amount is not None for r in rows)
+def test_messages_are_passed_on_decoded_or_quarantined(spark, sf0001, tmp_path):
+    msgs = spark.read.parquet(f"{sf0001}/topic_messages.parquet").where("topic in ('payments', 'orders')")
+    status = quarantine(msgs, str(tmp_path / "checked")).groupBy("status").count().collect()
+    ok = accepted(spark, str(tmp_path / "checked"), "payments")
+    assert ok.count() + accepted(spark, str(tmp_path / "checked"), "orders").count() == dict(status)["ok"]
+    whole = decode_json(msgs.where("topic = 'payments'"), TOPIC_SCHEMAS["payments"], keep=["topic", "partition_id", "offset_id"]).dropna()
+    assert sorted(ok.collect()) == sorted(whole.collect())
+    bad = quarantined(spark, str(tmp_path / "checked")).join(msgs.withColumnRenamed("payload", "raw"), ["topic", "partition_id", "offset_id"])
+    assert bad.count() == msgs.count() - dict(status)["ok"] and bad.where("not payload <=> raw").isEmpty()
 
 
 def test_view_follows_the_stream(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Jobs without reference SQL: model accuracy, approximate counts, UDFs, Protobuf, plans."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from eventide.operators.aggregates import word_count
@@ -54,9 +56,10 @@ def test_udfs_agree_with_builtin_length(spark, sf001):
 
 
 def test_protobuf_decode_matches_sequential_decoder(spark, sf001):
-    from eventide.functions.protobuf import EMPLOYEE_MESSAGE, decode_one
+    from eventide.functions.protobuf import EMPLOYEE_MESSAGE
     from eventide.plans.common import log_path
     from eventide.sources.topics import read_topic
+    from tests.sequential_protobuf import decode_one
     rows = [tuple(r) for r in employees.employee_protobuf_decode(spark, sf001).collect()]
     payloads = [r.payload for r in read_topic(spark, log_path(sf001), "employee_proto").collect()]
     names = [n for _, n, _ in EMPLOYEE_MESSAGE]
@@ -96,3 +99,24 @@ def test_topic_filter_reaches_scan(spark, sf001):
     df = web.web_status_per_minute(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,web_logs)]" in plan
+
+
+def test_payload_sizes_are_those_of_the_records(spark, sf001):
+    from eventide.functions.protobuf import EMPLOYEE_MESSAGE, encode
+    rows = topic_rows(spark, sf001, "employee_data").withColumn("proto", encode(EMPLOYEE_MESSAGE)).collect()
+    want = {}
+    for r in rows:
+        n = want.setdefault(r.department, [0, 0, 0])
+        record = {c: r[c] for c in employees.FIELDS}
+        n[0] += 1
+        n[1] += len(json.dumps(record, separators=(",", ":"), ensure_ascii=False).encode())
+        n[2] += len(r.proto)
+    assert {r.department: [*r][1:] for r in employees.employee_payload_size_report(spark, sf001).collect()} == want
+
+
+def test_head_of_a_topic_is_its_earliest_messages(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/topic_messages.parquet").where("topic = 'furniture_orders'")
+    first = sorted((r.log_time, r.partition_id, r.offset_id, r.payload) for r in log.collect())[:7]
+    got = topics.topic_head_rows(spark, sf001, n=7).collect()
+    assert [(r.log_time, r.partition_id, r.offset_id) for r in got] == [x[:3] for x in first]
+    assert [r.value for r in got] == [x[3] and x[3].decode("utf-8", "replace") for x in first]

@@ -1,8 +1,12 @@
-"""Proto3 encoding as a Spark expression against the wire-format decoder."""
+"""Proto3 encoding and decoding of whole columns against a decoder of single messages."""
 
+import random
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventide.functions import protobuf
+from tests.sequential_protobuf import decode_one
 
 EMP = protobuf.EMPLOYEE_MESSAGE
 COLS = "emp_id string, employee_name string, department string, state string, salary int, " \
@@ -39,9 +43,17 @@ def test_truncated_and_unknown_fields(spark):
     good = b"\x0a\x02E1\x28\x05"
     with_unknown = good + b"\x58\x07" + b"\x62\x01z"
     cases = [good[:-1], good[:3], with_unknown, None, b"\x0a\x02\xff\xfe"]
-    got = [protobuf.decode_one(c, EMP) for c in cases]
+    got = [decode_one(c, EMP) for c in cases]
     assert got[0] is None and got[1] is None and got[3] is None and got[4] is None
     assert got[2]["emp_id"] == "E1" and got[2]["salary"] == 5
     df = spark.createDataFrame([(c,) for c in cases], "p binary")
     decoded = df.select(protobuf.decoder(EMP)(F.col("p")).alias("m")).select("m.emp_id").collect()
     assert [r.emp_id for r in decoded] == [None, None, "E1", None, None]
+
+
+def test_damaged_messages_decode_alike():
+    rng = random.Random(8)
+    parts = [b"\x0a\x02E1", b"\x28\x05", b"\x48\x01", b"\x40" + b"\xff" * 9 + b"\x01", b"\x12\x03\xc3\xa9x", b"\x5d\1\2\3\4", b"\x61" + b"z" * 8, b"\x28\x80\x00"]
+    messages = [b"".join(rng.choices(parts, k=rng.randrange(6))) for _ in range(500)]
+    messages += [m[:rng.randrange(len(m) + 1)] + bytes(rng.choices(range(256), k=rng.randrange(3))) for m in messages] + [None, b""]
+    assert protobuf.decode_all(pa.array(messages, pa.binary()), EMP).to_pylist() == [decode_one(m, EMP) for m in messages]
