@@ -1,10 +1,12 @@
 """Personal data in texts: fixed forms, and what stands where such data usually stand.
 
-Addresses, card and phone numbers are found by their form. They are the seeds: the word
-before them makes a pattern, such as ``tel:``. Patterns and the values that follow them
-form a graph, on which confidence is passed on in turns: a pattern is as good as the mean
-of its values, a value is as good as its patterns together suggest. Values of another
-form that follow a trusted pattern are reported too, under the kind of its seeds.
+Addresses, card and phone numbers are found by their form. They are the seeds: the one and
+the two words before them make patterns, such as ``tel:`` and ``my tel:``. Patterns and the
+values that follow them form a graph, on which confidence is passed on in turns. A value is as
+good as its patterns together suggest; a pattern is as good as the mean of its values, each
+judged by its *other* patterns alone, so that no pattern proves itself. Values found in one
+round count like seeds in the next and so lead to new patterns. Values of another form that
+follow a trusted pattern are reported too, under the kind that the pattern mostly comes before.
 """
 
 from __future__ import annotations
@@ -28,9 +30,17 @@ _GROUP = r"[^\s0-9]*+[0-9]\S*+"
 OTHER = rf"(?<!\S){_GROUP}(?:(?<![,;:.!?])\x20{_GROUP})*+"
 #: A character without which a form cannot match.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
-ROUNDS = 3
-#: A pattern is trusted with so many distinct seeds and this confidence.
+ROUNDS = 4
+#: A pattern is trusted with so many distinct values that are known or themselves trusted, and this confidence.
 SEEDS, TRUST = 3, 0.8
+#: Longer words make no pattern.
+LONGEST = 64
+
+
+def _words_before(gap: Column, count: int) -> Column:
+    """The last ``count`` words of the text before a match, in small letters; empty if they are overlong."""
+    words = F.substring_index(F.rtrim(F.translate(gap, "\t\n\r\v\f", "     ")), " ", -count)
+    return F.when(F.char_length(words) <= count * LONGEST, F.lower(words)).otherwise("")
 
 
 def _found(text: Column, kind: str, form: str) -> Column:
@@ -38,7 +48,7 @@ def _found(text: Column, kind: str, form: str) -> Column:
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1))
     rows = F.transform(pairs, lambda p, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("turn"), p["0"].alias("value"), F.char_length(p["1"]).alias("gap"),
-        F.lower(F.regexp_extract(F.right(p["1"], F.lit(64)), r"(\S++)\s*$", 1)).alias("pattern")))
+        _words_before(p["1"], 1).alias("pattern"), _words_before(p["1"], 2).alias("context")))
     return F.when(F.contains(text, F.lit(NEEDS[kind])) if kind in NEEDS else F.lit(True),
                   F.filter(rows, lambda r: r["value"].isNotNull()))
 
@@ -57,22 +67,28 @@ def _passes(kind: Column, value: Column) -> Column:
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:
-    """``pattern`` and ``as_kind`` for patterns that mostly come before personal data.
+    """``words`` and ``as_kind`` for patterns that mostly come before personal data.
 
-    ``found`` has ``pattern``, ``kind`` and ``value``; the kind ``other`` is not known to be personal.
+    ``found`` has ``pattern``, ``context``, ``kind`` and ``value``; the kind ``other`` is not known to be personal.
     """
-    links = stored(found.where("pattern != ''").groupBy("pattern", "value").agg(
-        F.min(F.when(F.col("kind") != "other", F.col("kind"))).alias("seed")), "pattern-links")
-    seeds = links.where("seed is not null").groupBy("pattern").agg(
-        F.count("*").alias("seeds"), F.mode("seed", True).alias("as_kind")).where(F.col("seeds") >= SEEDS)
-    links = stored(links.join(seeds, "pattern"), "seeded-links")
-    values = links.select("value", F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0).alias("score")).groupBy("value").agg(F.max("score").alias("score"))
-    for _ in range(ROUNDS):
-        patterns = links.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust"))
-        suggested = 1 - F.exp(F.sum(F.log(1 - F.least("trust", F.lit(0.999)))))
-        values = stored(links.join(patterns, "pattern").groupBy("value").agg(
-            F.when(F.max("seed").isNotNull(), 1.0).otherwise(suggested).alias("score")), "value-scores")
-    return patterns.where(F.col("trust") >= TRUST).join(seeds, "pattern").select("pattern", "as_kind")
+    links = found.select("value", "kind", F.explode(F.array_distinct(F.array("pattern", "context"))).alias("words")).where("words != ''")
+    links = stored(links.groupBy("words", "value").agg(F.min(F.when(F.col("kind") != "other", F.col("kind"))).alias("seed")), "pattern-links")
+    doubt = F.log(1 - F.least(F.coalesce("trust", F.lit(0.0)), F.lit(0.999)))
+    judged = links.select("words", "value", F.col("seed").alias("as_kind"), F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0).alias("score"))
+    for turn in range(ROUNDS):
+        good = F.col("score") >= TRUST
+        patterns = stored(judged.groupBy("words").agg(
+            F.avg("score").alias("trust"), F.count_if(good).alias("support"), F.mode(F.when(good, F.col("as_kind")), True).alias("as_kind"))
+            .where((F.col("support") >= SEEDS) & (F.col("trust") > 0)).select("words", "as_kind", "trust"), "patterns")
+        if turn == ROUNDS - 1:
+            break
+        # Only values after some pattern can be judged anew; all others keep to their seeds.
+        reached = links.join(patterns, "words").groupBy("value").agg(
+            F.sum(doubt).alias("doubts"), F.max_by("as_kind", "trust").alias("suggested"))
+        judged = links.join(patterns.select("words", "trust"), "words", "left").join(reached, "value", "left").select(
+            "words", "value", F.coalesce("seed", "suggested").alias("as_kind"),
+            F.when(F.col("seed").isNotNull(), 1.0).otherwise(1 - F.exp(F.coalesce("doubts", F.lit(0.0)) - doubt)).alias("score"))
+    return patterns.where(F.col("trust") >= TRUST).select("words", "as_kind")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -85,7 +101,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     forms = [_found(text, kind, form) for kind, form in FORMS.items()] + [_found(text, "other", OTHER)]
     hits = F.when(text.rlike("[0-9@]"), F.concat(*(F.coalesce(f, F.array().cast(
-        "array<struct<kind:string,turn:int,value:string,gap:int,pattern:string>>")) for f in forms)))
+        "array<struct<kind:string,turn:int,value:string,gap:int,pattern:string,context:string>>")) for f in forms)))
     before = Window.partitionBy("row", "kind").orderBy("turn")
     size = F.char_length("value")
     other = F.col("kind") == "other"
@@ -107,7 +123,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     patterns = trusted_patterns(found.where((other & (F.col("value") != "")) | sure))
     place = lambda kind: F.array_position(F.array(*map(F.lit, FORMS)), kind).cast("int")
     span = lambda kind: F.struct(place(kind).alias("place"), kind.alias("kind"), "start", "end")
-    rows = (found.join(patterns.withColumnRenamed("pattern", "p"), (F.col("pattern") == F.col("p")) & other & (F.col("value") != ""), "left")
+    marked = found.withColumn("unknown", other & (F.col("value") != ""))
+    for column in ("context", "pattern"):
+        marked = marked.join(patterns.toDF("words", f"{column}_kind"), (F.col(column) == F.col("words")) & F.col("unknown"), "left").drop("words")
+    rows = (marked.withColumn("as_kind", F.coalesce("context_kind", "pattern_kind"))
             .groupBy("row").agg(
                 F.first("doc_id").alias("doc_id"),
                 F.array_sort(F.collect_list(F.when(sure, span(F.col("kind"))))).alias("base"),

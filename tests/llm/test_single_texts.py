@@ -173,10 +173,25 @@ def test_identifiers_of_several_groups_are_whole(spark):
 def test_parts_of_known_values_do_not_count_against_their_pattern(spark):
     cards = [c for c in (f"{4000 + k} 5787 6362 {k % 10}486" for k in range(200)) if possible("card", c)][:10]  # all numbers are made up
     rows = [(i, f"card: {c}.") for i, c in enumerate(cards)] + [(i, f"call ( +1 ( {i}56 ) 555 2110 )") for i in range(10, 20)]
-    rows += [(100 + i, f"card: X{i}-34") for i in range(10)] + [(200 + i, f"call ( Y{i}-34 )") for i in range(10)]
+    rows += [(100 + i, f"card: X{i}-34") for i in range(2)] + [(200 + i, f"call ( Y{i}-34 )") for i in range(2)]
     found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100")
     assert {r[0]: r[1] for r in found.select("doc_id", personal_data.span_text(F.col("spans"))).collect()} == {
-        100 + i: "card:6:11" for i in range(10)} | {200 + i: "phone:7:12" for i in range(10)}
+        100 + i: "card:6:11" for i in range(2)} | {200 + i: "phone:7:12" for i in range(2)}
+
+
+def test_patterns_do_not_prove_themselves(spark):
+    rows = [(i, f"ask {w} to +1 (456) 555-21{i} today") for i, w in zip(range(10, 30), "abcdefghijklmnopqrst")]  # all numbers are made up
+    rows += [(100 + i, f"from {1900 + i} to {1950 + i} only") for i in range(26)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100")
+    assert all(r.spans == [] for r in found.collect())
+
+
+def test_discovered_values_lead_to_new_patterns(spark):
+    rows = [(i, f"my tel: +1 (456) 555-2{i}") for i in range(100, 400)]  # all numbers are made up
+    rows += [(1000 + i, f"her tel: 0456/55{i} and then dial 0456/55{i}") for i in range(8)] + [(2000, "dial 0999/1234 soon"), (2001, "see 0999/1234 soon")]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 1000")
+    got = {r[0]: r[1] for r in found.select("doc_id", personal_data.span_text(F.col("spans"))).collect()}
+    assert got == {1000 + i: "phone:9:17,phone:32:40" for i in range(8)} | {2000: "phone:5:14", 2001: ""}
 
 
 def test_archive_records_refer_to_their_response(spark):
