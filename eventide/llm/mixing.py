@@ -1,12 +1,16 @@
 """Mixing sources to target shares of words by entropy balancing.
 
-Each source has a target number of words. Among all rates at which documents could be
-taken, the wanted ones stay closest, in relative entropy, to given base rates while they
-meet every target. The dual of that problem is convex, with one multiplier for each
-source; a document's rate is its base rate times the exponential of its source's
-multiplier, up to a cap. Newton steps find the multipliers from totals that Spark
-groups. Rates then become whole copies from the longest document to the shortest, each
-making good what the ones before it took too much or too little.
+Each source has a target number of words. Sources differ in how long their documents are, so
+taking more of one would also shift the mix towards its lengths; each class of lengths is
+therefore to keep its share of all words. Among all rates at which documents could be taken,
+the wanted ones stay closest, in relative entropy, to given base rates while they meet the
+targets of the sources, and those of the length classes as far as these allow.
+
+The dual of that problem is convex, with a multiplier for each source and each class; a
+document's rate is its base rate times the exponential of both, up to a cap. Newton steps
+find the multipliers from totals that Spark groups by source and class. Rates then become whole
+copies from the longest document to the shortest, each making good what the ones before
+it took too much or too little.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from eventide.llm.common import stored
 
 #: Documents that are rounded together; a larger source is cut by hash.
 ROUNDED = 50_000
+#: How strongly the multipliers of length classes are held to zero, in parts of their targets.
+SOFT = 0.5
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -47,27 +53,49 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, cap
     return sources.select("source", "source_size", target.alias("target"))
 
 
-def balanced_multipliers(sizes: DataFrame, targets: DataFrame, cap: float, rounds: int = 40) -> DataFrame:
-    """``source`` and the ``multiplier`` at which its documents' rates add up to its target, by Newton steps.
+def _by_class(values: dict[int, float]) -> Column:
+    """The value of a row's length class."""
+    pairs = F.create_map(*(F.lit(x) for pair in (values or {0: 0.0}).items() for x in pair))
+    return F.coalesce(F.try_element_at(pairs, F.col("length_class")), F.lit(0.0))
 
-    ``sizes`` has ``source``, ``size`` and ``base``, each document's rate before balancing.
+
+def balanced_multipliers(sizes: DataFrame, targets: DataFrame, cap: float, rounds: int = 40) -> tuple[DataFrame, dict[int, float]]:
+    """``source`` and its ``multiplier``, and the multiplier of each length class, by Newton steps.
+
+    ``sizes`` has ``source``, ``size``, ``length_class`` and ``base``, each document's rate before
+    balancing. Each step moves every class (there are at most 64) and every source by its own Newton
+    step on the logarithm of its words, the sources also making good what the classes move. The
+    classes' multipliers are held back by ``SOFT``, since sources at their cap may leave
+    no room for them. Once they hardly move, further steps make the sources exact.
     """
-    cells = stored(sizes.groupBy("source", "base").agg(F.sum("size").alias("size")), "mixing-cells")
-    now = stored(targets.where("target > 0").select("source", "target", F.lit(0.0).alias("multiplier")), "multipliers")
-    for _ in range(rounds):
-        rate = F.col("base") * F.exp("multiplier")
-        taken = cells.join(now.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).groupBy("source").agg(
-            F.first("target").alias("target"), F.first("multiplier").alias("multiplier"),
-            F.sum(F.col("size") * F.least(rate, F.lit(cap))).alias("total"),
-            F.sum(F.when(rate < cap, F.col("size") * rate).otherwise(0)).alias("slope"))
-        step = F.when(F.col("slope") > 0, (F.log("target") - F.log("total")) * F.col("total") / F.col("slope")).otherwise(-1.0)
-        off = F.abs(F.col("total") / F.col("target") - 1)
-        now = stored(taken.withColumn("off", off).withColumn("multiplier", F.when(off < 1e-9, F.col("multiplier")).otherwise(
-            F.col("multiplier") + F.greatest(F.least(step, F.lit(5.0)), F.lit(-5.0)))).select("source", "target", "multiplier", "off"), "multipliers")
-        if (now.agg(F.max("off")).first()[0] or 0) < 1e-9:
+    cells = stored(sizes.where("size > 0").groupBy("source", "length_class", "base").agg(F.sum("size").alias("size")), "mixing-cells")
+    words = {r.length_class: r.size for r in cells.groupBy("length_class").agg(F.sum("size").alias("size")).orderBy("length_class").collect()}
+    n, mu, moving = len(words), np.zeros(len(words)), bool(words)
+    goal = np.array(list(words.values()), float) / max(sum(words.values()), 1) * (targets.agg(F.sum("target")).first()[0] or 0.0)
+    now = stored(targets.where("target > 0").select(F.col("source").alias("s"), "target", F.lit(0.0).alias("multiplier")), "multipliers")
+    for turn in range(rounds if n else 0):
+        rate = F.col("base") * F.exp(F.col("multiplier") + _by_class(dict(zip(words, mu.tolist()))))
+        taken, slope = F.col("size") * F.least(rate, F.lit(cap)), F.when(rate < cap, F.col("size") * rate).otherwise(0.0)
+        by_class = lambda value: F.array(*(F.sum(F.when(F.col("length_class") == c, value).otherwise(0.0)) for c in words))
+        sums = stored(cells.join(now, F.col("source").eqNullSafe(F.col("s"))).groupBy("s", "target", "multiplier").agg(
+            F.sum(taken).alias("taken"), F.sum(slope).alias("slope"), by_class(taken).alias("taken_by"), by_class(slope).alias("slope_by")), "mixing-sums")
+        step = np.zeros(n)
+        if moving:
+            row = sums.agg(*(F.array(*(F.sum(F.col(c)[i]) for i in range(n))) for c in ("taken_by", "slope_by"))).first()
+            taken, slope = (np.maximum(np.array(x, float), 1e-9) for x in row)
+            step = (np.log(goal / taken) - SOFT * mu) / (slope / taken + SOFT)
+            step = np.clip(step - np.average(step, weights=goal), -1, 1)  # what moves all classes alike is the sources' part
+            moving = (turn < 2 or np.abs(step).max() > 0.05) and turn < rounds // 4
+        off = F.abs(F.col("taken") / F.col("target") - 1)
+        pushed = F.aggregate(F.zip_with("slope_by", F.array(*map(F.lit, step.tolist())), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        own = F.when(F.col("slope") > 0, ((F.log("target") - F.log("taken")) * F.col("taken") - pushed) / F.col("slope")).when(off < 1e-9, 0.0).otherwise(-1.0)
+        now = stored(sums.select("s", "target", F.when(F.lit(not step.any()) & (off < 1e-9), F.col("multiplier")).otherwise(
+            F.col("multiplier") + F.greatest(F.least(own, F.lit(5.0)), F.lit(-5.0))).alias("multiplier"), off.alias("off")), "multipliers")
+        mu = mu + step
+        if not step.any() and now.agg(F.max("off")).first()[0] < 1e-9:
             break
         now = now.drop("off")
-    return now.select("source", "multiplier")
+    return now.select(F.col("s").alias("source"), "multiplier"), dict(zip(words, mu.tolist()))
 
 
 def whole_copies(sizes: np.ndarray, rates: np.ndarray) -> np.ndarray:
@@ -98,15 +126,17 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     rows = (docs.withColumn("base", F.lit(1.0) if base is None else base)
             .select(F.col("doc_id").cast("long"), "source", F.xxhash64("text").alias("text_hash"), "base",
                     F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
-            .dropDuplicates(["doc_id", "source", "text_hash"]))
+            .dropDuplicates(["doc_id", "source", "text_hash"])
+            .withColumn("length_class", F.when(F.col("size") > 0, F.floor(F.log2("size"))).cast("int")))
     rows = stored(rows, "document-sizes")
     targets = stored(source_targets(rows, weights, share, cap), "targets")
-    rates = targets.join(balanced_multipliers(rows, targets, cap).withColumnRenamed("source", "s"),
+    multipliers, pushes = balanced_multipliers(rows, targets, cap)
+    rates = targets.join(multipliers.withColumnRenamed("source", "s"),
                          F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
     counts = rows.groupBy("source").count().withColumnRenamed("source", "c")
     rates = rates.join(counts, F.col("source").eqNullSafe(F.col("c")), "left").drop("c").withColumnRenamed("source", "s")
     tie = F.xxhash64("doc_id", "text_hash")
-    rate = F.coalesce(F.least(F.col("base") * F.exp("multiplier"), F.lit(cap)), F.lit(0.0))
+    rate = F.coalesce(F.least(F.col("base") * F.exp(F.col("multiplier") + _by_class(pushes)), F.lit(cap)), F.lit(0.0))
     planned = (rows.join(rates, F.col("source").eqNullSafe(F.col("s"))).withColumn("tie", tie)
                .withColumn("part", F.pmod("tie", F.ceil(F.col("count") / ROUNDED))).withColumn("rate", F.round(rate, 9)))
     columns = ["doc_id", "source", "text_hash", "size", "source_size", "target"]

@@ -152,6 +152,23 @@ def test_mix_meets_its_targets(spark):
     assert mix(df).count() == sum(r.copies for r in plan)
 
 
+def test_lengths_keep_their_shares_across_sources(spark):
+    # Source a has long documents and weight 5, source c short ones and weight 1; b has both.
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate([("a", 300), ("a", 40), ("b", 300), ("b", 40), ("b", 40), ("c", 40), ("c", 40), ("c", 300)] * 150)]
+    plan = mixing_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"), share=1.0, cap=4.0)
+    taken, size, target = Counter(), Counter(), {}
+    for r in plan.collect():
+        taken[r.source, r.size] += r.taken
+        size[r.source, r.size] += r.size
+        target[r.source] = r.target
+    rate = {k: taken[k] / size[k] for k in size}
+    assert all(abs(taken[s, 40] + taken[s, 300] - target[s]) <= 300 for s in "abc")
+    assert all(rate[s, 40] > 1.05 * rate[s, 300] for s in "abc")  # rates differ within each source
+    plain = sum(target[s] * size[s, 40] / (size[s, 40] + size[s, 300]) for s in "abc") / sum(target.values())
+    before, after = (sum(c[s, 40] for s in "abc") / sum(c.values()) for c in (size, taken))
+    assert abs(after - before) < 0.5 * abs(plain - before)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
