@@ -1,7 +1,7 @@
 """The text operators over whole tables: one function ``(spark, data_dir)`` for each job.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet.
+``benchmark`` (item_id, text), ``archive_responses`` (see :func:`web_archive.response_records`) and ``embeddings`` (vec_id, embedding) as Parquet.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (fingerprints, language, leaks, mixing, near_copies, pair_model, personal_data, repeats,
-                          source_terms, token_blocks, token_counts, top_scores)
+                          source_terms, token_blocks, token_counts, top_scores, web_archive)
 from eventide.llm.encoder import tokenizer_json
 from eventide.session import scratch_path
 from eventide.tables import read_table
@@ -43,6 +43,11 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(records.union(pages), model)
 
 
+def web_archive_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata and plain-text records of every archived response."""
+    return web_archive.derived_records(web_archive.response_records(read_table(spark, data_dir, "archive_responses")))
+
+
 def document_token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's token ids begin in the written corpus, how many they are, and their checksum."""
     path = f"{scratch_path(spark, 'token-blocks')}/table"

@@ -137,6 +137,19 @@ def test_unclosed_markup_takes_linear_time(opened):
     assert time.monotonic() - began < 20
 
 
+def test_dirty_responses_become_records(spark):
+    page = "<p>eins</p><p>zwölf</p>"
+    plain = b"HTTP/1.1 200 OK\ncontent-type: text/html;\n charset=iso-8859-1\nContent-Type: text/plain\n\n" + page.encode("latin-1")
+    packed = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Type: text/plain\r\n\r\n" + zlib.compress(b"abc " * 9999, wbits=31)[:60]
+    marked = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + page.encode("utf-16")
+    rows = [(1, plain, None), (2, packed, "length"), (3, packed, None), (4, marked, None), (5, b"HTTP/1.1 20", "disconnect"), (6, None, None)]
+    responses = spark.createDataFrame([(i, "http://a.example/", "192.0.2.1", bytearray(r) if r is not None else None, t) for i, r, t in rows],
+                                      "response_id long, target_uri string, ip_address string, response binary, truncated string")
+    records = web_archive.derived_records(web_archive.response_records(responses.withColumn("fetch_time", F.lit(None).cast("timestamp"))).coalesce(1)).collect()
+    texts = [r.content if r.problem is None else "problem" for r in records if r.record_type != "metadata"]
+    assert texts[0] == texts[3] == "eins\nzwölf" and texts[1].startswith("abc abc") and texts[2] == "problem" and texts[4:] == ["", ""]
+
+
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
