@@ -15,21 +15,25 @@ from eventide.session import scratch_path
 HANDED_OVER = "3m"
 
 
-def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``df.mapInArrow`` for rows with long texts, which travel in batches of few bytes instead of many rows.
-
-    The limit is a setting of the session and stays in force there. Workers wait for the
-    next task after this one, so they give back the memory that they no longer use.
-    """
+def map_groups(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` by workers that give back the memory they no longer use while they wait for the next task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", HANDED_OVER)
     return df.mapInArrow(run, schema)
 
 
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` for rows with long texts, which travel in batches of few bytes instead of many rows.
+
+    The limit is a setting of the session and stays in force there.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", HANDED_OVER)
+    return map_groups(df, function, schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read from there.
 
@@ -40,21 +44,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def planned_bytes(df: DataFrame) -> int:
-    """The optimiser's estimate of the size of ``df``; for a scan, from its files. Runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def task_count(df: DataFrame, task_bytes: int = 64 << 20) -> int:
-    """Shuffle tasks for ``df``: as the session says, and more where the data ask for it.
-
-    Tables that do not come from files have no estimate; Spark then states a size of exabytes.
-    """
-    size = planned_bytes(df)
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-               size // task_bytes if size < 1 << 60 else 1)
-
-
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Whole groups of sorted rows, many small groups at a time."""
     held: list[pa.RecordBatch] = []

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import components, forest, group_bounds, map_texts, stored, whole_groups
+from eventide.llm.common import components, forest, group_bounds, map_groups, map_texts, stored, whole_groups
 from eventide.llm.words import mix, slices, utf8, word_spans
 
 SHINGLE, SEED, MOST_BITS = 3, 42, 2
@@ -138,7 +138,7 @@ def near_fingerprints(docs: DataFrame, common_half: int = COMMON_HALF) -> DataFr
     crowded = stored(common.select("half.mark").mapInArrow(_index, INDEXED).select("key").distinct(), "common-keys")
     if not crowded.isEmpty():
         keyed = keyed.join(crowded, "key", "left_anti").union(keyed.join(crowded, "key", "left_semi").mapInArrow(_cut, INDEXED))
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_match, "a long, b long")
+    links = map_groups(keyed.repartition("key").sortWithinPartitions("key"), _match, "a long, b long")
 
     linked = classes.join(components(links).toDF("mark", "component"), "mark", "left").select(
         "mark", "first", F.coalesce("component", "mark").alias("component"))

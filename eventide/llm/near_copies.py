@@ -25,14 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import components, forest, group_bounds, map_texts, stored, whole_groups
+from eventide.llm.common import components, forest, group_bounds, map_groups, map_texts, stored, whole_groups
 from eventide.llm.words import mix, shingles, slices, word_hashes
 
 REGISTERS, BANDS = 64, 16
 #: Base and rate of the register scale, and its highest value.
 SCALE, RATE, TOP = 1.001, 20.0, 65535
 #: Rows of registers that meet in one tile, and shingles that meet in one tile.
-BUCKET_ROWS, CLUSTER_SHINGLES = 32768, 4_000_000
+BUCKET_ROWS, CLUSTER_SHINGLES = 32768, 2_000_000
 
 _SEEDS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 _GRID = np.linspace(0.0, 1.0, 41)
@@ -65,7 +65,7 @@ def plausible(a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, si
 
 def _sketch(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             words, at = word_hashes(batch["text"])
             rows = []
             for i in range(batch.num_rows):
@@ -113,7 +113,7 @@ def _match_buckets(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], It
 
 def _shingle_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 << 20):
             words, at = word_hashes(batch["text"])
             sets = [np.unique(shingles(words[at[i]:at[i + 1]], size)) for i in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays(
@@ -187,18 +187,17 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
     buckets = classes.select(F.col("first").alias("doc_id"), "n", "sketch", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = _tiled(buckets.join(shared, "bucket").withColumn("one", F.lit(1)), "bucket", "one", BUCKET_ROWS)
-    maybe = (buckets.select("bucket", "tile", "doc_id", "n", "sketch").repartition("bucket", "tile")
-             .sortWithinPartitions("bucket", "tile", "doc_id")
-             .mapInArrow(_match_buckets(percent / 100), "a long, b long"))
+    maybe = map_groups(buckets.select("bucket", "tile", "doc_id", "n", "sketch").repartition("bucket", "tile")
+                       .sortWithinPartitions("bucket", "tile", "doc_id"), _match_buckets(percent / 100), "a long, b long")
     clusters = components(maybe)
 
     clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "cluster")
     members = _tiled(clusters.join(classes.select(F.col("first").alias("doc_id"), "n"), "doc_id"),
                      "cluster", "n", CLUSTER_SHINGLES)
-    links = (map_texts(docs.join(members.select("doc_id", "cluster", "tile"), "doc_id"), _shingle_sets(shingle),
-                       "doc_id long, cluster long, tile int, items binary")
-             .repartition("cluster", "tile").sortWithinPartitions("cluster", "tile", "doc_id")
-             .mapInArrow(_match_sets(percent), "a long, b long"))
+    sets = map_texts(docs.join(members.select("doc_id", "cluster", "tile"), "doc_id"), _shingle_sets(shingle),
+                     "doc_id long, cluster long, tile int, items binary")
+    links = map_groups(sets.repartition("cluster", "tile").sortWithinPartitions("cluster", "tile", "doc_id"),
+                       _match_sets(percent), "a long, b long")
     groups = components(links.union(copies))
     return (sketches.groupBy("doc_id").agg(F.max("n").alias("n_shingles"))
             .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
