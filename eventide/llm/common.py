@@ -40,7 +40,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Work done so far survives lost executors, and later steps plan with real sizes.
     """
     path = f"{scratch_path(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
