@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.times import deadline
-from eventide.operators.sizes import planned_bytes
+from eventide.operators.sizes import broadcast_bytes
+from eventide.session import scratch_path
 
-#: Largest table sent to every task, by the size of its files; in memory it may take several times as much.
-MAX_BROADCAST_BYTES = 64 << 20
+#: Largest table sent to every task at once, by the memory that it takes there.
+MAX_BROADCAST_BYTES = 128 << 20
+#: Largest dimensions of a star join, all together, that are sent slice by slice rather than shuffled.
+MAX_SLICED_BYTES = 2 << 30
 #: Copies of a larger table, over which the rows of each key are dealt out.
 SPREAD = 8
 
@@ -18,30 +21,49 @@ def join_table(rows: DataFrame, table: DataFrame, on: str, how: str = "inner",
                max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join rows (of a table or a stream) to a bounded table by a column of equal name.
 
-    A table of known and small size goes to every task. A larger one is shuffled in ``SPREAD``
+    A table that is small in memory goes to every task. A larger one is shuffled in ``SPREAD``
     copies, each of which meets its part of a key's rows, so that a busy key is no single task's work.
     """
-    if planned_bytes(table) <= max_broadcast_bytes:
+    if broadcast_bytes(table, max_broadcast_bytes) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), on, how)
     part = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int")
     copies = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     return rows.withColumn("_part", part).join(copies, [on, "_part"], how).drop("_part")
 
 
+def join_in_slices(rows: DataFrame, table: DataFrame, key: str, table_key: str, slices: int) -> DataFrame:
+    """Inner join that sends ``table`` to every task one slice after the other, and leaves ``rows`` unshuffled.
+
+    Only one slice is in memory at a time. The rows are read once for each slice, and those that
+    found a partner are written to the shared scratch folder.
+    """
+    out = scratch_path(rows.sparkSession, "joined-slices")
+    for i in range(slices):
+        part = table.where(F.pmod(F.xxhash64(table_key), F.lit(slices)) == i)
+        rows.join(F.broadcast(part), F.col(key) == F.col(table_key)).write.mode("append").parquet(out)
+    return rows.sparkSession.read.parquet(out)
+
+
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], strategy: str = "merge",
-              max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+              max_broadcast_bytes: int = MAX_BROADCAST_BYTES, max_sliced_bytes: int = MAX_SLICED_BYTES) -> DataFrame:
     """Inner-join a fact table to dimensions in order.
 
     ``dims`` holds ``(dimension, fact_key, dim_key)``; ``fact_key`` may be a
     column brought in by an earlier dimension. ``strategy`` is ``"merge"``
     (shuffle both sides and sort-merge) or ``"broadcast"`` (send each
-    dimension whose known size fits to every task, leaving the fact
-    unshuffled; a dimension beyond the bound falls back to a shuffle join).
+    dimension to every task, leaving the fact unshuffled). A dimension
+    beyond ``max_broadcast_bytes`` of memory is sent in slices. Only when all
+    dimensions together exceed ``max_sliced_bytes`` are the large ones shuffled,
+    since they pass through the driver and the fact is read again for each slice.
     """
+    sizes = [broadcast_bytes(dim, max_sliced_bytes) if strategy == "broadcast" else 0 for dim, _, _ in dims]
     out = fact
-    for dim, fact_key, dim_key in dims:
+    for (dim, fact_key, dim_key), size in zip(dims, sizes):
+        if strategy == "broadcast" and max_broadcast_bytes < size and sum(sizes) <= max_sliced_bytes:
+            out = join_in_slices(out, dim, fact_key, dim_key, -(-size // max_broadcast_bytes))
+            continue
         if strategy == "broadcast":
-            side = F.broadcast(dim) if planned_bytes(dim) <= max_broadcast_bytes else dim
+            side = F.broadcast(dim) if size <= max_broadcast_bytes else dim.hint("merge")
         elif strategy == "merge":
             side = dim.hint("merge")
         else:

@@ -34,8 +34,8 @@ def star_join_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_join_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The star join with dimensions broadcast when their checked size allows,
-    so the order lines are not shuffled."""
+    """The star join with dimensions sent to every task, at once or in slices as their size
+    in memory allows, so the order lines are not shuffled."""
     return order_lines(spark, data_dir, "broadcast")
 
 

@@ -5,9 +5,12 @@ import json
 from pyspark.sql import functions as F
 
 from eventide.operators.aggregates import word_count
+from eventide.operators.joins import star_join
+from eventide.operators.sizes import broadcast_bytes, planned_bytes
 from eventide.operators.udfs import text_length_rowwise, text_length_vectorised
 from eventide.plans import employees, fraud, pages, star, topics, web
 from eventide.plans.common import topic_rows
+from eventide.session import scratch_path
 
 
 def test_fraud_model_fits_training_rows(spark, sf001):
@@ -81,6 +84,20 @@ def test_broadcast_star_join_does_not_shuffle_facts(spark, sf001):
     assert "SortMergeJoin" in merge
 
 
+def test_dimension_beyond_the_bound_in_memory_goes_out_in_slices(spark):
+    path = scratch_path(spark, "test-dimension") + "/dim"
+    spark.range(0, 40000, 2).select("id", F.lit("x" * 100).alias("text")).coalesce(1).write.parquet(path)
+    dim, fact = spark.read.parquet(path), spark.range(1000).select((F.col("id") * 3).alias("key")).union(spark.createDataFrame([(None,), (6,)], "key long"))
+    assert planned_bytes(dim) < 1 << 20 < broadcast_bytes(dim, 1 << 30)
+    want = sorted([*range(0, 3000, 6), 6])
+    sliced = star_join(fact, [(dim, "key", "id")], "broadcast", max_broadcast_bytes=1 << 20)
+    assert "Exchange" not in _plan(sliced) and all("joined-slices" in f for f in sliced.inputFiles())
+    shuffled = star_join(fact, [(dim, "key", "id")], "broadcast", max_broadcast_bytes=1 << 20, max_sliced_bytes=1 << 20)
+    assert "SortMergeJoin" in _plan(shuffled)
+    for rows in (sliced, shuffled):
+        assert sorted((r.key, r.text) for r in rows.collect()) == [(k, "x" * 100) for k in want]
+
+
 def test_native_jobs_stay_in_the_jvm(spark, sf001):
     for df in (web.web_status_per_minute(spark, sf001), topics.topic_message_counts(spark, sf001),
                pages.page_views_per_minute(spark, sf001)):
