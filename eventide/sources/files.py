@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from eventide.operators.filters import strip_whitespace
 
+#: Files that a micro-batch takes, by their bytes, unless a number of files is given.
+BATCH_BYTES = 1 << 30
+
 
 def from_rows(spark: SparkSession, rows: list, ddl: str) -> DataFrame:
     """A typed table from literal rows (small lookup tables and tests)."""
@@ -43,11 +46,17 @@ def clean_entries(lines: DataFrame, column: str = "line", name: str = "entry") -
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-                 files_per_trigger: int | None = 1, glob: str | None = None) -> DataFrame:
-    """Replay a folder of files as a stream, a bounded number of files per trigger."""
+                 files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """Replay a folder of files as a stream, a bounded number of bytes or of files per trigger.
+
+    Every micro-batch has a fixed cost and may rewrite the whole result, so many small files
+    are best taken together.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)
@@ -60,7 +69,7 @@ def table_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_table_file(spark: SparkSession, file_path: str, files_per_trigger: int | None = 1,
+def stream_table_file(spark: SparkSession, file_path: str, files_per_trigger: int | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """Stream a stored table, a single file or a folder of them; its schema comes
     from a batch read."""

@@ -3,9 +3,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
+
 from eventide.functions.payloads import TOPIC_SCHEMAS, decode_json
+from eventide.operators.aggregates import word_count
 from eventide.plans import sales, sensors
 from eventide.session import scratch_path
+from eventide.sources.files import stream_table_file
 from eventide.sources.topics import stream_topic
 from eventide.streaming import runtime
 from eventide.tables import TOPIC_MESSAGES_DDL
@@ -94,3 +98,13 @@ def test_decode_resumes_without_repeats(spark, sf0001):
     first = furniture.furniture_orders_decode(spark, sf0001, out, ckpt).count()
     again = furniture.furniture_orders_decode(spark, sf0001, out, ckpt).count()
     assert first == again == furniture.furniture_orders_batch(spark, sf0001).count()
+
+
+def test_many_small_files_share_a_micro_batch(spark):
+    folder = scratch_path(spark, "test-lines") + "/text_lines.parquet"
+    spark.createDataFrame([("a b",), ("a  c",), (None,), ("",), ("b",)], "line string").repartition(5).write.parquet(folder)
+    batches = []
+    counts = word_count(stream_table_file(spark, folder), "line")
+    runtime.await_done(runtime.start_batches(counts, lambda batch, i: batches.append({r.word: r.cnt for r in batch.collect()}),
+                                             scratch_path(spark, "test-lines-ckpt"), mode="complete"))
+    assert batches == [{"a": 2, "b": 2, "": 2, "c": 1}]
