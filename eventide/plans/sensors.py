@@ -28,8 +28,9 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SENSOR_READINGS)
 
 
-def reading_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The readings replayed as a file stream with the schema of a batch read."""
+def reading_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The readings replayed as a file stream with the schema of a batch read; a micro-batch
+    takes so many files, or else as many as a bounded number of bytes allows."""
     return stream_table_file(spark, table_path(data_dir, SENSOR_READINGS), files_per_trigger)
 
 

@@ -108,3 +108,15 @@ def test_many_small_files_share_a_micro_batch(spark):
     runtime.await_done(runtime.start_batches(counts, lambda batch, i: batches.append({r.word: r.cnt for r in batch.collect()}),
                                              scratch_path(spark, "test-lines-ckpt"), mode="complete"))
     assert batches == [{"a": 2, "b": 2, "": 2, "c": 1}]
+
+
+def test_distinct_readings_of_many_files_take_one_micro_batch(spark, sf0001):
+    data = scratch_path(spark, "test-readings")
+    readings = sensors.readings(spark, sf0001)
+    readings.repartition(6).write.parquet(f"{data}/sensor_readings.parquet")
+    sizes = []
+    runtime.await_done(runtime.start_batches(sensors.reading_stream(spark, data), lambda batch, i: sizes.append(batch.count()),
+                                             scratch_path(spark, "test-readings-ckpt")))
+    assert sizes == [readings.count()]
+    assert sorted(r.seq_index for r in sensors.sensor_distinct_readings(spark, data).collect()) \
+        == sorted({r.seq_index for r in readings.collect()})
