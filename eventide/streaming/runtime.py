@@ -57,10 +57,11 @@ def start_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each non-empty batch to ``path/batch_id=N``."""
+    """A foreachBatch function writing each batch to ``path/batch_id=N``.
+
+    The batch is used once: looking first whether it has rows would compute and commit its state twice.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
     return write
 

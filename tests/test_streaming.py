@@ -110,6 +110,16 @@ def test_many_small_files_share_a_micro_batch(spark):
     assert batches == [{"a": 2, "b": 2, "": 2, "c": 1}]
 
 
+def test_a_changelog_computes_each_batch_once(spark):
+    folder = scratch_path(spark, "test-once") + "/rows.parquet"
+    spark.range(100).repartition(2).write.parquet(folder)
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda i: read.add(1) or i, "long").asNondeterministic()
+    out = scratch_path(spark, "test-once-log")
+    runtime.drain_to_changelog(stream_table_file(spark, folder).select(seen("id").alias("id")), out, scratch_path(spark, "test-once-ckpt"), mode="append")
+    assert read.value == 100 and runtime.read_changelog(spark, out).count() == 100
+
+
 def test_distinct_readings_of_many_files_take_one_micro_batch(spark, sf0001):
     data = scratch_path(spark, "test-readings")
     readings = sensors.readings(spark, sf0001)
