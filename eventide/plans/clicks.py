@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions.times import from_epoch_seconds
 from eventide.operators.aggregates import pair_counts
-from eventide.operators.joins import enrich
+from eventide.operators.joins import MAX_BROADCAST_BYTES, enrich
+from eventide.operators.sizes import broadcast_bytes, task_count
 from eventide.operators.windows import sessions
 from eventide.plans.common import drain_append, topic_rows
+from eventide.session import scratch_path
 from eventide.tables import USER_PROFILES, read_table
 from eventide.plans.reference import decoded_topic
 
@@ -45,18 +47,34 @@ def click_sessions(spark: SparkSession, data_dir: str, gap_s: int = 30 * 60) ->
                         F.col("rows").alias("clicks"), F.col("values").alias("products"))
 
 
-def recommendations(clicks: DataFrame, n: int = 5) -> DataFrame:
+def recommendations(clicks: DataFrame, n: int = 5, task_rows: int = 2_000_000) -> DataFrame:
     """For each user, up to ``n`` products they did not click, by how many users clicked them along with the user's own.
 
     Two products are linked by every user who clicked both. A product's score for a user is the
     sum of its links to all that the user clicked; equal scores go by product id.
+
+    Nearly every user has a score for nearly every product, so scores are summed and ranked in the
+    task that has the user's clicks, to which the links are sent. A task looks up about ``task_rows`` links.
+    Only links too large for that are shuffled, and the scores with them.
     """
-    clicked = clicks.where("user_id is not null and product_id is not null").select("user_id", "product_id").distinct()
-    pairs = pair_counts(clicked, "user_id", "product_id")
-    links = pairs.select(F.col("a").alias("product_id"), F.col("b").alias("other"), "together").union(pairs.select("b", "a", "together"))
-    scores = clicked.join(links, "product_id").groupBy("user_id", F.col("other").alias("product_id")).agg(F.sum("together").alias("score"))
+    spark = clicks.sparkSession
+    path = scratch_path(spark, "recommendations")
+    clicks.where("user_id is not null and product_id is not null").select("user_id", "product_id").distinct().write.parquet(f"{path}/clicked")
+    clicked = spark.read.parquet(f"{path}/clicked")
+    # A product's link to itself has no count: it marks what the user clicked.
+    both = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other"), "together"),
+                             F.struct(F.col("b").alias("product_id"), F.col("a").alias("other"), "together")))
+    itself = clicked.select("product_id", F.col("product_id").alias("other"), F.lit(None).cast("long").alias("together")).distinct()
+    pair_counts(clicked, "user_id", "product_id").select(both.alias("link")).select("link.*").union(itself).write.parquet(f"{path}/links")
+    links = spark.read.parquet(f"{path}/links")
+    if broadcast_bytes(links, MAX_BROADCAST_BYTES) <= MAX_BROADCAST_BYTES:
+        lookups = clicked.groupBy("product_id").count().join(links.groupBy("product_id").agg(F.count(F.lit(1)).alias("links")), "product_id") \
+            .agg(F.sum(F.col("count") * F.col("links"))).first()[0] or 0
+        clicked, links = clicked.repartition(max(task_count(clicked), lookups // task_rows), "user_id"), F.broadcast(links)
+    scores = clicked.join(links, "product_id").groupBy("user_id", F.col("other").alias("product_id")).agg(
+        F.sum("together").alias("score"), F.bool_or(F.col("together").isNull()).alias("clicked"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return scores.join(clicked, ["user_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(best)) \
+    return scores.where("not clicked").withColumn("rank", F.row_number().over(best)) \
         .where(F.col("rank") <= n).select("user_id", "rank", "product_id", "score")
 
 

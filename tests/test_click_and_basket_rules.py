@@ -44,6 +44,16 @@ def test_no_user_gets_what_they_clicked(spark, sf001):
     assert sorted(map(tuple, clicks.recommendations(made).collect())) == [(1, 1, "c", 2), (2, 1, "b", 2), (3, 1, "a", 2)]
 
 
+def test_scores_are_summed_where_the_clicks_of_a_user_are(spark, monkeypatch):
+    rng = random.Random(8)
+    made = spark.createDataFrame([(rng.randrange(40), f"p{rng.randrange(15)}") for _ in range(150)], "user_id long, product_id string")
+    sent = clicks.recommendations(made, task_rows=100)
+    assert sent._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(clicks, "MAX_BROADCAST_BYTES", 0)
+    shuffled = clicks.recommendations(made)
+    assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
 def test_rules_hold_in_both_directions_and_at_the_exact_share(spark, sf001):
     rules = {(r.antecedent, r.consequent): r for r in retail.retail_basket_rules(spark, sf001).collect()}
     assert rules and all((rules[b, a].baskets, rules[b, a].support, rules[b, a].lift) == (r.baskets, r.support, r.lift) for (a, b), r in rules.items())
