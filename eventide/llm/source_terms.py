@@ -16,6 +16,7 @@ numbers, and a rate ``p`` departs from a rate ``q`` by ``floor((p - q)**2 / q)``
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.common import map_texts, stored
-from eventide.llm.words import gathered, numbered_words
+from eventide.llm.words import numbered_words
 
 LEAST_DOCUMENTS, MOST_TERMS = 3, 200
 #: Rates, in ``SCALE`` parts of all terms.
 SCALE_DIGITS = 9
 #: Rates compared at a time: terms times sources.
 BLOCK = 1 << 18
+#: Bytes of counts and terms that a task holds before it sums them up, and rows that it hands back at a time. Texts are not held.
+HELD, HANDED_BACK = 24 << 20, 1 << 16
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -39,34 +42,58 @@ _FOLDED[65:91] += 32
 
 
 def _digests(terms: pa.Array, bits: int) -> np.ndarray:
-    return (np.array([xxhash.xxh3_64_intdigest(t) for t in terms.to_pylist()], np.uint64) >> np.uint64(64 - bits)).view(np.int64)
+    _, ends, data = terms.buffers()
+    ends = np.frombuffer(ends, np.int64)[terms.offset:terms.offset + len(terms) + 1].tolist()
+    data = memoryview(data)
+    found = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in pairwise(ends)), np.uint64, len(terms))
+    return (found >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _summed(key: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each key once, and the sums of its counts."""
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return key[first], *(np.add.reduceat(c[order], first, dtype=np.int64) for c in counts)
 
 
 def _count(bits: int, with_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Occurrences and documents of each term in each language and source."""
+    def summed(held, places):
+        keys, ns, in_docs, lists = zip(*held)
+        held.clear()
+        known = pa.concat_arrays(lists).dictionary_encode()
+        numbers, known = np.split(known.indices.to_numpy(), np.cumsum([len(x) for x in lists])[:-1]), known.dictionary
+        keys = [key // len(number) * len(known) + number[key % len(number)] for key, number in zip(keys, numbers)]
+        key, n, docs = _summed(*map(np.concatenate, (keys, ns, in_docs)))
+        del keys, ns, in_docs, lists, numbers
+        digests = _digests(known, bits)
+        langs, sources = map(pa.array, zip(*places))
+        for at in range(0, len(key), HANDED_BACK):
+            part = slice(at, at + HANDED_BACK)
+            place, term = np.divmod(key[part], len(known))
+            columns = [langs.take(pa.array(place)), sources.take(pa.array(place)), pa.array(digests[term]), pa.array(n[part]), pa.array(docs[part])]
+            names = ["lang", "source", "digest", "n", "docs"]
+            if with_text:
+                columns.append(known.take(pa.array(term)).cast(pa.binary()).cast(pa.string()))
+                names.append("term")
+            yield pa.RecordBatch.from_arrays(columns, names)
+
     def run(batches):
-        for batch in gathered(batches, "text"):
+        places, held = {}, []
+        for batch in batches:
             terms, at, known = numbered_words(batch["text"], _LETTERS, _FOLDED)
             if len(terms) == 0:
                 continue
-            places = pa.StructArray.from_arrays([batch["lang"], batch["source"]], ["lang", "source"]).to_pylist()
-            numbers = {place: i for i, place in enumerate(dict.fromkeys((p["lang"], p["source"]) for p in places))}
-            place = np.array([numbers[p["lang"], p["source"]] for p in places])
+            place = np.array([places.setdefault(p, len(places)) for p in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())])
             in_doc, n = np.unique(np.repeat(np.arange(batch.num_rows), np.diff(at)) * len(known) + terms, return_counts=True)
             doc, term = np.divmod(in_doc, len(known))
-            order = np.argsort(place[doc] * len(known) + term, kind="stable")
-            key = (place[doc] * len(known) + term)[order]
-            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            place, term = np.divmod(key[first], len(known))
-            langs, sources = zip(*numbers)
-            columns = [pa.array(langs).take(pa.array(place)), pa.array(sources).take(pa.array(place)),
-                       pa.array(_digests(known, bits)[term]), pa.array(np.add.reduceat(n[order], first)),
-                       pa.array(np.diff(np.append(first, len(key))))]
-            names = ["lang", "source", "digest", "n", "docs"]
-            if with_text:
-                columns.append(known.take(pa.array(term)).cast(pa.binary()).cast(pa.string()))
-                names.append("term")
-            yield pa.RecordBatch.from_arrays(columns, names)
+            key, *counts = _summed(place[doc] * len(known) + term, n, np.ones(len(n), np.int32))
+            held.append((key, *(c.astype(np.int32) for c in counts), known))
+            if sum(x.nbytes for h in held for x in h) >= HELD:
+                yield from summed(held, places)
+        if held:
+            yield from summed(held, places)
     return run
 
 
@@ -75,11 +102,21 @@ COUNTED = "lang string, source string, digest long, n long, docs long"
 
 def _texts(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Each term and its digest."""
+    def named(held):
+        known = pa.concat_arrays(held).unique()
+        held.clear()
+        for at in range(0, len(known), HANDED_BACK):
+            part = known.slice(at, HANDED_BACK)
+            yield pa.RecordBatch.from_arrays([pa.array(_digests(part, bits)), part.cast(pa.binary()).cast(pa.string())], ["digest", "term"])
+
     def run(batches):
-        for batch in gathered(batches, "text"):
-            known = numbered_words(batch["text"], _LETTERS, _FOLDED)[2]
-            yield pa.RecordBatch.from_arrays([pa.array(_digests(known, bits)), known.cast(pa.binary()).cast(pa.string())],
-                                             ["digest", "term"])
+        held = []
+        for batch in batches:
+            held.append(numbered_words(batch["text"], _LETTERS, _FOLDED)[2])
+            if sum(x.nbytes for x in held) >= HELD:
+                yield from named(held)
+        if held:
+            yield from named(held)
     return run
 
 
@@ -159,7 +196,8 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, m
         counted = counted.join(shared, "digest", "left_anti").select(named.columns).union(
             named.join(shared, "digest", "left_semi").select(named.columns))
     sums = [F.sum(c).alias(c) for c in ("n", "docs")]
-    kept = stored(counted.groupBy("lang", "source", "digest", "split").agg(*sums).groupBy("lang", "digest", "split").agg(
+    # Dealt by term once, the counts stay where they are for both sums.
+    kept = stored(counted.repartition("lang", "digest").groupBy("lang", "source", "digest", "split").agg(*sums).groupBy("lang", "digest", "split").agg(
         *sums, F.collect_list(F.struct("source", "n")).alias("counts")).where(F.col("docs") >= least_documents), "kept-terms")
 
     sources = docs.select("lang", "source").distinct()

@@ -2,12 +2,15 @@
 
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from eventide.llm.source_terms import rates, source_divergence
+from eventide.llm import source_terms
+from eventide.llm.source_terms import _count, _texts, rates, source_divergence
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -63,3 +66,42 @@ def test_no_rows(spark):
 def test_rates_are_exact_for_large_counts():
     counts, size = [0, 1, 10**12, 4 * 10**14], 5 * 10**14 + 7
     assert rates(np.array(counts), size).tolist() == [1 + 10**9 * (c + 1) // size for c in counts]
+
+
+@pytest.mark.parametrize("counted", [_texts(64), _count(64, False)])
+def test_long_columns_of_text_are_not_held(counted):
+    rows = pa.record_batch({"text": ["some words of a long text " * 400] * 200, "lang": ["en"] * 200, "source": ["a"] * 200})
+    given = []
+
+    def batches():
+        for _ in range(12):  # 25 MB in all, of which no more than a batch may be there at a time
+            made = pa.record_batch({"text": pa.array(rows["text"].to_pylist()), "lang": rows["lang"], "source": rows["source"]})
+            given.append(weakref.ref(made))
+            yield made
+            del made
+            assert sum(r() is not None for r in given) <= 1
+
+    found = pa.Table.from_batches(counted(batches()))
+    assert found.num_rows == 6
+    if "n" in found.column_names:
+        assert sorted(found["n"].to_pylist()) == [12 * 200 * 400] * 6 and found["docs"].to_pylist() == [12 * 200] * 6
+
+
+def test_counts_are_summed_over_parts(monkeypatch):
+    """The same counts, however many are held at a time."""
+    words = [f"{a}{b}" for a in "abcdef" for b in "klmnop"]
+    rng = random.Random(3)
+    batches = [pa.record_batch({"text": [" ".join(rng.choices(words, k=30)) for _ in range(20)], "lang": ["en", "fr"] * 10,
+                                "source": rng.choices("xyz", k=20)}) for _ in range(9)]
+
+    def total():
+        out = Counter()
+        for r in pa.Table.from_batches(_count(64, True)(iter(batches))).to_pylist():
+            out[r["lang"], r["source"], r["term"], r["digest"], "n"] += r["n"]
+            out[r["lang"], r["source"], r["term"], r["digest"], "docs"] += r["docs"]
+        return out
+
+    whole = total()
+    monkeypatch.setattr(source_terms, "HELD", 8000)
+    monkeypatch.setattr(source_terms, "HANDED_BACK", 7)
+    assert total() == whole and sum(n for (*_, kind), n in whole.items() if kind == "n") == 9 * 20 * 30
