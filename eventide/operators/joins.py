@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, IntegralType, NumericType
 
 from eventide.functions.times import deadline
 from eventide.operators.sizes import broadcast_bytes
@@ -31,6 +32,22 @@ def join_table(rows: DataFrame, table: DataFrame, on: str, how: str = "inner",
     return rows.withColumn("_part", part).join(copies, [on, "_part"], how).drop("_part")
 
 
+def slices_of(table: DataFrame, key: str, slices: int) -> list[DataFrame]:
+    """Cut a table into slices that take about the same memory, each with all rows of its keys.
+
+    Where all rows are of the same width and keys are whole numbers, a slice is a range of keys. A join
+    hands that range to the scan of its other side, which drops other rows early and skips
+    files and row groups without such keys. Other tables are cut by a hash of the key.
+    """
+    even = all(isinstance(f.dataType, (NumericType, DatetimeType)) for f in table.schema.fields)
+    if not even or not isinstance(table.schema[key].dataType, IntegralType):
+        return [table.where(F.pmod(F.xxhash64(key), F.lit(slices)) == i) for i in range(slices)]
+    cuts = sorted({*(table.agg(F.percentile_approx(key, [i / slices for i in range(1, slices)], 100 * slices)).first()[0] or [])})
+    above = [F.lit(True), *(F.col(key) > cut for cut in cuts)]
+    up_to = [*(F.col(key) <= cut for cut in cuts), F.lit(True)]
+    return [table.where(low & high) for low, high in zip(above, up_to)]
+
+
 def join_in_slices(rows: DataFrame, table: DataFrame, key: str, table_key: str, slices: int) -> DataFrame:
     """Inner join that sends ``table`` to every task one slice after the other, and leaves ``rows`` unshuffled.
 
@@ -38,8 +55,7 @@ def join_in_slices(rows: DataFrame, table: DataFrame, key: str, table_key: str,
     found a partner are written to the shared scratch folder.
     """
     out = scratch_path(rows.sparkSession, "joined-slices")
-    for i in range(slices):
-        part = table.where(F.pmod(F.xxhash64(table_key), F.lit(slices)) == i)
+    for part in slices_of(table, table_key, slices):
         rows.join(F.broadcast(part), F.col(key) == F.col(table_key)).write.mode("append").parquet(out)
     return rows.sparkSession.read.parquet(out)
 

@@ -1,11 +1,12 @@
 """Jobs without reference SQL: model accuracy, approximate counts, UDFs, Protobuf, plans."""
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
 from eventide.operators.aggregates import word_count
-from eventide.operators.joins import star_join
+from eventide.operators.joins import slices_of, star_join
 from eventide.operators.sizes import broadcast_bytes, planned_bytes
 from eventide.operators.udfs import text_length_rowwise, text_length_vectorised
 from eventide.plans import employees, fraud, pages, star, topics, web
@@ -98,6 +99,24 @@ def test_dimension_beyond_the_bound_in_memory_goes_out_in_slices(spark):
         assert sorted((r.key, r.text) for r in rows.collect()) == [(k, "x" * 100) for k in want]
 
 
+def test_slices_of_even_rows_reach_the_scan_of_the_other_side_as_key_ranges(spark):
+    path = scratch_path(spark, "test-lines") + "/lines"
+    spark.createDataFrame([(k,) for k in [None, -7, 0, 3, 3, *range(900)]], "key long").write.parquet(path)
+    priced = [(None, 1.0), (-7, 2.0), (5, 3.0), (5, 4.0), *((k, 0.5) for k in range(10, 20000, 3))]
+    spark.createDataFrame(priced, "id long, price double").write.parquet(f"{path}-priced")
+    lines, dim = spark.read.parquet(path), spark.read.parquet(f"{path}-priced")
+    slices = slices_of(dim, "id", 4)
+    sizes = [s.where("id is not null").count() for s in slices]
+    assert sum(sizes) == dim.count() - 1 and max(sizes) < 1.1 * min(sizes)
+    assert all(re.search(r"Than(OrEqual)?\(key,", _plan(lines.join(F.broadcast(s), F.col("key") == F.col("id")))) for s in slices)
+    sliced = star_join(lines, [(dim, "key", "id")], "broadcast", max_broadcast_bytes=100_000)
+    assert all("joined-slices" in f for f in sliced.inputFiles())
+    whole = lines.join(dim, F.col("key") == F.col("id"))
+    assert sorted(map(tuple, sliced.collect())) == sorted(map(tuple, whole.collect()))
+    none = dim.where("id is null")
+    assert sum(s.where("id is not null").count() for s in slices_of(none, "id", 3)) == 0
+
+
 def test_native_jobs_stay_in_the_jvm(spark, sf001):
     for df in (web.web_status_per_minute(spark, sf001), topics.topic_message_counts(spark, sf001),
                pages.page_views_per_minute(spark, sf001)):
