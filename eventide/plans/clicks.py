Recommendations: look up links by product number, not by text id

Symptom: click_product_recommendations took 411 CPU seconds per GB of input.
Evidence: nearly all of it was one stage, which looks up 52 million links for 105 thousand clicks, then sums and sorts them by text ids.
Fix: products are numbered once, in the order of their ids, so that links, sums and ranks use whole numbers; ids are added back to the ranked rows only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 734 -> 634 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 218 -> 161 MB; at 6 GB of input CPU 3407 -> 2474 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.79 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 218 -> 161 MB; with hot keys, at 1 GB of input CPU 776 -> 540 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 218 -> 161 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.times import from_epoch_seconds
 from eventide.operators.aggregates import pair_counts
-from eventide.operators.joins import MAX_BROADCAST_BYTES, enrich
+from eventide.operators.joins import MAX_BROADCAST_BYTES, enrich, join_table
 from eventide.operators.sizes import broadcast_bytes, task_count
 from eventide.operators.windows import sessions
 from eventide.plans.common import drain_append, topic_rows
@@ -56,26 +56,34 @@ def recommendations(clicks: DataFrame, n: int = 5, task_rows: int = 2_000_000) -
     Nearly every user has a score for nearly every product, so scores are summed and ranked in the
     task that has the user's clicks, to which the links are sent. A task looks up about ``task_rows`` links.
     Only links too large for that are shuffled, and the scores with them.
+
+    Far more links are looked up than there are clicks, so products are numbered in the order of their
+    ids, and their ids come back with the ranked rows.
     """
     spark = clicks.sparkSession
     path = scratch_path(spark, "recommendations")
     clicks.where("user_id is not null and product_id is not null").select("user_id", "product_id").distinct().write.parquet(f"{path}/clicked")
-    clicked = spark.read.parquet(f"{path}/clicked")
+    named = spark.read.parquet(f"{path}/clicked")
+    # Numbers depend on how the sorted rows are spread, so they are given once and stored.
+    named.select("product_id").distinct().orderBy("product_id").select("product_id", F.monotonically_increasing_id().alias("product")).write.parquet(f"{path}/products")
+    products = spark.read.parquet(f"{path}/products")
+    join_table(named, products, "product_id").select("user_id", "product").write.parquet(f"{path}/numbered")
+    clicked = spark.read.parquet(f"{path}/numbered")
     # A product's link to itself has no count: it marks what the user clicked.
-    both = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other"), "together"),
-                             F.struct(F.col("b").alias("product_id"), F.col("a").alias("other"), "together")))
-    itself = clicked.select("product_id", F.col("product_id").alias("other"), F.lit(None).cast("long").alias("together")).distinct()
-    pair_counts(clicked, "user_id", "product_id").select(both.alias("link")).select("link.*").union(itself).write.parquet(f"{path}/links")
+    both = F.explode(F.array(F.struct(F.col("a").alias("product"), F.col("b").alias("other"), "together"),
+                             F.struct(F.col("b").alias("product"), F.col("a").alias("other"), "together")))
+    itself = products.select("product", F.col("product").alias("other"), F.lit(None).cast("long").alias("together"))
+    pair_counts(clicked, "user_id", "product").select(both.alias("link")).select("link.*").union(itself).write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
     if broadcast_bytes(links, MAX_BROADCAST_BYTES) <= MAX_BROADCAST_BYTES:
-        lookups = clicked.groupBy("product_id").count().join(links.groupBy("product_id").agg(F.count(F.lit(1)).alias("links")), "product_id") \
+        lookups = clicked.groupBy("product").count().join(links.groupBy("product").agg(F.count(F.lit(1)).alias("links")), "product") \
             .agg(F.sum(F.col("count") * F.col("links"))).first()[0] or 0
         clicked, links = clicked.repartition(max(task_count(clicked), lookups // task_rows), "user_id"), F.broadcast(links)
-    scores = clicked.join(links, "product_id").groupBy("user_id", F.col("other").alias("product_id")).agg(
+    scores = clicked.join(links, "product").groupBy("user_id", F.col("other").alias("product")).agg(
         F.sum("together").alias("score"), F.bool_or(F.col("together").isNull()).alias("clicked"))
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return scores.where("not clicked").withColumn("rank", F.row_number().over(best)) \
-        .where(F.col("rank") <= n).select("user_id", "rank", "product_id", "score")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "product")
+    ranked = scores.where("not clicked").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return join_table(ranked, products, "product").select("user_id", "rank", "product_id", "score")
 
 
 def click_product_recommendations(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

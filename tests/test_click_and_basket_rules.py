@@ -1,6 +1,7 @@
 """Sessions, attribution, rules and audits at their edges, on small rows made up for the tests."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,17 @@ def test_scores_are_summed_where_the_clicks_of_a_user_are(spark, monkeypatch):
     assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, shuffled.collect()))
 
 
+def test_product_ids_are_looked_up_by_number_and_equal_scores_keep_the_order_of_the_ids(spark):
+    # Made up for the test: ids that sort by code point only, an empty one and repeated clicks.
+    ids = ["b", "B", "", "10", "9", "é", "a b", "ab", "Z"]
+    made = [(1, "x"), (1, "x"), (2, "x"), *((2, p) for p in ids), (None, "x"), (1, None), (3, "alone")]
+    found = clicks.recommendations(spark.createDataFrame(made, "user_id long, product_id string"), n=7)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[user_id#\d+L, other#\d+L\]", plan)
+    assert sorted(map(tuple, found.collect())) == [(1, i, p, 1) for i, p in enumerate(sorted(ids)[:7], 1)]
+    assert clicks.recommendations(spark.createDataFrame([], "user_id long, product_id string")).count() == 0
+
+
 def test_rules_hold_in_both_directions_and_at_the_exact_share(spark, sf001):
     rules = {(r.antecedent, r.consequent): r for r in retail.retail_basket_rules(spark, sf001).collect()}
     assert rules and all((rules[b, a].baskets, rules[b, a].support, rules[b, a].lift) == (r.baskets, r.support, r.lift) for (a, b), r in rules.items())
