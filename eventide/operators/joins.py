@@ -60,18 +60,35 @@ def join_in_slices(rows: DataFrame, table: DataFrame, key: str, table_key: str,
     return rows.sparkSession.read.parquet(out)
 
 
+def with_attached(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> list[tuple[DataFrame, str, str]]:
+    """Dimensions of a star join, each sort-merged with those right after it whose keys it brings in.
+
+    For such a key the dimension that has it is shuffled, and not the fact.
+    """
+    out: list[tuple[DataFrame, str, str]] = []
+    for dim, fact_key, dim_key in dims:
+        if out and fact_key not in fact.columns and fact_key in out[-1][0].columns:
+            home, home_fact_key, home_key = out[-1]
+            out[-1] = (home.join(dim.hint("merge"), F.col(fact_key) == F.col(dim_key)), home_fact_key, home_key)
+        else:
+            out.append((dim, fact_key, dim_key))
+    return out
+
+
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]], strategy: str = "merge",
               max_broadcast_bytes: int = MAX_BROADCAST_BYTES, max_sliced_bytes: int = MAX_SLICED_BYTES) -> DataFrame:
     """Inner-join a fact table to dimensions in order.
 
     ``dims`` holds ``(dimension, fact_key, dim_key)``; ``fact_key`` may be a
     column brought in by an earlier dimension. ``strategy`` is ``"merge"``
-    (shuffle both sides and sort-merge) or ``"broadcast"`` (send each
+    (shuffle both sides and sort-merge, see :func:`with_attached`) or ``"broadcast"`` (send each
     dimension to every task, leaving the fact unshuffled). A dimension
     beyond ``max_broadcast_bytes`` of memory is sent in slices. Only when all
     dimensions together exceed ``max_sliced_bytes`` are the large ones shuffled,
     since they pass through the driver and the fact is read again for each slice.
     """
+    if strategy == "merge":
+        dims = with_attached(fact, dims)
     sizes = [broadcast_bytes(dim, max_sliced_bytes) if strategy == "broadcast" else 0 for dim, _, _ in dims]
     out = fact
     for (dim, fact_key, dim_key), size in zip(dims, sizes):

@@ -22,9 +22,11 @@ def order_lines(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_orderdate")
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_name")
     parts = read_table(spark, data_dir, "part").select("p_partkey", "p_name", "p_retailprice")
-    joined = star_join(lines, [(orders, "l_orderkey", "o_orderkey"),
-                               (customers, "o_custkey", "c_custkey"),
-                               (parts, "l_partkey", "p_partkey")], strategy=strategy)
+    by_order = [(orders, "l_orderkey", "o_orderkey"), (customers, "o_custkey", "c_custkey")]
+    by_part = [(parts, "l_partkey", "p_partkey")]
+    # A shuffle carries what earlier joins added, and parts add least. Slices of orders are to meet the stored lines.
+    dims = by_part + by_order if strategy == "merge" else by_order + by_part
+    joined = star_join(lines, dims, strategy=strategy)
     return joined.select(*COLUMNS, (F.col("l_quantity") * F.col("p_retailprice")).alias("line_total"))
 
 

@@ -85,6 +85,23 @@ def test_broadcast_star_join_does_not_shuffle_facts(spark, sf001):
     assert "SortMergeJoin" in merge
 
 
+def test_merged_star_join_shuffles_orders_and_not_lines_by_customer(spark, sf001):
+    plan = _plan(star.star_join_merge(spark, sf001))
+    assert re.search(r"hashpartitioning\(o_custkey.*?FileScan parquet \[(\w+)#", plan, re.S)[1] == "o_orderkey"
+    assert "Broadcast" not in plan
+
+
+def test_merged_star_join_keeps_repeats_and_columns_and_drops_null_keys(spark):
+    lines = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (3, 8), (4, 7), (None, 7), (1, None)], "line_order int, line_part int")
+    orders = spark.createDataFrame([(1, 10), (1, 11), (2, None), (3, 10), (4, 99), (None, 10)], "order int, buyer int")
+    buyers = spark.createDataFrame([(10, "a"), (10, "b"), (11, None), (None, "c")], "id int, name string")
+    parts = spark.createDataFrame([(7, 0.5), (None, 1.0)], "part int, price double")
+    joined = star_join(lines, [(orders, "line_order", "order"), (buyers, "buyer", "id"), (parts, "line_part", "part")], "merge")
+    assert joined.columns == [*lines.columns, *orders.columns, *buyers.columns, *parts.columns]
+    of_order_1 = [(1, 7, 1, 10, 10, "a", 7, 0.5), (1, 7, 1, 10, 10, "b", 7, 0.5), (1, 7, 1, 11, 11, None, 7, 0.5)]
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(of_order_1 * 2, key=repr)
+
+
 def test_dimension_beyond_the_bound_in_memory_goes_out_in_slices(spark):
     path = scratch_path(spark, "test-dimension") + "/dim"
     spark.range(0, 40000, 2).select("id", F.lit("x" * 100).alias("text")).coalesce(1).write.parquet(path)
